@@ -593,3 +593,52 @@ def message_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     from hourglass.streaming.decode import decode_messages
 
     return audits.message_lateness(decode_messages(Tables.of(spark, tables_dir).messages()))
+
+
+# --- sketches and models -----------------------------------------------------------
+
+
+def approx_bid_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hourglass.operators import sketches
+
+    return sketches.bid_quantiles(Tables.of(spark, tables_dir).tracking())
+
+
+def approx_distinct_jobs_per_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hourglass.operators import sketches
+
+    return sketches.distinct_jobs_per_publisher(Tables.of(spark, tables_dir).tracking())
+
+
+def approx_top_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hourglass.operators import sketches
+
+    return sketches.top_clicked_jobs(Tables.of(spark, tables_dir).tracking())
+
+
+def publisher_quality_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hourglass.plans import models
+
+    t = Tables.of(spark, tables_dir)
+    return models.publisher_quality_clusters(t.tracking(), t.publishers())
+
+
+def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hourglass.plans import models
+
+    t = Tables.of(spark, tables_dir)
+    pairs, _ = models.conversion_propensity(t.tracking(), t.job())
+    return pairs
+
+
+def job_tier_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hourglass.plans import models
+
+    return models.job_tier_classification(Tables.of(spark, tables_dir).tracking())
+
+
+def hourly_click_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from hourglass.plans import models
+
+    t = Tables.of(spark, tables_dir)
+    return models.hourly_click_forecast(t.fact(), t.tracking())

@@ -1,0 +1,55 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each statement is a ``.sql`` file beside the code of its query, named for
+what it computes, and reads the tables as views named after them.  Tests run
+these statements on DuckDB and compare them with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_ROOT = Path(__file__).parent
+
+
+def reference_sql(package: str, name: str) -> str:
+    """The statement in ``hourglass/<package>/<name>.sql``."""
+    return (_ROOT / package / f"{name}.sql").read_text()
+
+
+# Query name -> (package, file) of its reference statement.
+REFERENCE_SQL = {
+    "hourly_fact": ("plans", "hourly_fact"),
+    "marketing_roi": ("plans", "marketing_roi"),
+    "job_funnel": ("plans", "job_funnel"),
+    "hourly_trend": ("plans", "hourly_trend"),
+    "hourly_trend_merged": ("plans", "hourly_trend_merged"),
+    "kpi_total_clicks": ("plans", "kpi_total_clicks"),
+    "kpi_total_applications": ("plans", "kpi_total_applications"),
+    "kpi_total_spend": ("plans", "kpi_total_spend"),
+    "source_reconciliation": ("plans", "source_reconciliation"),
+    "sink_high_water_mark": ("plans", "sink_high_water_mark"),
+    "daily_summary_from_log": ("plans", "daily_summary_from_log"),
+    "roi_from_log": ("plans", "roi_from_log"),
+    "funnel_from_log": ("plans", "funnel_from_log"),
+    "top_jobs_from_log": ("plans", "top_jobs_from_log"),
+    "company_daily_spend": ("plans", "company_daily_spend"),
+    "campaign_daily_performance": ("plans", "campaign_daily_performance"),
+    "hour_of_day_profile": ("plans", "hour_of_day_profile"),
+    "bid_range_audit": ("plans", "bid_range_audit"),
+    "publisher_tier_spend": ("plans", "publisher_tier_spend"),
+    "publisher_profile_lookup": ("plans", "publisher_profile_lookup"),
+    "distinct_publishers": ("plans", "distinct_publishers"),
+    "weighted_assignment": ("plans", "weighted_assignment"),
+    "impute_job_keys": ("operators", "impute_job_keys"),
+    "tracking_validation_report": ("operators", "tracking_validation_report"),
+    "orphan_keys_report": ("operators", "orphan_keys_report"),
+    "duplicate_event_report": ("operators", "duplicate_event_report"),
+    "track_label_profile": ("operators", "track_label_profile"),
+    "timeuuid_event_time": ("operators", "timeuuid_event_time"),
+    "tracking_dedup": ("operators", "tracking_dedup"),
+}
+
+
+def all_reference_sql() -> dict[str, str]:
+    return {name: reference_sql(pkg, file) for name, (pkg, file) in REFERENCE_SQL.items()}

@@ -1,0 +1,14 @@
+"""Each query with a reference statement returns exactly the statement's rows."""
+
+import pytest
+
+from hourglass import jobs
+from hourglass.reference_sql import REFERENCE_SQL, reference_sql
+from tests.compare import assert_same_rows, duck
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_query_matches_reference_sql(spark, medium, name):
+    package, file = REFERENCE_SQL[name]
+    expected = duck(medium, reference_sql(package, file))
+    assert_same_rows(getattr(jobs, name)(spark, medium), expected)
