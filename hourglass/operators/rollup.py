@@ -33,8 +33,16 @@ STREAM_COLUMNS = [
 
 
 def distinct_events(df: DataFrame, key: str = "create_time") -> DataFrame:
-    """One row per stored event: copies share their key and are identical."""
-    return df.dropDuplicates([key])
+    """One row per stored event.
+
+    Copies of an event share its key and are identical in every column, so a
+    plain ``distinct`` keeps one of each: a hash aggregate on the row that
+    de-duplicates inside each task before its shuffle (so even a key stored
+    very many times is reduced locally), with no sort.
+    """
+    if key not in df.columns:
+        raise ValueError(f"events need their key column {key!r} to be de-duplicated")
+    return df.distinct()
 
 
 def event_projection(df: DataFrame, ts: str = "created_at") -> DataFrame:

@@ -94,25 +94,25 @@ class FactTable:
                 cursor_key=None, path=None, day=None) -> None:
         version = max((c["version"] for c in self.commits()), default=-1) + 1
         row = (version, action, load_id, path, day, stamp, cursor, cursor_key, rows,
-               dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        (
-            self.spark.createDataFrame([row], COMMIT_SCHEMA)
-            .coalesce(1)
-            .write.mode("append")
-            .parquet(self.commits_path)
-        )
-        self._commits = None
+               dt.datetime.now(dt.timezone.utc))
+        self._append_commits([row])
+
+    def _append_commits(self, rows: list) -> None:
+        """Append commit rows; the table changes when this write completes."""
+        df = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(self.commits_path)
+        # Keep the cached log in step with what was just written.
+        self._commits = sorted(self.commits() + df.collect(), key=lambda r: r["version"])
 
     def commit_loads(self, loads: list) -> None:
         """Commit already written loads, in order: ``(load_id, rows, stamp, cursor)``."""
         version = max((c["version"] for c in self.commits()), default=-1) + 1
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         rows = [
             (version + i, "append", load_id, None, None, stamp, cursor, None, n, now)
             for i, (load_id, n, stamp, cursor) in enumerate(loads)
         ]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
-        self._commits = None
+        self._append_commits(rows)
 
     def has_load(self, load_id: str) -> bool:
         return any(c["load_id"] == load_id for c in self.commits())
@@ -198,6 +198,9 @@ class FactTable:
         facts = to_fact_schema(df).observe(
             obs, F.count(F.lit(1)).alias("rows"), F.max("updated_at").alias("stamp")
         )
+        # Gather each day's rows into few files; adaptive execution splits a
+        # large day over several tasks and merges small ones.
+        facts = facts.hint("rebalance", "dates")
         (
             facts.write.mode("overwrite")
             .partitionBy("dates")
