@@ -258,12 +258,12 @@ def merge_increment(
     latest = newest_time(rows_after(tracking, mark))
     if latest is None:
         return None
-    load_id = f"merge-{_ts_id(mark)}-{_ts_id(latest)}"
-    if table.has_load(load_id):
-        return load_id
+    merge_id = f"merge-{_ts_id(mark)}-{_ts_id(latest)}"
+    if any((c["load_id"] or "").startswith(merge_id + "-v") for c in table.commits()):
+        return merge_id
     old = compacted(table.read())
-    table.replace(merged(old, batch_fact(events, jobs, latest)), load_id)
-    return load_id
+    table.replace(merged(old, batch_fact(events, jobs, latest)), merge_id)
+    return merge_id
 
 
 def with_backfilled_company(fact: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -220,14 +220,23 @@ class FactTable:
         self._commit("append", load_id, rows, stamp=stamp, cursor=cursor, cursor_key=cursor_key)
         return rows
 
+    def _next_version(self) -> int:
+        return max((c["version"] for c in self.commits()), default=-1) + 1
+
     def replace(self, df: DataFrame, load_id: str) -> int:
-        """Replace every row of the table with ``df`` in one commit."""
+        """Replace every row of the table with ``df`` in one commit.
+
+        ``df`` may read the table itself: it is written to a new load folder
+        (named with the next version) before the switch.
+        """
+        load_id = f"{load_id}-v{self._next_version()}"
         rows, stamp = self._write(df, load_id)
         self._commit("replace", load_id, rows, stamp=stamp)
         return rows
 
     def replace_day(self, day: dt.date, df: DataFrame, load_id: str) -> int:
         """Replace the rows of one day with ``df`` (rows of other days are ignored)."""
+        load_id = f"{load_id}-v{self._next_version()}"
         rows, stamp = self._write(df.where(F.col("dates") == F.lit(day)), load_id)
         self._commit("replace_day", load_id, rows, stamp=stamp, day=day)
         return rows
