@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hourglass import schemas
 from hourglass.plans import loads
-from hourglass.session import new_work_dir, ship_package
+from hourglass.session import new_work_dir
 from hourglass.sources.fact_table import FactTable
 from hourglass.sources.tables import Tables
 
@@ -477,11 +477,10 @@ def stream_windowed_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "stream_windowed_hourly")
     windows = stateful.windowed_hourly(_decoded_stream(t))
-    query = start(windows.writeStream.format("parquet").option("path", work + "/windows").outputMode("append"),
-                  work + "/checkpoint")
-    watermark = (query.lastProgress or {}).get("eventTime", {}).get("watermark")
+    start(windows.writeStream.format("parquet").option("path", work + "/windows").outputMode("append"),
+          work + "/checkpoint")
     emitted = spark.read.schema(windows.schema).parquet(work + "/windows")
-    pending = stateful.open_windows(decode_messages(t.messages()), watermark)
+    pending = stateful.open_windows(decode_messages(t.messages()), emitted)
     return emitted.unionByName(pending)
 
 
@@ -491,12 +490,10 @@ def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     from hourglass.streaming.sinks import start
 
     t = Tables.of(spark, tables_dir)
-    ship_package(spark)
     work = new_work_dir(spark, "stream_dedup")
-    firsts = stateful.first_deliveries(t.stream("tracking_messages"))
-    start(firsts.writeStream.format("parquet").option("path", work + "/firsts").outputMode("append"),
-          work + "/checkpoint")
-    out = spark.read.schema(stateful.DEDUP_OUTPUT).parquet(work + "/firsts")
+    writer = stateful.first_deliveries_writer(work + "/firsts", work + "/seen")
+    start(t.stream("tracking_messages").writeStream.foreachBatch(writer), work + "/checkpoint")
+    out = spark.read.parquet(work + "/firsts")
     return out.select("msg_topic", "msg_partition", "msg_offset")
 
 
@@ -508,11 +505,15 @@ def stream_fact_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     from hourglass.streaming.sinks import start
 
     t = Tables.of(spark, tables_dir)
-    ship_package(spark)
     work = new_work_dir(spark, "stream_fact_deduplicated")
     table = FactTable.create(spark, work + "/fact")
-    decoded = decode_messages(stateful.first_deliveries(t.stream("tracking_messages")))
-    start(decoded.writeStream.foreachBatch(stream_fact_writer(table, "dedup")), work + "/checkpoint")
+    to_fact = stream_fact_writer(table, "dedup")
+
+    def downstream(firsts: DataFrame, batch_id: int) -> None:
+        to_fact(decode_messages(firsts), batch_id)
+
+    writer = stateful.first_deliveries_writer(work + "/firsts", work + "/seen", downstream)
+    start(t.stream("tracking_messages").writeStream.foreachBatch(writer), work + "/checkpoint")
     table.refresh()
     return _summed(table.read(), "double")
 
@@ -627,7 +628,7 @@ def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     from hourglass.plans import models
 
     t = Tables.of(spark, tables_dir)
-    pairs, _ = models.conversion_propensity(t.tracking(), t.job())
+    pairs, _, _ = models.conversion_propensity(t.tracking(), t.job())
     return pairs
 
 

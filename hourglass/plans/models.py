@@ -105,31 +105,37 @@ def propensity_pipeline() -> Pipeline:
         inputCols=["job_id", "publisher_id", "hour", "company_id"],
         categoricalCols=["job_id", "publisher_id", "hour", "company_id"],
         outputCol="features",
-        numFeatures=1 << 18,
+        numFeatures=1 << 16,
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=20)
     return Pipeline(stages=[hasher, lr])
 
 
-def conversion_propensity(tracking: DataFrame, jobs: DataFrame) -> tuple[DataFrame, float]:
-    """Application propensity per observed job-publisher pair, and the held-out AUC.
+def held_out_auc(model, test: DataFrame) -> float:
+    """Area under the ROC curve of ``model`` on held-out interactions."""
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
+    return evaluator.evaluate(model.transform(test))
+
+
+def conversion_propensity(tracking: DataFrame, jobs: DataFrame):
+    """Application propensity per observed job-publisher pair.
 
     A logistic regression over hashed one-hot publisher, job, hour of day and
-    company learns P(application | context) from 4/5 of the interactions; the
-    rest measures it.  Each pair's score is the mean predicted probability over
-    its own interactions.
+    company learns P(application | context) from 4/5 of the interactions (the
+    rest is held out; see ``held_out_auc``).  Each pair's score is the mean
+    predicted probability over its own interactions.  Returns the pairs, the
+    fitted model and the held-out interactions.
     """
     data = interaction_features(tracking, jobs)
     train, test = _holdout(data)
     model = propensity_pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(model.transform(test))
     scored = model.transform(data).withColumn("p", vector_to_array("probability")[1])
     pairs = scored.groupBy("job_id", "publisher_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("interactions"),
         F.sum("label").cast("bigint").alias("applications"),
         F.avg("p").alias("propensity"),
     )
-    return pairs, auc
+    return pairs, model, test
 
 
 # --- job tiers -----------------------------------------------------------------

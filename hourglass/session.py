@@ -41,32 +41,3 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/hourglass/{job}/{uuid.uuid4().hex}"
 
-
-_shipped: set = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in executor Python workers.
-
-    Jobs that run pandas functions on executors need it there.  When the
-    package is already installed on the cluster this is harmless; otherwise
-    it is zipped once per session into the checkpoint folder and added like
-    ``--py-files``.
-    """
-    import os
-    import zipfile
-
-    key = spark.sparkContext.applicationId
-    if key in _shipped:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = tempfile.mkdtemp(prefix="hourglass-pkg-")
-    archive = os.path.join(folder, "hourglass.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for root, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
-    _shipped.add(key)

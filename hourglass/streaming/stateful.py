@@ -7,13 +7,8 @@ after their last delivery, and running totals keep one row per key.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hourglass.functions import labels as L
 from hourglass.functions.ratios import guarded_ratio
@@ -56,17 +51,24 @@ WINDOW_VALUES = [
 ]
 
 
-def open_windows(decoded: DataFrame, watermark) -> DataFrame:
-    """Windows that have not closed at ``watermark``, from stored messages.
+WINDOW_KEY = ["window_start", "job_id", "publisher_id", "campaign_id", "group_id"]
+
+
+def open_windows(decoded: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Windows of stored messages that the stream has not emitted yet.
 
     A run that drains the available input stops with the newest windows still
     open; this gives their current counts (the streaming query emits them as
-    final rows once later messages move the watermark past them).
+    final rows once later messages move the watermark past them).  Keys are
+    matched null-safely, since NULL ids form their own groups.
     """
     rows = windowed_hourly(decoded)
-    if watermark is None:
-        return rows
-    return rows.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.lit(watermark))
+    done = emitted.select(*[F.col(c).alias(f"_e_{c}") for c in WINDOW_KEY])
+    cond = None
+    for c in WINDOW_KEY:
+        part = F.col(c).eqNullSafe(F.col(f"_e_{c}"))
+        cond = part if cond is None else cond & part
+    return rows.join(done, cond, "left_anti")
 
 
 def late_messages(decoded: DataFrame) -> DataFrame:
@@ -122,39 +124,75 @@ def funnel_rates(counts: DataFrame) -> DataFrame:
 
 # --- de-duplication of redelivered messages ---------------------------------
 
-DEDUP_HORIZON = dt.timedelta(hours=24)
-DEDUP_OUTPUT = "msg_topic string, msg_partition int, msg_offset long, msg_ts timestamp, msg_value binary"
-DEDUP_STATE = "last_ts timestamp"
-
-
-def _first_deliveries(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per payload: keep a message unless the same payload arrived at most 24 h before it."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    last = state.get[0] if state.exists else None
-    batch = pd.concat(list(pdfs), ignore_index=True).sort_values(["msg_ts", "msg_partition", "msg_offset"])
-    keep = []
-    for ts in batch["msg_ts"]:
-        keep.append(last is None or (ts - last) > DEDUP_HORIZON)
-        last = ts
-    state.update((last,))
-    state.setTimeoutTimestamp(int(pd.Timestamp(last).timestamp() * 1000) + int(DEDUP_HORIZON.total_seconds() * 1000))
-    out = batch[keep]
-    if len(out):
-        yield out[["msg_topic", "msg_partition", "msg_offset", "msg_ts", "msg_value"]]
-
-
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Messages that are not redelivered copies (NULL or empty payloads always pass).
-
-    Payloads are keyed by their SHA-256; state per payload is the arrival time
-    of its last delivery and expires 24 h later on the arrival-time watermark.
+DEDUP_HORIZON_SECONDS = 24 * 3600
+MESSAGE_COLUMNS = ["msg_topic", "msg_partition", "msg_offset", "msg_ts", "msg_value"]
+SEEN_SCHEMA = "payload string, last_ts timestamp"
+
+
+def mark_copies(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    """Flag redelivered copies in one batch of messages.
+
+    A message is a copy when an earlier message (by arrival time, partition,
+    offset) carried the same non-empty payload at most 24 hours before it.
+    Within the batch the earlier message is found with ``lag`` over the
+    payload's messages in arrival order; for the first of a payload in the
+    batch, ``seen`` (payload digest -> last arrival in earlier batches)
+    supplies it.
     """
-    with_payload = messages.where(F.col("msg_value").isNotNull() & (F.length("msg_value") > 0))
-    without_payload = messages.where(F.col("msg_value").isNull() | (F.length("msg_value") == 0))
-    keyed = with_payload.withColumn("payload", F.sha2(F.col("msg_value"), 256)).withWatermark("msg_ts", "24 hours")
-    firsts = keyed.groupBy("payload").applyInPandasWithState(
-        _first_deliveries, DEDUP_OUTPUT, DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    has_payload = F.col("msg_value").isNotNull() & (F.length("msg_value") > 0)
+    keyed = batch.select(*MESSAGE_COLUMNS).withColumn(
+        "payload", F.when(has_payload, F.sha2(F.col("msg_value"), 256))
     )
-    return firsts.unionByName(without_payload.select("msg_topic", "msg_partition", "msg_offset", "msg_ts", "msg_value"))
+    order = Window.partitionBy("payload").orderBy("msg_ts", "msg_partition", "msg_offset")
+    with_prev = keyed.join(seen, "payload", "left").withColumn("prev_in_batch", F.lag("msg_ts").over(order))
+    earlier_seen = F.when(F.col("last_ts") <= F.col("msg_ts"), F.col("last_ts"))
+    prev = F.coalesce(F.col("prev_in_batch"), earlier_seen)
+    is_copy = F.col("payload").isNotNull() & prev.isNotNull() & (seconds_between("msg_ts", prev) <= DEDUP_HORIZON_SECONDS)
+    return with_prev.withColumn("is_copy", F.coalesce(is_copy, F.lit(False))).drop("prev_in_batch", "last_ts")
+
+
+def next_seen(marked: DataFrame, seen: DataFrame) -> DataFrame:
+    """Payload digests with their last arrival, kept for 24 hours of arrival time."""
+    latest = marked.agg(F.max("msg_ts")).scalar()
+    merged = (
+        marked.where(F.col("payload").isNotNull())
+        .select("payload", F.col("msg_ts").alias("last_ts"))
+        .unionByName(seen)
+        .groupBy("payload")
+        .agg(F.max("last_ts").alias("last_ts"))
+    )
+    return merged.where(F.col("last_ts") >= latest - F.expr(f"INTERVAL {DEDUP_HORIZON_SECONDS} SECONDS"))
+
+
+def first_deliveries_writer(out_path: str, state_path: str, downstream=None):
+    """``foreachBatch`` function writing each batch's first deliveries.
+
+    The seen-payload table is versioned by batch id: a replayed batch reads
+    the version its first attempt read and rewrites the same output, so
+    replays neither lose nor repeat messages.  ``downstream`` optionally
+    receives the first deliveries of each batch as well.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = _seen_before(spark, state_path, batch_id)
+        if batch.isEmpty():
+            seen.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+            return
+        marked = mark_copies(batch, seen).persist()
+        try:
+            firsts = marked.where(~F.col("is_copy")).select(*MESSAGE_COLUMNS)
+            firsts.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+            next_seen(marked, seen).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
+            if downstream is not None:
+                downstream(spark.read.parquet(f"{out_path}/batch_id={batch_id}"), batch_id)
+        finally:
+            marked.unpersist()
+
+    return write
+
+
+def _seen_before(spark, state_path: str, batch_id: int) -> DataFrame:
+    """The seen-payload table as the batch before ``batch_id`` left it."""
+    if batch_id == 0:
+        return spark.createDataFrame([], SEEN_SCHEMA)
+    return spark.read.schema(SEEN_SCHEMA).parquet(f"{state_path}/batch_id={batch_id - 1}")
