@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -194,20 +194,19 @@ class FactTable:
         self._commit("adopt", None, row["rows"], stamp=row["stamp"], path=path)
 
     def _write(self, df: DataFrame, load_id: str) -> tuple[int, object]:
-        obs = Observation(f"load_{load_id}")
-        facts = to_fact_schema(df).observe(
-            obs, F.count(F.lit(1)).alias("rows"), F.max("updated_at").alias("stamp")
-        )
+        """Write one load's rows; returns their number and newest stamp."""
         # Gather each day's rows into few files; adaptive execution splits a
         # large day over several tasks and merges small ones.
-        facts = facts.hint("rebalance", "dates")
+        facts = to_fact_schema(df).hint("rebalance", "dates")
         (
             facts.write.mode("overwrite")
             .partitionBy("dates")
             .parquet(f"{self.loads_path}/load_id={load_id}")
         )
-        got = obs.get
-        return int(got.get("rows", 0) or 0), got.get("stamp")
+        # Read back one column of what was written (no recomputation).
+        written = self.read_load(load_id).agg(F.count(F.lit(1)).alias("rows"), F.max("updated_at").alias("stamp"))
+        got = written.first()
+        return int(got["rows"] or 0), got["stamp"]
 
     def append(self, df: DataFrame, load_id: str, cursor=None, cursor_key=None) -> int:
         """Write ``df`` as load ``load_id`` and commit it; a committed id is skipped.
