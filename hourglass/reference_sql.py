@@ -48,6 +48,31 @@ REFERENCE_SQL = {
     "track_label_profile": ("operators", "track_label_profile"),
     "timeuuid_event_time": ("operators", "timeuuid_event_time"),
     "tracking_dedup": ("operators", "tracking_dedup"),
+    "stream_decode": ("streaming", "stream_decode"),
+    "stream_kpi_totals": ("streaming", "stream_kpi_totals"),
+    "stream_publisher_spend": ("streaming", "stream_publisher_spend"),
+    "stream_job_funnel": ("streaming", "stream_job_funnel"),
+    "stream_late_events": ("streaming", "stream_late_events"),
+    "stream_to_sink": ("streaming", "stream_to_sink"),
+    "message_lateness": ("plans", "message_lateness"),
+    "incremental_load": ("plans", "incremental_load"),
+    "incremental_catch_up": ("plans", "incremental_catch_up"),
+    "continuous_load": ("plans", "continuous_load"),
+    "day_restatement": ("plans", "day_restatement"),
+    "sink_company_backfill": ("plans", "sink_company_backfill"),
+    "fact_compaction": ("plans", "fact_compaction"),
+    "hourly_trend_panel": ("plans", "hourly_trend_panel"),
+    "marketing_roi_panel": ("plans", "marketing_roi_panel"),
+    "top_jobs_panel": ("plans", "top_jobs_panel"),
+    "source_high_water_mark": ("plans", "source_high_water_mark"),
+    "batch_stamp": ("plans", "batch_stamp"),
+    "late_event_audit": ("operators", "late_event_audit"),
+    "stream_windowed_hourly": ("streaming", "stream_windowed_hourly"),
+    "stream_dedup": ("streaming", "stream_dedup"),
+    "stream_fact_deduplicated": ("streaming", "stream_fact_deduplicated"),
+    "message_quarantine": ("streaming", "message_quarantine"),
+    "change_feed_to_fact": ("plans", "change_feed_to_fact"),
+    "tracking_quarantine": ("operators", "tracking_quarantine"),
 }
 
 
