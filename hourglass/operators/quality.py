@@ -8,8 +8,6 @@ meet the dimension in an anti-join.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +23,21 @@ RULES = [
 ]
 
 
-def _unmatched_rows(tracking: DataFrame, column: str, dimension_ids: DataFrame) -> DataFrame:
-    """Rows whose ``column`` is NULL or missing from ``dimension_ids`` (one column ``id``)."""
-    per_key = tracking.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    missing = per_key.join(bounded_broadcast(dimension_ids.select(F.col("id").alias(column))), column, "left_anti")
-    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))
+def _known(ids: DataFrame, column: str, flag: str) -> DataFrame:
+    """Distinct dimension ids as ``column`` with a ``flag`` set to true."""
+    return ids.select(F.col("id").alias(column)).where(F.col(column).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
 def validation_report(tracking: DataFrame, jobs: DataFrame, publishers: DataFrame) -> DataFrame:
-    """Rows of the log (copies included) breaking each rule; all nine rules, 0 when clean."""
-    row_rules = tracking.agg(
+    """Rows of the log (copies included) breaking each rule; all nine rules, 0 when clean.
+
+    The log is reduced once, per (job, publisher) pair, with every row rule
+    counted in that aggregate; the reduced rows meet both dimensions in
+    broadcast left joins and one more aggregate totals all eight rules.  A
+    second aggregate per key counts repeated rows.  So the log is read twice.
+    """
+    per_pair = tracking.groupBy("job_id", "publisher_id").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("created_at").isNull()).alias("null_time"),
         F.count_if(~is_timeuuid("create_time")).alias("bad_key"),
         F.count_if(F.col("custom_track").isNull()).alias("null_label"),
@@ -42,18 +45,22 @@ def validation_report(tracking: DataFrame, jobs: DataFrame, publishers: DataFram
         F.count_if(F.col("bid").isNull()).alias("null_bid"),
         F.count_if(F.col("bid") < 0).alias("negative_bid"),
     )
-    per_rule = [row_rules.select(F.lit(r).alias("rule"), F.col(r).cast("bigint").alias("rows")) for r in RULES[:6]]
-    per_rule.append(_unmatched_rows(tracking, "job_id", jobs).select(F.lit("unknown_job").alias("rule"), F.col("rows").cast("bigint")))
-    per_rule.append(
-        _unmatched_rows(tracking, "publisher_id", publishers).select(
-            F.lit("unknown_publisher").alias("rule"), F.col("rows").cast("bigint")
-        )
+    flagged = per_pair.join(bounded_broadcast(_known(jobs, "job_id", "job_known")), "job_id", "left").join(
+        bounded_broadcast(_known(publishers, "publisher_id", "publisher_known")), "publisher_id", "left"
+    )
+    totals = flagged.agg(
+        *[F.coalesce(F.sum(r), F.lit(0)).cast("bigint").alias(r) for r in RULES[:6]],
+        F.coalesce(F.sum(F.when(F.col("job_known").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("unknown_job"),
+        F.coalesce(F.sum(F.when(F.col("publisher_known").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias(
+            "unknown_publisher"
+        ),
     )
+    pairs = ", ".join(f"'{r}', {r}" for r in RULES[:8])
+    by_rule = totals.select(F.expr(f"stack(8, {pairs}) AS (rule, rows)"))
     repeated = tracking.groupBy("create_time").agg(F.count(F.lit(1)).alias("n")).agg(
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("rows")
     )
-    per_rule.append(repeated.select(F.lit("repeated_row").alias("rule"), "rows"))
-    return reduce(DataFrame.unionByName, per_rule)
+    return by_rule.unionByName(repeated.select(F.lit("repeated_row").alias("rule"), "rows"))
 
 
 def quarantine_reason() -> Column:

@@ -117,20 +117,26 @@ def catch_up(
     stored = table.cursor()
     start = stored[0] if stored else table.mark(default_mark)
     backlog = events_after(tracking, start).select(*rollup.EVENT_COLUMNS)
-    backlog.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    times = staged.select("created_at")
-
-    windows = []  # (lo, hi, newest)
+    # Staged by event day, so each run's window query reads one or two days.
+    backlog = backlog.withColumn("day", F.to_date("created_at"))
+    backlog.write.mode("overwrite").partitionBy("day").parquet(staging_path)
+    staged = spark.read.schema(backlog.schema).parquet(staging_path)
+    times = staged.select("created_at", "day")
+
+    def newest_in(lo, hi):
+        # The day predicate prunes staged partitions; the time predicate is exact.
+        days = (F.col("day") >= F.to_date(F.lit(lo))) & (F.col("day") <= F.to_date(F.lit(hi)))
+        return newest_time(times.where(days & (F.col("created_at") > F.lit(lo)) & (F.col("created_at") <= F.lit(hi))))
+
+    windows = []  # (lo, newest) per run
     lo = start
     while True:
-        newest = newest_time(times.where((F.col("created_at") > F.lit(lo)) & (F.col("created_at") <= F.lit(lo + span))))
+        newest = newest_in(lo, lo + span)
         if newest is None:
             nxt = times.where(F.col("created_at") > F.lit(lo)).agg(F.min("created_at")).first()[0]
             if nxt is None:
                 break
-            hi = nxt - dt.timedelta(microseconds=1) + span
-            newest = newest_time(times.where((F.col("created_at") > F.lit(lo)) & (F.col("created_at") <= F.lit(hi))))
+            newest = newest_in(lo, nxt - dt.timedelta(microseconds=1) + span)
         windows.append((lo, newest))
         lo = newest
     if not windows:
@@ -144,8 +150,8 @@ def catch_up(
     # then check the exact window, so the join stays an equi-join.
     run_days = runs.withColumn("day", F.explode(F.sequence(F.to_date("lo"), F.to_date("hi"))))
     tagged = staged.join(
-        F.broadcast(run_days),
-        (F.to_date("created_at") == F.col("day"))
+        F.broadcast(run_days.withColumnRenamed("day", "run_day")),
+        (F.col("day") == F.col("run_day"))
         & (F.col("created_at") > F.col("lo"))
         & (F.col("created_at") <= F.col("hi")),
     )

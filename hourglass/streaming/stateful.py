@@ -129,26 +129,40 @@ MESSAGE_COLUMNS = ["msg_topic", "msg_partition", "msg_offset", "msg_ts", "msg_va
 SEEN_SCHEMA = "payload string, last_ts timestamp"
 
 
-def mark_copies(batch: DataFrame, seen: DataFrame) -> DataFrame:
+# Width of the arrival-time buckets that split a payload's messages over tasks.
+DEDUP_BUCKET_SECONDS = 60
+
+
+def mark_copies(batch: DataFrame, seen: DataFrame, bucket_seconds: int = DEDUP_BUCKET_SECONDS) -> DataFrame:
     """Flag redelivered copies in one batch of messages.
 
     A message is a copy when an earlier message (by arrival time, partition,
-    offset) carried the same non-empty payload at most 24 hours before it.
-    Within the batch the earlier message is found with ``lag`` over the
-    payload's messages in arrival order; for the first of a payload in the
-    batch, ``seen`` (payload digest -> last arrival in earlier batches)
-    supplies it.
+    offset) carried the same non-empty payload at most 24 hours before it, so
+    only the payload's previous message matters.  To keep a much-repeated
+    payload from landing in one task, its messages are split into buckets of
+    arrival time: the previous message is either earlier in the same bucket
+    (``lag`` within the payload-bucket), or the last message of the payload's
+    previous bucket (``lag`` over one row per payload-bucket), or, for the
+    first of a payload in the batch, its last arrival in earlier batches
+    (``seen``: payload digest -> last arrival).
     """
     has_payload = F.col("msg_value").isNotNull() & (F.length("msg_value") > 0)
     keyed = batch.select(*MESSAGE_COLUMNS).withColumn(
         "payload", F.when(has_payload, F.sha2(F.col("msg_value"), 256))
-    )
-    order = Window.partitionBy("payload").orderBy("msg_ts", "msg_partition", "msg_offset")
-    with_prev = keyed.join(seen, "payload", "left").withColumn("prev_in_batch", F.lag("msg_ts").over(order))
+    ).withColumn("bucket", F.floor(F.unix_micros("msg_ts") / F.lit(bucket_seconds * 1_000_000)))
+    in_bucket = Window.partitionBy("payload", "bucket").orderBy("msg_ts", "msg_partition", "msg_offset")
+    with_prev = keyed.withColumn("prev_in_bucket", F.lag("msg_ts").over(in_bucket))
+    # One row per payload and bucket: bounded by the batch's span of buckets.
+    buckets = keyed.groupBy("payload", "bucket").agg(F.max("msg_ts").alias("bucket_last"))
+    by_bucket = Window.partitionBy("payload").orderBy("bucket")
+    before = buckets.select("payload", "bucket", F.lag("bucket_last").over(by_bucket).alias("prev_bucket_last"))
+    joined = with_prev.join(before, ["payload", "bucket"], "left").join(seen, "payload", "left")
     earlier_seen = F.when(F.col("last_ts") <= F.col("msg_ts"), F.col("last_ts"))
-    prev = F.coalesce(F.col("prev_in_batch"), earlier_seen)
+    prev = F.coalesce(F.col("prev_in_bucket"), F.col("prev_bucket_last"), earlier_seen)
     is_copy = F.col("payload").isNotNull() & prev.isNotNull() & (seconds_between("msg_ts", prev) <= DEDUP_HORIZON_SECONDS)
-    return with_prev.withColumn("is_copy", F.coalesce(is_copy, F.lit(False))).drop("prev_in_batch", "last_ts")
+    return joined.withColumn("is_copy", F.coalesce(is_copy, F.lit(False))).drop(
+        "prev_in_bucket", "prev_bucket_last", "last_ts", "bucket"
+    )
 
 
 def next_seen(marked: DataFrame, seen: DataFrame) -> DataFrame:
