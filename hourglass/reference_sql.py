@@ -73,6 +73,12 @@ REFERENCE_SQL = {
     "message_quarantine": ("streaming", "message_quarantine"),
     "change_feed_to_fact": ("plans", "change_feed_to_fact"),
     "tracking_quarantine": ("operators", "tracking_quarantine"),
+    "fact_merge_increment": ("plans", "fact_merge_increment"),
+}
+
+# Statements that leave out a column the query fills from the clock.
+PARTIAL_SQL = {
+    "microbatch_fact": (("operators", "microbatch_fact"), ["updated_at"]),
 }
 
 

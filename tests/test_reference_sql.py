@@ -3,7 +3,7 @@
 import pytest
 
 from hourglass import jobs
-from hourglass.reference_sql import REFERENCE_SQL, reference_sql
+from hourglass.reference_sql import PARTIAL_SQL, REFERENCE_SQL, reference_sql
 from tests.compare import assert_same_rows, duck
 
 
@@ -12,3 +12,10 @@ def test_query_matches_reference_sql(spark, medium, name):
     package, file = REFERENCE_SQL[name]
     expected = duck(medium, reference_sql(package, file))
     assert_same_rows(getattr(jobs, name)(spark, medium), expected)
+
+
+@pytest.mark.parametrize("name", sorted(PARTIAL_SQL))
+def test_query_matches_reference_sql_without_clock_columns(spark, medium, name):
+    (package, file), clock = PARTIAL_SQL[name]
+    expected = duck(medium, reference_sql(package, file))
+    assert_same_rows(getattr(jobs, name)(spark, medium).drop(*clock), expected)

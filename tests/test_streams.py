@@ -87,3 +87,46 @@ def test_dedup_matches_definition(spark, small):
             keep.add((r.msg_topic, r.msg_partition, r.msg_offset))
         last[v] = r.msg_ts
     assert got == keep
+
+
+def test_log_stream_counts_copies_once_across_batches(spark, small):
+    """Copies of an event written to different files (and triggers) still count once."""
+    from hourglass.jobs import _summed
+    from hourglass.plans import loads
+    from hourglass.streaming.loads import log_to_fact
+
+    t = Tables.of(spark, small)
+    folder = tempfile.mkdtemp(prefix="log-")
+    rows = t.tracking()
+    # Each stored row goes to a file chosen by its position among its copies,
+    # so the second copy of an event always lands in a later file.
+    from pyspark.sql import Window
+
+    nth = F.row_number().over(Window.partitionBy("create_time").orderBy(F.lit(0))) - 1
+    ranked = rows.withColumn("copy", nth).withColumn("part", F.col("copy") + F.pmod(F.xxhash64("create_time"), F.lit(2)))
+    for p in range(4):
+        ranked.where(F.col("part") == p).drop("copy", "part").coalesce(1).write.mode("append").parquet(folder)
+    work = tempfile.mkdtemp(prefix="cont-")
+    table = FactTable.create(spark, work + "/fact")
+    log_to_fact(file_stream(spark, folder, schemas.TRACKING, max_files_per_trigger=1), t.job(), table, work + "/ckpt")
+    table.refresh()
+    assert len(table.commits()) >= 2
+    batch = FactTable.create(spark, tempfile.mkdtemp(prefix="one-") + "/fact")
+    loads.load_all(t.tracking(), t.job(), batch)
+    want = {tuple(r) for r in _summed(batch.read(), "bigint", with_company=True).collect()}
+    got = {tuple(r) for r in _summed(table.read(), "bigint", with_company=True).collect()}
+    assert got == want
+
+
+def test_replayed_quarantine_batch_is_written_once(spark, small):
+    from hourglass.streaming.loads import quarantine_writer
+
+    t = Tables.of(spark, small)
+    work = tempfile.mkdtemp(prefix="replay-")
+    table = FactTable.create(spark, work + "/fact")
+    write = quarantine_writer(table, work + "/bad", "checked")
+    batch = t.messages()
+    write(batch, 3)
+    write(batch, 3)
+    assert len(table.commits()) == 1
+    assert spark.read.parquet(work + "/bad").count() == spark.read.parquet(work + "/bad/batch_id=3").count()
