@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected results stated as SQL (DuckDB dialect) for many queries.
 
 Each statement is a ``.sql`` file beside the code of its query, named for
 what it computes, and reads the tables as views named after them.  Tests run
@@ -12,13 +12,13 @@ from pathlib import Path
 _ROOT = Path(__file__).parent
 
 
-def reference_sql(package: str, name: str) -> str:
+def expected_sql(package: str, name: str) -> str:
     """The statement in ``hourglass/<package>/<name>.sql``."""
     return (_ROOT / package / f"{name}.sql").read_text()
 
 
-# Query name -> (package, file) of its reference statement.
-REFERENCE_SQL = {
+# Query name -> (package, file) of the statement of its result.
+EXPECTED_SQL = {
     "hourly_fact": ("plans", "hourly_fact"),
     "marketing_roi": ("plans", "marketing_roi"),
     "job_funnel": ("plans", "job_funnel"),
@@ -82,5 +82,5 @@ PARTIAL_SQL = {
 }
 
 
-def all_reference_sql() -> dict[str, str]:
-    return {name: reference_sql(pkg, file) for name, (pkg, file) in REFERENCE_SQL.items()}
+def all_expected_sql() -> dict[str, str]:
+    return {name: expected_sql(pkg, file) for name, (pkg, file) in EXPECTED_SQL.items()}

@@ -9,5 +9,5 @@ keyed AS (
     FROM tracking
 )
 SELECT create_time, created_at, key_time, (epoch_us(key_time) - epoch_us(created_at)) / 1000000.0 AS delay_seconds
-FROM keyed, mark
-WHERE key_time > m AND created_at IS NOT NULL AND created_at <= m
+FROM keyed
+WHERE key_time > (SELECT m FROM mark) AND created_at IS NOT NULL AND created_at <= (SELECT m FROM mark)

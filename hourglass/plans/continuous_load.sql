@@ -27,11 +27,10 @@ SELECT r.job_id, r.dates, r.hours, r.publisher_id, r.campaign_id, r.group_id,
        CAST(nullif(n_qualified, 0) AS BIGINT) AS qualified_application,
        CAST(nullif(n_unqualified, 0) AS BIGINT) AS disqualified_application,
        j.company_id,
-       s.updated_at,
+       (SELECT updated_at FROM stamp) AS updated_at,
        'Cassandra' AS sources
 FROM rolled r
 LEFT JOIN job j ON j.id = r.job_id
-CROSS JOIN stamp s
 )
 SELECT dates, hours, job_id, publisher_id, campaign_id, group_id,
        CAST(sum(spend_hour) AS BIGINT) AS spend_hour, CAST(sum(clicks) AS BIGINT) AS clicks,

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,7 +101,7 @@ def catch_up(
     tracking: DataFrame,
     jobs: DataFrame,
     table: FactTable,
-    staging_path: str,
+    staging_root: str,
     default_mark: dt.datetime = DEFAULT_SINK_MARK,
     span: dt.timedelta = DAY,
 ) -> list[str]:
@@ -108,7 +109,8 @@ def catch_up(
 
     Run k takes the events in ``(c_k, c_k + span]`` and its cursor
     ``c_{k+1}`` is the newest of them; an empty span skips to the next event.
-    The backlog is de-duplicated and staged once (which also cuts lineage),
+    The backlog is de-duplicated and staged once, in a new folder under
+    ``staging_root`` (which also cuts lineage),
     run windows are found from it, and all runs are written by one job, each
     as its own load; their commits follow in run order.  A stop before the
     commit leaves nothing visible, and a rerun resumes from the stored cursor.
@@ -119,7 +121,8 @@ def catch_up(
     backlog = events_after(tracking, start).select(*rollup.EVENT_COLUMNS)
     # Staged by event day, so each run's window query reads one or two days.
     backlog = backlog.withColumn("day", F.to_date("created_at"))
-    backlog.write.mode("overwrite").partitionBy("day").parquet(staging_path)
+    staging_path = f"{staging_root.rstrip('/')}/backlog-{uuid.uuid4().hex}"
+    backlog.write.partitionBy("day").parquet(staging_path)
     staged = spark.read.schema(backlog.schema).parquet(staging_path)
     times = staged.select("created_at", "day")
 

@@ -117,25 +117,30 @@ def held_out_auc(model, test: DataFrame) -> float:
     return evaluator.evaluate(model.transform(test))
 
 
+def held_out_propensity_auc(tracking: DataFrame, jobs: DataFrame) -> float:
+    """Fit on 4/5 of the interactions (split by key hash) and score the rest."""
+    train, test = _holdout(interaction_features(tracking, jobs))
+    return held_out_auc(propensity_pipeline().fit(train), test)
+
+
 def conversion_propensity(tracking: DataFrame, jobs: DataFrame):
     """Application propensity per observed job-publisher pair.
 
     A logistic regression over hashed one-hot publisher, job, hour of day and
-    company learns P(application | context) from 4/5 of the interactions (the
-    rest is held out; see ``held_out_auc``).  Each pair's score is the mean
-    predicted probability over its own interactions.  Returns the pairs, the
-    fitted model and the held-out interactions.
+    company learns P(application | context) from every interaction
+    (``held_out_propensity_auc`` measures the same model on held-out data).
+    Each pair's score is the mean predicted probability over its own
+    interactions.  Returns the pairs and the fitted model.
     """
     data = interaction_features(tracking, jobs)
-    train, test = _holdout(data)
-    model = propensity_pipeline().fit(train)
+    model = propensity_pipeline().fit(data)
     scored = model.transform(data).withColumn("p", vector_to_array("probability")[1])
     pairs = scored.groupBy("job_id", "publisher_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("interactions"),
         F.sum("label").cast("bigint").alias("applications"),
         F.avg("p").alias("propensity"),
     )
-    return pairs, model, test
+    return pairs, model
 
 
 # --- job tiers -----------------------------------------------------------------

@@ -56,6 +56,7 @@ def test_stream_time_is_strict(spark):
 
 
 def test_decode_keeps_good_fields(spark):
+    # Payloads made up for the test: one cut short, one with mistyped fields.
     assert one(spark, decode_event(F.col("v")), "{oops") is None or all(
         x is None for x in one(spark, decode_event(F.col("v")), "{oops")
     )
@@ -65,6 +66,7 @@ def test_decode_keeps_good_fields(spark):
 
 
 def test_payload_problems(spark):
+    # Broken and mistyped payloads made up for the test.
     cases = {
         "": "empty",
         "{oops": "not_json",

@@ -67,8 +67,8 @@ def test_publisher_clusters_assign_nearest_center(spark, medium):
 
 def test_propensity_beats_chance_on_held_out_interactions(spark, medium):
     t = Tables.of(spark, medium)
-    pairs, model, test = models.conversion_propensity(t.tracking(), t.job())
-    assert models.held_out_auc(model, test) > 0.5
+    assert models.held_out_propensity_auc(t.tracking(), t.job()) > 0.5
+    pairs, _ = models.conversion_propensity(t.tracking(), t.job())
     p = pairs.toPandas()
     assert p[["job_id", "publisher_id"]].duplicated().sum() == 0
     assert ((p["propensity"] >= 0) & (p["propensity"] <= 1)).all()
