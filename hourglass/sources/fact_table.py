@@ -57,6 +57,7 @@ class _Segment:
     load_id: str | None
     path: str | None
     version: int
+    rows: int = 0
     excluded_days: list = field(default_factory=list)
 
 
@@ -123,7 +124,7 @@ class FactTable:
         segments: list[_Segment] = []
         for c in self.commits():
             action = c["action"]
-            seg = _Segment(c["load_id"], c["path"], c["version"])
+            seg = _Segment(c["load_id"], c["path"], c["version"], c["rows"] or 0)
             if action in ("adopt", "replace"):
                 segments = [seg]
             elif action == "append":
@@ -142,11 +143,12 @@ class FactTable:
             if seg.path:
                 df = read_table(self.spark, seg.path, schemas.FACT)
                 parts.append(_without_days(df, seg.excluded_days))
-            else:
+            elif seg.rows > 0:  # an empty load may have left no folder
                 loads.append(seg)
         if loads:
-            df = self.spark.read.schema(LOADS_SCHEMA).parquet(self.loads_path)
-            visible = F.col("load_id").isin([s.load_id for s in loads])
+            # List only the visible loads' folders: superseded loads are never read.
+            df = self._read_load_folders([s.load_id for s in loads])
+            visible = F.lit(True)
             for day in sorted({d for s in loads for d in s.excluded_days}):
                 older = [s.load_id for s in loads if day in s.excluded_days]
                 visible = visible & ~(F.col("load_id").isin(older) & (F.col("dates") == F.lit(day)))
@@ -160,8 +162,7 @@ class FactTable:
 
     def read_load(self, load_id: str) -> DataFrame:
         """The rows one load wrote."""
-        df = self.spark.read.schema(LOADS_SCHEMA).parquet(self.loads_path)
-        return df.where(F.col("load_id") == load_id).select(*schemas.FACT.fieldNames())
+        return self._read_load_folders([load_id]).select(*schemas.FACT.fieldNames())
 
     def read_loads(self, load_ids: list[str]) -> DataFrame:
         """The rows a set of loads wrote."""
@@ -170,8 +171,11 @@ class FactTable:
     def read_loads_with_id(self, load_ids: list[str]) -> DataFrame:
         if not load_ids:
             return self.spark.createDataFrame([], LOADS_SCHEMA)
-        df = self.spark.read.schema(LOADS_SCHEMA).parquet(self.loads_path)
-        return df.where(F.col("load_id").isin(load_ids))
+        return self._read_load_folders(load_ids)
+
+    def _read_load_folders(self, load_ids: list[str]) -> DataFrame:
+        folders = [f"{self.loads_path}/load_id={i}" for i in load_ids]
+        return self.spark.read.schema(LOADS_SCHEMA).option("basePath", self.loads_path).parquet(*folders)
 
     def mark(self, default: dt.datetime) -> dt.datetime:
         """Latest load stamp in the table, or ``default`` when it holds no rows."""
