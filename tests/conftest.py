@@ -33,3 +33,8 @@ def small():
 @pytest.fixture(scope="session")
 def medium():
     return tables_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")

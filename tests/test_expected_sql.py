@@ -19,3 +19,11 @@ def test_query_matches_its_sql_without_clock_columns(spark, medium, name):
     (package, file), clock = PARTIAL_SQL[name]
     expected = duck(medium, expected_sql(package, file))
     assert_same_rows(getattr(jobs, name)(spark, medium).drop(*clock), expected)
+
+
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_query_matches_its_sql_on_odd_rows(spark, odd, name):
+    """The same statements on the small tables with NULLs, repeated rows and repeated keys."""
+    package, file = EXPECTED_SQL[name]
+    expected = duck(odd, expected_sql(package, file))
+    assert_same_rows(getattr(jobs, name)(spark, odd), expected)
