@@ -6,7 +6,7 @@ Encoding and decoding are built-in column functions (``to_json`` /
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass import schemas
@@ -62,14 +62,59 @@ def json_kind(variant: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant"))
 
 
-def payload_problem(text: Column) -> Column:
-    """Why a payload is not a valid event, or NULL when it is.
+ID_FIELDS = ("job_id", "campaign_id", "group_id", "publisher_id")
+
+
+def with_payload_kinds(df: DataFrame, text: str = "raw") -> DataFrame:
+    """Add the parsed payload's kind and the kind of each declared field.
+
+    The payload is parsed once into a column and each kind is computed once,
+    so the checks that read them do not parse the JSON again per condition.
+    """
+    parsed = df.withColumn("_payload", F.try_parse_json(F.col(text)))
+    v = F.col("_payload")
+    return parsed.select(
+        "*",
+        F.schema_of_variant(v).alias("_kind"),
+        *[json_kind(v, f).alias(f"_kind_{f}") for f in (*ID_FIELDS, "bid", "custom_track", "created_at")],
+        F.variant_get(v, "$.created_at", "string").alias("_time_text"),
+    )
+
+
+def payload_problem_of_kinds(text: str = "raw") -> Column:
+    """Why a payload is not a valid event, from ``with_payload_kinds`` columns; NULL if valid.
 
     Reasons, first that applies: ``empty``, ``not_json`` (not a JSON object),
     ``bad_field`` (an id that is not an integer, a bid that is not a number, a
     label that is not text), ``bad_time`` (time missing or not
     'yyyy-MM-dd HH:mm:ss').
     """
+
+    def ok(field: str, pattern: str) -> Column:
+        k = F.col(f"_kind_{field}")
+        return k.isNull() | (k == "VOID") | k.rlike(pattern)
+
+    fields_ok = ok("bid", _NUMBER_KINDS) & ok("custom_track", r"^STRING$")
+    for f in ID_FIELDS:
+        fields_ok = fields_ok & ok(f, _INTEGER_KINDS)
+    time_ok = (F.col("_kind_created_at") == "STRING") & F.coalesce(
+        F.col("_time_text").rlike(STREAM_TIME_PATTERN), F.lit(False)
+    )
+    raw = F.col(text)
+    return (
+        F.when(raw.isNull() | (raw == ""), F.lit("empty"))
+        .when(F.col("_payload").isNull() | ~F.coalesce(F.col("_kind").startswith("OBJECT<"), F.lit(False)), F.lit("not_json"))
+        .when(~fields_ok, F.lit("bad_field"))
+        .when(~time_ok, F.lit("bad_time"))
+    )
+
+
+def payload_problem(text: Column) -> Column:
+    """Why a single payload column is not a valid event (see ``payload_problem_of_kinds``).
+
+    Convenient for one-off checks; tables should use ``with_payload_kinds``
+    so the JSON is parsed once per row.
+    """
     parsed = F.try_parse_json(text)
     kind = F.schema_of_variant(parsed)
 
@@ -77,14 +122,9 @@ def payload_problem(text: Column) -> Column:
         k = json_kind(parsed, field)
         return k.isNull() | (k == "VOID") | k.rlike(pattern)
 
-    fields_ok = (
-        ok("job_id", _INTEGER_KINDS)
-        & ok("campaign_id", _INTEGER_KINDS)
-        & ok("group_id", _INTEGER_KINDS)
-        & ok("publisher_id", _INTEGER_KINDS)
-        & ok("bid", _NUMBER_KINDS)
-        & ok("custom_track", r"^STRING$")
-    )
+    fields_ok = ok("bid", _NUMBER_KINDS) & ok("custom_track", r"^STRING$")
+    for f in ID_FIELDS:
+        fields_ok = fields_ok & ok(f, _INTEGER_KINDS)
     time_kind = json_kind(parsed, "created_at")
     time_text = F.variant_get(parsed, "$.created_at", "string")
     time_ok = (time_kind == "STRING") & F.coalesce(time_text.rlike(STREAM_TIME_PATTERN), F.lit(False))

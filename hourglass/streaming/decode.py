@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.functions.json_codec import decode_event, payload_problem, payload_text
+from hourglass.functions.json_codec import decode_event, payload_problem_of_kinds, payload_text, with_payload_kinds
 from hourglass.functions.time import parse_stream_time
 
 MESSAGE_ID = ["msg_topic", "msg_partition", "msg_offset"]
@@ -34,5 +34,7 @@ def decode_messages(messages: DataFrame, value: str = "msg_value", keep: list[st
 
 def with_problem(messages: DataFrame, value: str = "msg_value") -> DataFrame:
     """Messages with ``reason`` (NULL for a good message) and the payload as ``raw`` text."""
-    raw = payload_text(value)
-    return messages.withColumn("raw", raw).withColumn("reason", payload_problem(F.col("raw")))
+    with_raw = messages.withColumn("raw", payload_text(value))
+    kinds = with_payload_kinds(with_raw, "raw")
+    judged = kinds.withColumn("reason", payload_problem_of_kinds("raw"))
+    return judged.drop(*[c for c in judged.columns if c.startswith("_")])
