@@ -54,13 +54,18 @@ def event_feed(tracking: DataFrame, target: str, cursors: CursorStore, kafka_ser
 KEY_FEED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
 
-def key_feed_rows(tracking: DataFrame, cursor: Column, cursor_key: Column | None = None) -> DataFrame:
-    """Distinct rows whose key time is after the cursor (or equal with a larger key)."""
+def _newer_keys(cursor: Column, cursor_key: Column | None) -> Column:
     key_time = timeuuid_to_timestamp("create_time")
     newer = key_time > cursor
     if cursor_key is not None:
         newer = newer | ((key_time == cursor) & (F.col("create_time") > cursor_key))
-    rows = distinct_events(tracking.where(newer))
+    return newer
+
+
+def key_feed_rows(tracking: DataFrame, cursor: Column, cursor_key: Column | None = None) -> DataFrame:
+    """Distinct rows whose key time is after the cursor (or equal with a larger key)."""
+    key_time = timeuuid_to_timestamp("create_time")
+    rows = distinct_events(tracking.where(_newer_keys(cursor, cursor_key)))
     return rows.select(
         "create_time",
         key_time.alias("key_time"),
@@ -71,10 +76,17 @@ def key_feed_rows(tracking: DataFrame, cursor: Column, cursor_key: Column | None
 def key_feed(tracking: DataFrame, target: str, cursors: CursorStore, start, kafka_servers: str | None = None):
     """Publish rows with newer keys; store the newest (key time, key) pair as the cursor."""
     cursor, cursor_key = cursors.get(start)
-    rows = key_feed_rows(tracking, F.lit(cursor), F.lit(cursor_key) if cursor_key else None)
-    newest = rows.agg(F.max(F.struct("key_time", "create_time")).alias("m")).first()["m"]
+    after = (F.lit(cursor), F.lit(cursor_key) if cursor_key else None)
+    # The newest pair comes from the stored rows' keys alone (copies share
+    # them), before any row is encoded.
+    newest = (
+        tracking.where(_newer_keys(*after))
+        .agg(F.max(F.struct(timeuuid_to_timestamp("create_time").alias("key_time"), "create_time")).alias("m"))
+        .first()["m"]
+    )
     if newest is None:
         return cursor, cursor_key
+    rows = key_feed_rows(tracking, *after)
     bounded = rows.where(
         (F.col("key_time") < F.lit(newest["key_time"]))
         | ((F.col("key_time") == F.lit(newest["key_time"])) & (F.col("create_time") <= F.lit(newest["create_time"])))
