@@ -51,13 +51,19 @@ def stream_to_fact(messages: DataFrame, table: FactTable, checkpoint: str, name:
 
 def log_fact_writer(table: FactTable, jobs: DataFrame, name: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.agg(F.max("created_at")).first()[0]
-        if latest is None:
-            return
-        stamp = F.lit(latest.replace(microsecond=0)) + F.expr("INTERVAL 1 SECOND")
-        facts = rollup.hourly_fact(rollup.distinct_events(batch), jobs, stamp, L.BATCH_SOURCE)
-        rows = table.append(facts, f"{name}-{batch_id:012d}", cursor=latest)
-        log.info("log load %s batch %d: %d rows", name, batch_id, rows)
+        # The batch's stamp and its rows are two reads of a plan that holds
+        # the de-duplication state: keep the batch instead of running it twice.
+        batch = batch.persist()
+        try:
+            latest = batch.agg(F.max("created_at")).first()[0]
+            if latest is None:
+                return
+            stamp = F.lit(latest.replace(microsecond=0)) + F.expr("INTERVAL 1 SECOND")
+            facts = rollup.hourly_fact(rollup.distinct_events(batch), jobs, stamp, L.BATCH_SOURCE)
+            rows = table.append(facts, f"{name}-{batch_id:012d}", cursor=latest)
+            log.info("log load %s batch %d: %d rows", name, batch_id, rows)
+        finally:
+            batch.unpersist()
 
     return write
 
