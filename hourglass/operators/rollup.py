@@ -174,3 +174,17 @@ def to_fact_schema(df: DataFrame, keep: tuple | list = ()) -> DataFrame:
         c = F.col(f.name) if f.name in df.columns else F.lit(None)
         cols.append(c.cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def batch_preview(df: DataFrame, n: int = 5, order: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows of a batch in key order, for logs and eyeballing a load.
+
+    A sort with a limit plans as a top-k: each task keeps its first ``n``.
+    """
+    keys = order if order is not None else [c for c in schemas.FACT_KEYS if c in df.columns]
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in keys]).limit(n)
+
+
+def batch_row_count(df: DataFrame) -> int:
+    """Rows in a batch, counted by one aggregate (no rows reach the driver)."""
+    return df.agg(F.count(F.lit(1))).first()[0]

@@ -122,3 +122,10 @@ def test_mean_rounds_half_up(spark):
     jobs = spark.createDataFrame([], schemas.JOB)
     fact = rollup.hourly_fact(tracking, jobs, F.lit(T(2024, 1, 1, 10, 0, 1)))
     assert fact.first().bid_set == 1.03
+
+
+def test_preview_and_row_count(golden):
+    fact = batch_fact(golden)
+    preview = rollup.batch_preview(fact, 2).collect()
+    assert [(r.hours, r.job_id) for r in preview] == [(10, 1), (11, 2)]
+    assert rollup.batch_row_count(fact) == 5
