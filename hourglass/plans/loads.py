@@ -109,11 +109,11 @@ def catch_up(
 
     Run k takes the events in ``(c_k, c_k + span]`` and its cursor
     ``c_{k+1}`` is the newest of them; an empty span skips to the next event.
-    The backlog is de-duplicated and staged once, in a new folder under
-    ``staging_root`` (which also cuts lineage),
-    run windows are found from it, and all runs are written by one job, each
-    as its own load; their commits follow in run order.  A stop before the
-    commit leaves nothing visible, and a rerun resumes from the stored cursor.
+    The backlog is de-duplicated and staged once, by event day, in a new
+    folder under ``staging_root`` (which also cuts lineage).  Run windows are
+    found from the staged times, and all runs are written by one job, each as
+    its own load; their commits follow in run order.  A stop before the commit
+    leaves nothing visible, and a rerun resumes from the stored cursor.
     """
     spark = tracking.sparkSession
     stored = table.cursor()
@@ -136,7 +136,8 @@ def catch_up(
     while True:
         newest = newest_in(lo, lo + span)
         if newest is None:
-            nxt = times.where(F.col("created_at") > F.lit(lo)).agg(F.min("created_at")).first()[0]
+            later = times.where((F.col("day") >= F.to_date(F.lit(lo))) & (F.col("created_at") > F.lit(lo)))
+            nxt = later.agg(F.min("created_at")).first()[0]
             if nxt is None:
                 break
             newest = newest_in(lo, nxt - dt.timedelta(microseconds=1) + span)
@@ -158,7 +159,7 @@ def catch_up(
         & (F.col("created_at") > F.col("lo"))
         & (F.col("created_at") <= F.col("hi")),
     )
-    facts = _per_run_fact(tagged, jobs)
+    facts = _per_run_fact(tagged, jobs).hint("rebalance", "load_id", "dates")
     facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "load_id", "dates"
     ).parquet(table.loads_path)
