@@ -15,10 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass import schemas
-from hourglass.plans import loads
+from hourglass.functions.time import utc
+from hourglass.functions.timeuuid import timeuuid_to_timestamp
+from hourglass.operators import quality, rollup, sketches
+from hourglass.operators.enrich import impute_job_keys as impute
+from hourglass.operators.rollup import distinct_events
+from hourglass.plans import audits, loads, log_reports, models, reports
+from hourglass.plans.change_feed import event_feed, key_feed
 from hourglass.session import new_work_dir
 from hourglass.sources.fact_table import FactTable
+from hourglass.sources.feeds import CursorStore
 from hourglass.sources.tables import Tables
+from hourglass.streaming import stateful
+from hourglass.streaming.decode import decode_messages
+from hourglass.streaming.loads import log_to_fact, quarantine_stream, stream_fact_writer, stream_to_fact
+from hourglass.streaming.sinks import latest_per_key, start, write_batch_partition
 
 BATCH_FACT_COLUMNS = [
     "job_id", "dates", "hours", "publisher_id", "campaign_id", "group_id", "bid_set", "spend_hour",
@@ -120,8 +131,6 @@ def sink_company_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def microbatch_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole log rolled up as one micro-batch of the stream load."""
-    from hourglass.operators import rollup
-
     t = Tables.of(spark, tables_dir)
     return rollup.microbatch_fact(rollup.distinct_events(t.tracking()))
 
@@ -130,76 +139,52 @@ def microbatch_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_total_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import reports
-
     return reports.kpi_total_clicks(Tables.of(spark, tables_dir).fact())
 
 
 def kpi_total_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import reports
-
     return reports.kpi_total_applications(Tables.of(spark, tables_dir).fact())
 
 
 def kpi_total_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import reports
-
     return reports.kpi_total_spend(Tables.of(spark, tables_dir).fact())
 
 
 def hourly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import reports
-
     return reports.hourly_trend(Tables.of(spark, tables_dir).fact())
 
 
 def hourly_trend_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import reports
-
     return reports.hourly_trend_panel(Tables.of(spark, tables_dir).fact())
 
 
 def hourly_trend_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import reports
-
     return reports.hourly_trend_merged(Tables.of(spark, tables_dir).fact())
 
 
 def marketing_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import reports
-
     t = Tables.of(spark, tables_dir)
     return reports.marketing_roi(t.fact(), t.publishers())
 
 
 def marketing_roi_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import reports
-
     t = Tables.of(spark, tables_dir)
     return reports.marketing_roi_panel(t.fact(), t.publishers())
 
 
 def job_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import reports
-
     return reports.job_funnel(Tables.of(spark, tables_dir).fact())
 
 
 def top_jobs_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import reports
-
     return reports.top_jobs_panel(Tables.of(spark, tables_dir).fact())
 
 
 def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import reports
-
     return reports.source_reconciliation(Tables.of(spark, tables_dir).fact())
 
 
 def sink_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import reports
-
     return reports.sink_high_water_mark(Tables.of(spark, tables_dir).fact())
 
 
@@ -207,96 +192,66 @@ def sink_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import log_reports
-
     return log_reports.source_high_water_mark(Tables.of(spark, tables_dir).tracking())
 
 
 def batch_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import log_reports
-
     return log_reports.batch_stamp(Tables.of(spark, tables_dir).tracking())
 
 
 def daily_summary_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import log_reports
-
     return log_reports.daily_summary(Tables.of(spark, tables_dir).tracking())
 
 
 def roi_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import log_reports
-
     t = Tables.of(spark, tables_dir)
     return log_reports.roi_from_log(t.tracking(), t.publishers())
 
 
 def funnel_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import log_reports
-
     return log_reports.funnel_from_log(Tables.of(spark, tables_dir).tracking())
 
 
 def top_jobs_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import log_reports
-
     return log_reports.top_jobs_from_log(Tables.of(spark, tables_dir).tracking())
 
 
 def company_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import log_reports
-
     t = Tables.of(spark, tables_dir)
     return log_reports.company_daily_spend(t.tracking(), t.job())
 
 
 def campaign_daily_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import log_reports
-
     return log_reports.campaign_daily_performance(Tables.of(spark, tables_dir).tracking())
 
 
 def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import log_reports
-
     return log_reports.hour_of_day_profile(Tables.of(spark, tables_dir).tracking())
 
 
 def publisher_tier_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import log_reports
-
     return log_reports.publisher_tier_spend(Tables.of(spark, tables_dir).tracking())
 
 
 def bid_range_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import log_reports
-
     return log_reports.bid_range_audit(Tables.of(spark, tables_dir).tracking())
 
 
 def publisher_profile_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import log_reports
-
     t = Tables.of(spark, tables_dir)
     return log_reports.publisher_profile_lookup(t.tracking(), t.publishers())
 
 
 def distinct_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import log_reports
-
     return log_reports.distinct_publishers(Tables.of(spark, tables_dir).publishers())
 
 
 def weighted_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import log_reports
-
     t = Tables.of(spark, tables_dir)
     return log_reports.weighted_assignment(t.job(), t.publishers())
 
 
 def impute_job_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.operators.enrich import impute_job_keys as impute
-
     return impute(Tables.of(spark, tables_dir).job())
 
 
@@ -304,16 +259,12 @@ def impute_job_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tracking_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.operators import quality
-
     t = Tables.of(spark, tables_dir)
     return quality.validation_report(t.tracking(), t.job(), t.publishers())
 
 
 def tracking_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the log into clean and quarantined events (one write); returns the quarantined keys."""
-    from hourglass.operators import quality
-
     t = Tables.of(spark, tables_dir)
     out = new_work_dir(spark, "tracking_quarantine")
     judged = quality.with_quarantine_reason(t.tracking())
@@ -324,22 +275,16 @@ def tracking_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.operators import quality
-
     t = Tables.of(spark, tables_dir)
     return quality.orphan_keys(t.tracking(), t.job(), t.publishers())
 
 
 def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.operators import quality
-
     return quality.duplicate_keys(Tables.of(spark, tables_dir).tracking())
 
 
 def tracking_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the log back with each event once; returns the written table."""
-    from hourglass.operators.rollup import distinct_events
-
     t = Tables.of(spark, tables_dir)
     out = new_work_dir(spark, "tracking_dedup")
     distinct_events(t.tracking()).write.parquet(out)
@@ -347,26 +292,18 @@ def tracking_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def track_label_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.operators import quality
-
     return quality.label_profile(Tables.of(spark, tables_dir).tracking())
 
 
 def timeuuid_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.operators import quality
-
     return quality.key_times(Tables.of(spark, tables_dir).tracking())
 
 
 def timeuuid_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.operators import quality
-
     return quality.backfilled_keys(Tables.of(spark, tables_dir).tracking())
 
 
 def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.operators import quality
-
     t = Tables.of(spark, tables_dir)
     mark = t.fact().agg(F.max("updated_at")).scalar()
     return quality.late_events(t.tracking(), mark)
@@ -377,9 +314,6 @@ def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish tracked events after the first cursor to a message folder."""
-    from hourglass.plans.change_feed import event_feed
-    from hourglass.sources.feeds import CursorStore
-
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "change_feed")
     cursor = event_feed(t.tracking(), work + "/topic", CursorStore(spark, work + "/cursor", new=True))
@@ -392,42 +326,29 @@ def _published(spark: SparkSession, folder: str) -> DataFrame:
 
 def timeuuid_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish rows whose key time is after the cursor, all columns as JSON."""
-    from hourglass.functions.time import utc
-    from hourglass.plans.change_feed import key_feed
-    from hourglass.sources.feeds import CursorStore
-
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "timeuuid_change_feed")
     key_feed(t.tracking(), work + "/topic", CursorStore(spark, work + "/cursor", new=True), utc(2025, 6, 8))
     values = _published(spark, work + "/topic")
     return values.select(
         F.get_json_object("value", "$.create_time").alias("create_time"),
-        _key_time(F.get_json_object("value", "$.create_time")).alias("key_time"),
+        timeuuid_to_timestamp(F.get_json_object("value", "$.create_time")).alias("key_time"),
         "value",
     )
 
 
-def _key_time(key):
-    from hourglass.functions.timeuuid import timeuuid_to_timestamp
-
-    return timeuuid_to_timestamp(key)
-
 
 # --- streams -----------------------------------------------------------------------
 
 
 def stream_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode stored messages (the same expressions the streaming queries use)."""
-    from hourglass.streaming.decode import decode_messages
-
     decoded = decode_messages(Tables.of(spark, tables_dir).messages(), keep=["msg_topic", "msg_partition", "msg_offset"])
     return decoded
 
 
 def stream_to_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into a fresh fact table; returns appended totals per key."""
-    from hourglass.streaming.loads import stream_to_fact
-
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "stream_to_sink")
     table = FactTable.create(spark, work + "/fact")
@@ -438,8 +359,6 @@ def stream_to_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def continuous_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the log into a fresh job-enriched fact table; returns appended totals per key."""
-    from hourglass.streaming.loads import log_to_fact
-
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "continuous_load")
     table = FactTable.create(spark, work + "/fact")
@@ -450,8 +369,6 @@ def continuous_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic, routing bad messages to a dead-letter table; returns that table."""
-    from hourglass.streaming.loads import quarantine_stream
-
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "message_quarantine")
     table = FactTable.create(spark, work + "/fact")
@@ -463,17 +380,11 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _decoded_stream(t: Tables) -> DataFrame:
-    from hourglass.streaming.decode import decode_messages
-
     return decode_messages(t.stream("tracking_messages"))
 
 
 def stream_windowed_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final hourly windows over the topic; returns emitted windows plus those still open."""
-    from hourglass.streaming import stateful
-    from hourglass.streaming.decode import decode_messages
-    from hourglass.streaming.sinks import start
-
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "stream_windowed_hourly")
     windows = stateful.windowed_hourly(_decoded_stream(t))
@@ -486,9 +397,6 @@ def stream_windowed_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First deliveries of each payload over the topic; returns their message ids."""
-    from hourglass.streaming import stateful
-    from hourglass.streaming.sinks import start
-
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "stream_dedup")
     writer = stateful.first_deliveries_writer(work + "/firsts", work + "/seen")
@@ -499,11 +407,6 @@ def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_fact_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream first deliveries into a fresh fact table; returns appended totals per key."""
-    from hourglass.streaming import stateful
-    from hourglass.streaming.decode import decode_messages
-    from hourglass.streaming.loads import stream_fact_writer
-    from hourglass.streaming.sinks import start
-
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "stream_fact_deduplicated")
     table = FactTable.create(spark, work + "/fact")
@@ -520,8 +423,6 @@ def stream_fact_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _running(spark: SparkSession, result: DataFrame, work: str, keys: list[str]) -> DataFrame:
     """Run a streaming aggregate in update mode into a change log; returns the latest rows."""
-    from hourglass.streaming.sinks import latest_per_key, start, write_batch_partition
-
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, work + "/changes", batch_id)
 
@@ -531,8 +432,6 @@ def _running(spark: SparkSession, result: DataFrame, work: str, keys: list[str])
 
 
 def stream_kpi_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.streaming import stateful
-
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "stream_kpi_totals")
     out = _running(spark, stateful.running_totals(_decoded_stream(t)), work, [])
@@ -541,8 +440,6 @@ def stream_kpi_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_publisher_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.streaming import stateful
-
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "stream_publisher_spend")
     out = _running(spark, stateful.publisher_spend(_decoded_stream(t)), work, ["publisher_id", "dates"])
@@ -550,8 +447,6 @@ def stream_publisher_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_job_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.streaming import stateful
-
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "stream_job_funnel")
     out = _running(spark, stateful.job_funnel_counts(_decoded_stream(t)), work, ["job_id", "dates"])
@@ -560,9 +455,6 @@ def stream_job_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route late messages to a late-data table (exactly-once file sink); returns it."""
-    from hourglass.streaming import stateful
-    from hourglass.streaming.sinks import start
-
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "stream_late_events")
     late = stateful.late_messages(_decoded_stream(t))
@@ -572,12 +464,6 @@ def stream_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_feed_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the change feed to a folder, stream it into a fresh fact table; returns totals."""
-    from hourglass.plans.change_feed import event_feed
-    from hourglass.sources.feeds import CursorStore
-    from hourglass.streaming.decode import decode_messages
-    from hourglass.streaming.loads import stream_fact_writer
-    from hourglass.streaming.sinks import start
-
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "change_feed_to_fact")
     event_feed(t.tracking(), work + "/topic", CursorStore(spark, work + "/cursor", new=True))
@@ -590,9 +476,6 @@ def change_feed_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import audits
-    from hourglass.streaming.decode import decode_messages
-
     return audits.message_lateness(decode_messages(Tables.of(spark, tables_dir).messages()))
 
 
@@ -600,46 +483,32 @@ def message_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_bid_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.operators import sketches
-
     return sketches.bid_quantiles(Tables.of(spark, tables_dir).tracking())
 
 
 def approx_distinct_jobs_per_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.operators import sketches
-
     return sketches.distinct_jobs_per_publisher(Tables.of(spark, tables_dir).tracking())
 
 
 def approx_top_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.operators import sketches
-
     return sketches.top_clicked_jobs(Tables.of(spark, tables_dir).tracking())
 
 
 def publisher_quality_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import models
-
     t = Tables.of(spark, tables_dir)
     return models.publisher_quality_clusters(t.tracking(), t.publishers())
 
 
 def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import models
-
     t = Tables.of(spark, tables_dir)
     pairs, _ = models.conversion_propensity(t.tracking(), t.job())
     return pairs
 
 
 def job_tier_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import models
-
     return models.job_tier_classification(Tables.of(spark, tables_dir).tracking())
 
 
 def hourly_click_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from hourglass.plans import models
-
     t = Tables.of(spark, tables_dir)
     return models.hourly_click_forecast(t.fact(), t.tracking())
