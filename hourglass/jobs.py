@@ -139,52 +139,64 @@ def microbatch_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_total_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard headline: clicks stored by loads stamped in the selected range."""
     return reports.kpi_total_clicks(Tables.of(spark, tables_dir).fact())
 
 
 def kpi_total_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard headline: applications (conversions only) stored by loads in the selected range."""
     return reports.kpi_total_applications(Tables.of(spark, tables_dir).fact())
 
 
 def kpi_total_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard headline: click spend stored by loads in the selected range."""
     return reports.kpi_total_spend(Tables.of(spark, tables_dir).fact())
 
 
 def hourly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic and application volume per event hour and load stamp (the trend view)."""
     return reports.hourly_trend(Tables.of(spark, tables_dir).fact())
 
 
 def hourly_trend_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trend view's points for loads in the selected range, in time order."""
     return reports.hourly_trend_panel(Tables.of(spark, tables_dir).fact())
 
 
 def hourly_trend_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One trend point per event hour, adding up every load that wrote it."""
     return reports.hourly_trend_merged(Tables.of(spark, tables_dir).fact())
 
 
 def marketing_roi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend and cost per click, application and qualified lead per publisher and day."""
     t = Tables.of(spark, tables_dir)
     return reports.marketing_roi(t.fact(), t.publishers())
 
 
 def marketing_roi_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publisher-days of the trailing week, cheapest qualified lead first."""
     t = Tables.of(spark, tables_dir)
     return reports.marketing_roi_panel(t.fact(), t.publishers())
 
 
 def job_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks, applications, qualified applications and conversion rates per job and day."""
     return reports.job_funnel(Tables.of(spark, tables_dir).fact())
 
 
 def top_jobs_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 job-days of the trailing week with the most clicks."""
     return reports.top_jobs_panel(Tables.of(spark, tables_dir).fact())
 
 
 def source_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event hour, what batch loads and stream loads wrote, to spot gaps or double counting."""
     return reports.source_reconciliation(Tables.of(spark, tables_dir).fact())
 
 
 def sink_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact table's latest load stamp (the default mark when it is empty)."""
     return reports.sink_high_water_mark(Tables.of(spark, tables_dir).fact())
 
 
@@ -192,66 +204,81 @@ def sink_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest event time in the log."""
     return log_reports.source_high_water_mark(Tables.of(spark, tables_dir).tracking())
 
 
 def batch_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stamp a batch of the whole log would carry: newest time cut to the second, plus one."""
     return log_reports.batch_stamp(Tables.of(spark, tables_dir).tracking())
 
 
 def daily_summary_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily clicks, applications, leads, spend and active jobs and publishers, from the log."""
     return log_reports.daily_summary(Tables.of(spark, tables_dir).tracking())
 
 
 def roi_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publisher cost efficiency per day computed from the log, without a fact table."""
     t = Tables.of(spark, tables_dir)
     return log_reports.roi_from_log(t.tracking(), t.publishers())
 
 
 def funnel_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion funnel per job and day computed from the log."""
     return log_reports.funnel_from_log(Tables.of(spark, tables_dir).tracking())
 
 
 def top_jobs_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most-clicked jobs of the log's last seven days."""
     return log_reports.top_jobs_from_log(Tables.of(spark, tables_dir).tracking())
 
 
 def company_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend, clicks and applications per employer and day, through each job's company."""
     t = Tables.of(spark, tables_dir)
     return log_reports.company_daily_spend(t.tracking(), t.job())
 
 
 def campaign_daily_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks, applications, disqualifications, spend and cost per click per campaign and day."""
     return log_reports.campaign_daily_performance(Tables.of(spark, tables_dir).tracking())
 
 
 def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each publisher's clicks by hour of day, with shares, for time-of-day bidding."""
     return log_reports.hour_of_day_profile(Tables.of(spark, tables_dir).tracking())
 
 
 def publisher_tier_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend and cost per qualified lead per declared quality and traffic tier."""
     return log_reports.publisher_tier_spend(Tables.of(spark, tables_dir).tracking())
 
 
 def bid_range_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishers whose click bids fall outside their declared range, to catch pricing errors."""
     return log_reports.bid_range_audit(Tables.of(spark, tables_dir).tracking())
 
 
 def publisher_profile_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every known publisher with its declared bid range, lead quality and traffic tier."""
     t = Tables.of(spark, tables_dir)
     return log_reports.publisher_profile_lookup(t.tracking(), t.publishers())
 
 
 def distinct_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct publisher ids of the master table."""
     return log_reports.distinct_publishers(Tables.of(spark, tables_dir).publishers())
 
 
 def weighted_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable, traffic-weighted publisher for every job, for test traffic splits."""
     t = Tables.of(spark, tables_dir)
     return log_reports.weighted_assignment(t.job(), t.publishers())
 
 
 def impute_job_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs with missing group and campaign filled by a deterministic rule."""
     return impute(Tables.of(spark, tables_dir).job())
 
 
@@ -259,6 +286,7 @@ def impute_job_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tracking_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the log breaking each data rule, so a load can be judged before it runs."""
     t = Tables.of(spark, tables_dir)
     return quality.validation_report(t.tracking(), t.job(), t.publishers())
 
@@ -275,11 +303,13 @@ def tracking_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_keys_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job and publisher ids used by events but missing from their dimensions, with their traffic."""
     t = Tables.of(spark, tables_dir)
     return quality.orphan_keys(t.tracking(), t.job(), t.publishers())
 
 
 def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log keys stored more than once, with their copy counts."""
     return quality.duplicate_keys(Tables.of(spark, tables_dir).tracking())
 
 
@@ -292,18 +322,22 @@ def tracking_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def track_label_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct label text with its row count and whether the roll-up tracks it."""
     return quality.label_profile(Tables.of(spark, tables_dir).tracking())
 
 
 def timeuuid_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The time embedded in each distinct time-UUID key (NULL for invalid keys)."""
     return quality.key_times(Tables.of(spark, tables_dir).tracking())
 
 
 def timeuuid_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, repeatable time-UUID keys for events whose key is not a valid one."""
     return quality.backfilled_keys(Tables.of(spark, tables_dir).tracking())
 
 
 def late_event_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events written after the sink's mark but stamped before it: what an event-time cursor loses."""
     t = Tables.of(spark, tables_dir)
     mark = t.fact().agg(F.max("updated_at")).scalar()
     return quality.late_events(t.tracking(), mark)
@@ -432,6 +466,7 @@ def _running(spark: SparkSession, result: DataFrame, work: str, keys: list[str])
 
 
 def stream_kpi_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running headline totals over the topic, updated every micro-batch."""
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "stream_kpi_totals")
     out = _running(spark, stateful.running_totals(_decoded_stream(t)), work, [])
@@ -440,6 +475,7 @@ def stream_kpi_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_publisher_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running click spend per publisher and day over the topic, for budget pacing."""
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "stream_publisher_spend")
     out = _running(spark, stateful.publisher_spend(_decoded_stream(t)), work, ["publisher_id", "dates"])
@@ -447,6 +483,7 @@ def stream_publisher_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_job_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A live conversion funnel per job and day over the topic."""
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "stream_job_funnel")
     out = _running(spark, stateful.job_funnel_counts(_decoded_stream(t)), work, ["job_id", "dates"])
@@ -476,6 +513,7 @@ def change_feed_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after their event time messages reached the topic, in delay buckets."""
     return audits.message_lateness(decode_messages(Tables.of(spark, tables_dir).messages()))
 
 
@@ -483,32 +521,39 @@ def message_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_bid_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile click bid per publisher."""
     return sketches.bid_quantiles(Tables.of(spark, tables_dir).tracking())
 
 
 def approx_distinct_jobs_per_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct jobs per publisher and day."""
     return sketches.distinct_jobs_per_publisher(Tables.of(spark, tables_dir).tracking())
 
 
 def approx_top_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most-clicked jobs of the whole log with their click counts."""
     return sketches.top_clicked_jobs(Tables.of(spark, tables_dir).tracking())
 
 
 def publisher_quality_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishers clustered into quality tiers by cost per click and qualified-lead rate."""
     t = Tables.of(spark, tables_dir)
     return models.publisher_quality_clusters(t.tracking(), t.publishers())
 
 
 def conversion_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned application propensity for every observed job-publisher pair."""
     t = Tables.of(spark, tables_dir)
     pairs, _ = models.conversion_propensity(t.tracking(), t.job())
     return pairs
 
 
 def job_tier_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every job classified hot, ordinary or dead from its funnel behaviour."""
     return models.job_tier_classification(Tables.of(spark, tables_dir).tracking())
 
 
 def hourly_click_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day clicks per publisher and hour from the hourly history."""
     t = Tables.of(spark, tables_dir)
     return models.hourly_click_forecast(t.fact(), t.tracking())
