@@ -79,3 +79,53 @@ def test_every_message_lands_in_exactly_one_table(spark, small):
     assert bad > 0
     assert table.read().agg(F.sum(F.col("clicks") + F.col("conversion") + F.col("qualified_application")
                                   + F.col("disqualified_application"))).first()[0] <= good
+
+
+def _as_objects(values):
+    return sorted(json.dumps(json.loads(v), sort_keys=True) for v in values)
+
+
+def test_change_feed_values_match_sql(spark, medium):
+    from hourglass import jobs
+    from tests.compare import duck
+
+    got = jobs.change_feed(spark, medium).collect()
+    expected = duck(medium, """
+        SELECT DISTINCT ON (create_time)
+               strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS created_at,
+               job_id, custom_track, bid, campaign_id, group_id, publisher_id
+        FROM tracking
+        WHERE created_at AT TIME ZONE 'UTC' > TIMESTAMP '2022-01-01 00:00:00' AND custom_track IS NOT NULL
+    """)
+    want = [
+        json.dumps({k: (None if v != v else (int(v) if isinstance(v, float) else v)) for k, v in row.items()})
+        for row in expected.astype(object).to_dict("records")
+    ]
+    assert _as_objects(r.value for r in got) == _as_objects(want)
+    newest = duck(medium, "SELECT max(created_at AT TIME ZONE 'UTC') AS m FROM tracking WHERE custom_track IS NOT NULL")
+    assert {r.cursor for r in got} == {newest["m"][0].to_pydatetime()}
+
+
+def test_key_feed_values_match_sql(spark, medium):
+    from hourglass import jobs
+    from tests.compare import duck
+
+    got = {r.create_time: (r.key_time, r.value) for r in jobs.timeuuid_change_feed(spark, medium).collect()}
+    expected = duck(medium, """
+        WITH keyed AS (
+            SELECT DISTINCT ON (create_time) *,
+                   CASE WHEN regexp_full_match(create_time, '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}')
+                        THEN make_timestamp((CAST(('0x' || substr(create_time, 16, 3) || substr(create_time, 10, 4) || substr(create_time, 1, 8)) AS BIGINT)
+                                             - 122192928000000000) // 10) END AS key_time
+            FROM tracking
+        )
+        SELECT create_time, key_time, strftime(created_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%g') AS created_at,
+               bid, campaign_id, custom_track, group_id, job_id, publisher_id
+        FROM keyed WHERE key_time > TIMESTAMP '2025-06-08 00:00:00'
+    """)
+    assert len(got) == len(expected)
+    for row in expected.astype(object).to_dict("records"):
+        key_time, value = got[row["create_time"]]
+        assert key_time == row.pop("key_time").to_pydatetime()
+        want = {k: (None if v != v or v is None else (int(v) if isinstance(v, float) else v)) for k, v in row.items()}
+        assert json.loads(value) == want
