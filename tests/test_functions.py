@@ -89,3 +89,23 @@ def test_batch_stamp_rounds_past_the_second(spark):
     for ts in [dt.datetime(2024, 3, 1, 12, 30, 16, 123000), dt.datetime(2024, 3, 1, 12, 30, 16)]:
         got = spark.createDataFrame([(ts,)], "t timestamp").agg(batch_stamp(F.max("t"))).first()[0]
         assert got == dt.datetime(2024, 3, 1, 12, 30, 17)
+
+
+def test_event_json_round_trips_to_the_second(spark):
+    from hourglass.functions.json_codec import encode_event
+    from hourglass.streaming.decode import decode_messages
+
+    rows = [
+        (dt.datetime(2025, 6, 1, 10, 5, 7, 123000), 3, 11, "click", 2, 100001, 4),
+        (dt.datetime(2025, 6, 2, 0, 0, 0), None, None, "clíck ", None, None, None),
+    ]
+    events = spark.createDataFrame(
+        rows, "created_at timestamp, bid int, campaign_id int, custom_track string, group_id int, job_id bigint, publisher_id bigint"
+    )
+    messages = events.select(encode_event().cast("binary").alias("msg_value"))
+    back = decode_messages(messages, keep=[]).collect()
+    for (ts, bid, campaign, label, group, job, pub), r in zip(rows, back):
+        assert r.ts == ts.replace(microsecond=0)
+        assert (r.bid, r.campaign_id, r.custom_track, r.group_id, r.job_id, r.publisher_id) == (
+            None if bid is None else float(bid), campaign, label, group, job, pub
+        )

@@ -117,3 +117,16 @@ def test_incremental_plan_pushes_the_mark_and_broadcasts_jobs(spark, small):
     assert "GreaterThan(created_at" in plan or "created_at" in plan.split("PushedFilters")[1]
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "Python" not in plan
+
+
+def test_dashboard_filters_reach_the_scan(spark, small):
+    from hourglass.plans import reports
+
+    t = Tables.of(spark, small)
+    plan = reports.kpi_total_clicks(t.fact())._jdf.queryExecution().executedPlan().toString()
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "updated_at" in pushed
+    assert "ReadSchema: struct<clicks:bigint,updated_at:timestamp>" in plan
+    roi = reports.marketing_roi_panel(t.fact(), t.publishers())._jdf.queryExecution().executedPlan().toString()
+    assert "dates" in roi.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "Python" not in plan and "Python" not in roi
