@@ -74,6 +74,8 @@ EXPECTED_SQL = {
     "change_feed_to_fact": ("plans", "change_feed_to_fact"),
     "tracking_quarantine": ("operators", "tracking_quarantine"),
     "fact_merge_increment": ("plans", "fact_merge_increment"),
+    "fact_validation_report": ("operators", "fact_validation_report"),
+    "publisher_spend_anomalies": ("plans", "publisher_spend_anomalies"),
 }
 
 # Statements that leave out a column the query fills from the clock.

@@ -557,3 +557,13 @@ def hourly_click_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day clicks per publisher and hour from the hourly history."""
     t = Tables.of(spark, tables_dir)
     return models.hourly_click_forecast(t.fact(), t.tracking())
+
+
+def fact_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the fact table breaking each rule (repeats, missing days, empty measures, ...)."""
+    return quality.fact_validation_report(Tables.of(spark, tables_dir).fact())
+
+
+def publisher_spend_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publisher hours whose click spend is far from the recent same-hour baseline."""
+    return log_reports.publisher_spend_anomalies(Tables.of(spark, tables_dir).tracking())

@@ -144,3 +144,39 @@ def late_events(tracking: DataFrame, mark: Column) -> DataFrame:
         key_time.alias("key_time"),
         seconds_between(key_time, F.col("created_at")).alias("delay_seconds"),
     )
+
+
+FACT_RULES = ["repeated_row", "null_dates", "all_measures_null", "null_company", "unknown_source", "null_key"]
+
+
+def fact_validation_report(fact: DataFrame) -> DataFrame:
+    """Rows of the fact table breaking each rule; all six rules, 0 when clean.
+
+    ``repeated_row`` counts rows beyond the first of identical rows (appended
+    twice); ``null_dates`` rows without a day; ``all_measures_null`` rows
+    whose six measures are all NULL; ``null_company`` rows without a company;
+    ``unknown_source`` rows tagged neither by a batch nor a stream load;
+    ``null_key`` rows with a NULL job, publisher, campaign or group.  One
+    aggregate per distinct row carries every count, so the table is read once.
+    """
+    measures = ["bid_set", "spend_hour", "clicks", "conversion", "qualified_application", "disqualified_application"]
+    all_null = F.lit(True)
+    for m in measures:
+        all_null = all_null & F.col(m).isNull()
+    null_key = F.lit(False)
+    for k in ["job_id", "publisher_id", "campaign_id", "group_id"]:
+        null_key = null_key | F.col(k).isNull()
+    per_row = fact.groupBy(*fact.columns).agg(F.count(F.lit(1)).alias("n"))
+    totals = per_row.agg(
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("repeated_row"),
+        F.coalesce(F.sum(F.when(F.col("dates").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_dates"),
+        F.coalesce(F.sum(F.when(all_null, F.col("n"))), F.lit(0)).cast("bigint").alias("all_measures_null"),
+        F.coalesce(F.sum(F.when(F.col("company_id").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_company"),
+        F.coalesce(
+            F.sum(F.when(~F.coalesce(F.col("sources").isin(L.BATCH_SOURCE, L.STREAM_SOURCE), F.lit(False)), F.col("n"))),
+            F.lit(0),
+        ).cast("bigint").alias("unknown_source"),
+        F.coalesce(F.sum(F.when(null_key, F.col("n"))), F.lit(0)).cast("bigint").alias("null_key"),
+    )
+    pairs = ", ".join(f"'{r}', {r}" for r in FACT_RULES)
+    return totals.select(F.expr(f"stack({len(FACT_RULES)}, {pairs}) AS (rule, rows)"))

@@ -264,3 +264,40 @@ def batch_stamp(tracking: DataFrame, column: str = "created_at") -> DataFrame:
     newest = F.max(column)
     stamp = F.date_trunc("second", newest) + F.expr("INTERVAL 1 SECOND")
     return tracking.agg(F.coalesce(stamp, F.current_timestamp()).alias("stamp"))
+
+
+def publisher_spend_anomalies(
+    tracking: DataFrame, baseline_days: int = 7, min_baseline: int = 3, threshold: float = 3.0
+) -> DataFrame:
+    """Hours whose click spend departs sharply from the publisher's recent same-hour spend.
+
+    Hourly click spend per publisher is compared with the same hour of day on
+    the previous ``baseline_days`` days that had spend (at least
+    ``min_baseline`` of them); an hour is flagged when its spend lies
+    ``threshold`` standard deviations or more from that mean.  The window runs
+    over one publisher's hour of day, at most one row per day.
+    """
+    clicks = distinct_events(
+        tracking.where(L.is_label(L.CLICK) & F.col("created_at").isNotNull() & F.col("publisher_id").isNotNull())
+    )
+    hourly = clicks.groupBy("publisher_id", F.date_trunc("hour", "created_at").alias("hour_start")).agg(
+        F.coalesce(F.sum("bid"), F.lit(0)).cast("double").alias("spend")
+    )
+    day_number = F.datediff(F.to_date("hour_start"), F.lit("1970-01-01"))
+    keyed = hourly.withColumn("day_number", day_number).withColumn("hour_of_day", F.hour("hour_start"))
+    previous = (
+        Window.partitionBy("publisher_id", "hour_of_day").orderBy("day_number").rangeBetween(-baseline_days, -1)
+    )
+    scored = keyed.select(
+        "publisher_id", "hour_start", "spend",
+        F.avg("spend").over(previous).alias("baseline_mean"),
+        F.stddev_samp("spend").over(previous).alias("baseline_std"),
+        F.count("spend").over(previous).alias("baseline_hours"),
+    )
+    z = (F.col("spend") - F.col("baseline_mean")) / F.col("baseline_std")
+    return scored.where(
+        (F.col("baseline_hours") >= min_baseline) & (F.col("baseline_std") > 0) & (F.abs(z) >= threshold)
+    ).select(
+        "publisher_id", "hour_start", "spend", "baseline_mean", "baseline_std",
+        F.col("baseline_hours").cast("bigint"), z.alias("z_score"),
+    )
