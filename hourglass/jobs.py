@@ -29,7 +29,7 @@ from hourglass.sources.tables import Tables
 from hourglass.streaming import stateful
 from hourglass.streaming.decode import decode_messages
 from hourglass.streaming.loads import log_to_fact, quarantine_stream, stream_fact_writer, stream_to_fact
-from hourglass.streaming.sinks import latest_per_key, start, write_batch_partition
+from hourglass.streaming.sinks import ChangeLog, start
 
 BATCH_FACT_COLUMNS = [
     "job_id", "dates", "hours", "publisher_id", "campaign_id", "group_id", "bid_set", "spend_hour",
@@ -457,12 +457,9 @@ def stream_fact_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _running(spark: SparkSession, result: DataFrame, work: str, keys: list[str]) -> DataFrame:
     """Run a streaming aggregate in update mode into a change log; returns the latest rows."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, work + "/changes", batch_id)
-
-    start(result.writeStream.outputMode("update").foreachBatch(write), work + "/checkpoint")
-    changes = spark.read.parquet(work + "/changes")
-    return latest_per_key(changes, keys) if keys else changes.orderBy(F.col("batch_id").desc()).limit(1).drop("batch_id")
+    log = ChangeLog(work + "/changes", keys)
+    start(result.writeStream.outputMode("update").foreachBatch(log.write), work + "/checkpoint")
+    return log.read(spark)
 
 
 def stream_kpi_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

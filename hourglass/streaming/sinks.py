@@ -41,3 +41,64 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
     newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+class ChangeLog:
+    """Latest value per key of a streaming aggregate run in ``update`` mode.
+
+    Each micro-batch's changed rows are written under
+    ``changes/batch_id=<id>`` (a replay rewrites its own folder).  Every
+    ``snapshot_every`` batches the newest row per key is folded into
+    ``snapshot/batch_id=<id>``, so a reader combines one snapshot with the
+    changes after it instead of the whole history.
+    """
+
+    def __init__(self, path: str, keys: list[str], snapshot_every: int = 50):
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.snapshot_every = snapshot_every
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, f"{self.path}/changes", batch_id)
+        if self.keys and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            spark = batch.sparkSession
+            snapshot = self._latest(spark, upto=batch_id)
+            snapshot.withColumn("batch_id", _lit_long(batch_id)).write.mode("overwrite").parquet(
+                f"{self.path}/snapshot/batch_id={batch_id}"
+            )
+
+    def _latest(self, spark, upto: int | None = None) -> DataFrame:
+        from pyspark.sql import functions as F
+
+        changes = spark.read.parquet(f"{self.path}/changes")
+        snapshot_ids = self._snapshot_ids(spark, upto)
+        if snapshot_ids:
+            base = max(snapshot_ids)
+            snapshot = spark.read.parquet(f"{self.path}/snapshot/batch_id={base}")
+            changes = changes.where(F.col("batch_id") > base).unionByName(snapshot)
+        if upto is not None:
+            changes = changes.where(F.col("batch_id") <= upto)
+        return latest_per_key(changes, self.keys) if self.keys else (
+            changes.orderBy(F.col("batch_id").desc()).limit(1).drop("batch_id")
+        )
+
+    def _snapshot_ids(self, spark, upto: int | None) -> list[int]:
+        from pyspark.sql import functions as F
+
+        try:
+            ids = spark.read.parquet(f"{self.path}/snapshot").select("batch_id").distinct()
+        except Exception:  # no snapshot folded yet
+            return []
+        if upto is not None:
+            ids = ids.where(F.col("batch_id") < upto)
+        return [r[0] for r in ids.collect()]
+
+    def read(self, spark) -> DataFrame:
+        """The newest row per key."""
+        return self._latest(spark)
+
+
+def _lit_long(value: int):
+    from pyspark.sql import functions as F
+
+    return F.lit(value).cast("bigint")

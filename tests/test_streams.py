@@ -130,3 +130,14 @@ def test_replayed_quarantine_batch_is_written_once(spark, small):
     write(batch, 3)
     assert len(table.commits()) == 1
     assert spark.read.parquet(work + "/bad").count() == spark.read.parquet(work + "/bad/batch_id=3").count()
+
+
+def test_change_log_snapshots_keep_the_latest_rows(spark):
+    from hourglass.streaming.sinks import ChangeLog
+
+    # Running counts per key, made up for the test: key "a" changes in every batch.
+    log = ChangeLog(tempfile.mkdtemp(prefix="changes-"), ["k"], snapshot_every=2)
+    for batch_id in range(5):
+        rows = [("a", batch_id)] + ([("b", 10 + batch_id)] if batch_id in (0, 3) else [])
+        log.write(spark.createDataFrame(rows, "k string, n long"), batch_id)
+    assert sorted(tuple(r) for r in log.read(spark).collect()) == [("a", 4), ("b", 13)]
