@@ -1,8 +1,10 @@
 """Sketches and learned views, checked against brute force or held-out data."""
 
 import math
+import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from hourglass.operators import sketches
@@ -10,13 +12,22 @@ from hourglass.plans import models
 from hourglass.sources.tables import Tables
 
 
+# The mid-size tables and the small ones with NULLs, repeated rows and repeated keys.
+SCALES = ["sf0.01", "odd"]
+
+
+def tables(spark, scale):
+    return Tables.of(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale))
+
+
 def clicks_pdf(t):
     df = t.tracking().where(F.col("custom_track") == "click").distinct()
     return df.toPandas()
 
 
-def test_bid_quantiles_within_rank_tolerance(spark, medium):
-    t = Tables.of(spark, medium)
+@pytest.mark.parametrize("scale", SCALES)
+def test_bid_quantiles_within_rank_tolerance(spark, scale):
+    t = tables(spark, scale)
     got = {r.publisher_id: r for r in sketches.bid_quantiles(t.tracking()).collect()}
     pdf = clicks_pdf(t).dropna(subset=["bid", "publisher_id"])
     for pid, g in pdf.groupby("publisher_id"):
@@ -30,8 +41,9 @@ def test_bid_quantiles_within_rank_tolerance(spark, medium):
             assert positions and min(abs(p - exact) for p in positions) <= 0.01 * n
 
 
-def test_distinct_jobs_close_to_exact(spark, medium):
-    t = Tables.of(spark, medium)
+@pytest.mark.parametrize("scale", SCALES)
+def test_distinct_jobs_close_to_exact(spark, scale):
+    t = tables(spark, scale)
     got = {(r.publisher_id, r.dates): r.distinct_jobs for r in sketches.distinct_jobs_per_publisher(t.tracking()).collect()}
     exact = (
         t.tracking().where(F.col("created_at").isNotNull() & F.col("publisher_id").isNotNull() & F.col("job_id").isNotNull())
@@ -44,8 +56,9 @@ def test_distinct_jobs_close_to_exact(spark, medium):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
-def test_top_jobs_are_the_most_clicked(spark, medium):
-    t = Tables.of(spark, medium)
+@pytest.mark.parametrize("scale", SCALES)
+def test_top_jobs_are_the_most_clicked(spark, scale):
+    t = tables(spark, scale)
     got = sketches.top_clicked_jobs(t.tracking()).collect()
     counts = clicks_pdf(t).dropna(subset=["job_id"]).groupby("job_id").size().sort_values(ascending=False)
     assert [r.est_clicks for r in got] == sorted((r.est_clicks for r in got), reverse=True)
@@ -54,7 +67,7 @@ def test_top_jobs_are_the_most_clicked(spark, medium):
     assert got[-1].est_clicks == counts.iloc[19]
 
 
-def test_publisher_clusters_assign_nearest_center(spark, medium):
+def test_publisher_tiers_are_ordered_by_lead_rate(spark, medium):
     t = Tables.of(spark, medium)
     out = models.publisher_quality_clusters(t.tracking(), t.publishers()).toPandas()
     assert out["publisher_id"].is_unique
@@ -83,8 +96,9 @@ def test_job_tiers_agree_with_clear_outcomes(spark, medium):
     assert (labelled["tier"] == labelled["rule_tier"]).mean() >= 0.9
 
 
-def test_forecast_equals_seven_day_hourly_mean(spark, medium):
-    t = Tables.of(spark, medium)
+@pytest.mark.parametrize("scale", SCALES)
+def test_forecast_equals_seven_day_hourly_mean(spark, scale):
+    t = tables(spark, scale)
     got = models.hourly_click_forecast(t.fact(), t.tracking()).toPandas()
     history = models.hourly_click_history(t.fact(), t.tracking()).toPandas()
     history["day"] = pd.to_datetime(history["hour_start"]).dt.date
