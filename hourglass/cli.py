@@ -28,11 +28,9 @@ log = logging.getLogger("hourglass")
 
 
 def open_fact(spark: SparkSession, root: str, seed: str | None = None) -> FactTable:
-    """The fact table at ``root``; created (adopting ``seed``) when it has no commit log yet."""
+    """The fact table at ``root``; created (adopting ``seed``) when it has no commits yet."""
     table = FactTable(spark, root)
-    try:
-        table.commits()
-    except Exception:  # no commit log at root yet
+    if not table.commits():
         table = loads.open_table(spark, root, seed)
     return table
 

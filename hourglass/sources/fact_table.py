@@ -14,6 +14,10 @@ existing read-only dataset as its starting content without copying it.
 
 Commit rows carry the load's newest stamp and the cursor that follows it, so
 the high-water mark and the resume point are read without scanning the data.
+The log is kept in buckets of ``log_bucket`` versions; when a bucket starts,
+every earlier commit is folded into one checkpoint file, so a reader lists
+the checkpoint folder names and reads only the newest checkpoint and the
+current bucket, however long the table has lived.
 Concurrent writers to one table are not supported: runs of one pipeline are
 sequential, as the incremental schedule and streaming queries are.
 """
@@ -21,11 +25,13 @@ sequential, as the incremental schedule and streaming queries are.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from hourglass import schemas
 from hourglass.operators.rollup import to_fact_schema
@@ -64,17 +70,19 @@ class _Segment:
 class FactTable:
     """An append-mostly hourly fact table with atomic replacement."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, log_bucket: int = 100):
         self.spark = spark
         self.root = root.rstrip("/")
         self.commits_path = f"{self.root}/_commits"
+        self.checkpoints_path = f"{self.root}/_checkpoints"
         self.loads_path = f"{self.root}/loads"
+        self.log_bucket = log_bucket
         self._commits: list | None = None
 
     @classmethod
-    def create(cls, spark: SparkSession, root: str) -> "FactTable":
+    def create(cls, spark: SparkSession, root: str, log_bucket: int = 100) -> "FactTable":
         """A new, empty table at ``root`` (its commit log starts empty)."""
-        table = cls(spark, root)
+        table = cls(spark, root, log_bucket)
         table._commits = []  # the log folder appears with the first commit
         return table
 
@@ -83,10 +91,38 @@ class FactTable:
     def commits(self) -> list:
         """Committed loads in version order (one small row per load)."""
         if self._commits is None:
-            df = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-            self._commits = sorted(df.collect(), key=lambda r: r["version"])
+            self._commits = self._read_log()
         return self._commits
 
+    def _latest_checkpoint(self) -> int | None:
+        """Newest checkpoint bucket, from the folder names alone (file contents are not read)."""
+        try:
+            listing = (
+                self.spark.read.format("binaryFile")
+                .option("pathGlobFilter", "*.parquet")
+                .load(self.checkpoints_path)
+                .agg(F.max("bucket"))
+                .first()[0]
+            )
+        except AnalysisException:  # no checkpoint written yet
+            return None
+        return None if listing is None else int(listing)
+
+    def _read_log(self) -> list:
+        checkpoint = self._latest_checkpoint()
+        rows = []
+        if checkpoint is not None:
+            rows += self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.checkpoints_path}/bucket={checkpoint}").collect()
+        first = checkpoint or 0
+        # The bucket after the checkpoint is read too, in case a checkpoint was
+        # not written when its bucket started.
+        buckets = f"{self.commits_path}/bucket={{{first},{first + 1}}}"
+        try:
+            rows += self.spark.read.schema(COMMIT_SCHEMA).parquet(buckets).collect()
+        except AnalysisException:  # a checkpoint with no commit after it yet
+            pass
+        return sorted(rows, key=lambda r: r["version"])
+
     def refresh(self) -> None:
         """Forget the cached commit log (another process may have committed)."""
         self._commits = None
@@ -99,11 +135,25 @@ class FactTable:
         self._append_commits([row])
 
     def _append_commits(self, rows: list) -> None:
-        """Append commit rows; the table changes when this write completes."""
-        df = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(self.commits_path)
-        # Keep the cached log in step with what was just written.
-        self._commits = sorted(self.commits() + df.collect(), key=lambda r: r["version"])
+        """Append commit rows, bucket by bucket; the table changes as each write completes.
+
+        A bucket's first commit is preceded by a checkpoint holding every
+        earlier, already durable commit.
+        """
+        for bucket, group in itertools.groupby(sorted(rows, key=lambda r: r[0]), key=lambda r: r[0] // self.log_bucket):
+            group = list(group)
+            durable = self.commits()
+            if bucket > 0 and group[0][0] == bucket * self.log_bucket and durable:
+                (
+                    self.spark.createDataFrame(durable, COMMIT_SCHEMA)
+                    .coalesce(1)
+                    .write.mode("overwrite")
+                    .parquet(f"{self.checkpoints_path}/bucket={bucket}")
+                )
+            df = self.spark.createDataFrame(group, COMMIT_SCHEMA)
+            df.coalesce(1).write.mode("append").parquet(f"{self.commits_path}/bucket={bucket}")
+            # Keep the cached log in step with what was just written.
+            self._commits = sorted(durable + df.collect(), key=lambda r: r["version"])
 
     def commit_loads(self, loads: list) -> None:
         """Commit already written loads, in order: ``(load_id, rows, stamp, cursor)``."""

@@ -130,3 +130,19 @@ def test_dashboard_filters_reach_the_scan(spark, small):
     roi = reports.marketing_roi_panel(t.fact(), t.publishers())._jdf.queryExecution().executedPlan().toString()
     assert "dates" in roi.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "Python" not in plan and "Python" not in roi
+
+
+def test_commit_log_checkpoints_keep_every_commit(spark, small):
+    """With three versions per log bucket, a reader sees all commits from checkpoints and buckets."""
+    t = Tables.of(spark, small)
+    root = tempfile.mkdtemp(prefix="log-") + "/fact"
+    table = FactTable.create(spark, root, log_bucket=3)
+    facts = rollup.microbatch_fact(rollup.distinct_events(t.tracking()))
+    total = 0
+    for i in range(8):
+        total += table.append(facts.where(F.col("hours") == i), f"batch-{i}")
+    fresh = FactTable(spark, root, log_bucket=3)
+    assert [c["version"] for c in fresh.commits()] == list(range(8))
+    assert fresh._latest_checkpoint() == 2
+    assert fresh.read().count() == total
+    assert fresh.append(facts.where(F.col("hours") == 0), "batch-0") == 0
