@@ -418,15 +418,24 @@ def _decoded_stream(t: Tables) -> DataFrame:
 
 
 def stream_windowed_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final hourly windows over the topic; returns emitted windows plus those still open."""
+    """Final hourly windows over the topic; returns emitted windows plus those still open.
+
+    Windows still open when the available messages are drained are read from
+    the query's own aggregation state.
+    """
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "stream_windowed_hourly")
     windows = stateful.windowed_hourly(_decoded_stream(t))
     start(windows.writeStream.format("parquet").option("path", work + "/windows").outputMode("append"),
           work + "/checkpoint")
     emitted = spark.read.schema(windows.schema).parquet(work + "/windows")
-    pending = stateful.open_windows(decode_messages(t.messages()), emitted)
-    return emitted.unionByName(pending)
+    try:
+        pending = stateful.open_windows_in_state(spark.read.format("statestore").load(work + "/checkpoint"))
+    except Exception:  # no batch has run yet, so there is no state to read
+        pending = None
+    if pending is None:
+        pending = stateful.open_windows(decode_messages(t.messages()), emitted)
+    return emitted.unionByName(pending.select(*windows.columns))
 
 
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

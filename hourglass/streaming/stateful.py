@@ -52,15 +52,37 @@ WINDOW_VALUES = [
 
 
 WINDOW_KEY = ["window_start", "job_id", "publisher_id", "campaign_id", "group_id"]
+WINDOW_COUNTS = ["clicks", "conversion", "qualified_application", "disqualified_application"]
+# The aggregation state holds one buffer per aggregate, in the order
+# ``windowed_hourly`` declares them: four counts, then the sum of click bids.
+WINDOW_STATE_VALUES = "struct<clicks:bigint,conversion:bigint,qualified_application:bigint,disqualified_application:bigint,spend:double>"
 
 
-def open_windows(decoded: DataFrame, emitted: DataFrame) -> DataFrame:
-    """Windows of stored messages that the stream has not emitted yet.
+def open_windows_in_state(state: DataFrame) -> DataFrame | None:
+    """Windows still held by the aggregation, read with the ``statestore`` source.
 
     A run that drains the available input stops with the newest windows still
-    open; this gives their current counts (the streaming query emits them as
-    final rows once later messages move the watermark past them).  Keys are
-    matched null-safely, since NULL ids form their own groups.
+    open; the state holds their current counts (the query emits them as final
+    rows once later messages move the watermark past them).  Returns None when
+    the state's layout is not the expected one.
+    """
+    value_type = state.schema["value"].dataType
+    if len(value_type.fields) != 5:
+        return None
+    values = F.col("value").cast(WINDOW_STATE_VALUES)
+    return state.select(
+        F.col("key.window.start").alias("window_start"),
+        *[F.col(f"key.{c}").alias(c) for c in WINDOW_KEY[1:]],
+        *[values[c].alias(c) for c in WINDOW_COUNTS],
+        F.coalesce(values["spend"], F.lit(0.0)).alias("spend"),
+    )
+
+
+def open_windows(decoded: DataFrame, emitted: DataFrame) -> DataFrame:
+    """Windows of stored messages that the stream has not emitted yet (a recomputation).
+
+    Used when the state cannot be read; keys are matched null-safely, since
+    NULL ids form their own groups.
     """
     rows = windowed_hourly(decoded)
     done = emitted.select(*[F.col(c).alias(f"_e_{c}") for c in WINDOW_KEY])
