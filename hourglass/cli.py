@@ -1,15 +1,17 @@
 """Standalone entry points: scheduled incremental loads and long-running streams.
 
-    python -m hourglass.cli incremental --tables DIR --fact DIR [--every 5]
-    python -m hourglass.cli stream      --tables DIR --fact DIR --checkpoint DIR
-    python -m hourglass.cli continuous  --tables DIR --fact DIR --checkpoint DIR [--every "5 seconds"]
+    python -m hourglass incremental --tables DIR --fact DIR [--every 5]
+    python -m hourglass stream      --tables DIR --fact DIR --checkpoint DIR [--kafka HOSTS --topic NAME]
+    python -m hourglass continuous  --tables DIR --fact DIR --checkpoint DIR
+    python -m hourglass feed        --tables DIR --target DIR_OR_TOPIC --cursor DIR [--kafka HOSTS] [--every 5]
 
 ``incremental`` repeats one incremental run every ``--every`` seconds until
 stopped; a failed run raises (the cursor only moves with a committed load, so
 the next start resumes where the last good run ended).  ``stream`` consumes
 the message topic into the fact table and ``continuous`` keeps the fact
 current from the growing log; both run until stopped and resume from their
-checkpoint.
+checkpoint.  ``feed`` publishes the log's new tracked events as JSON
+messages every ``--every`` seconds, storing its cursor after each send.
 """
 
 from __future__ import annotations
@@ -48,16 +50,42 @@ def run_incremental(spark: SparkSession, tables_dir: str, fact_root: str, every:
         time.sleep(every)
 
 
+def run_feed(spark: SparkSession, tables_dir: str, target: str, cursor_dir: str, every: float,
+             kafka_servers: str | None = None, runs: int | None = None) -> None:
+    """Publish new tracked events every ``every`` seconds; the cursor moves after each send."""
+    from hourglass.plans.change_feed import event_feed
+    from hourglass.sources.feeds import CursorStore
+
+    t = Tables.of(spark, tables_dir)
+    done = 0
+    while runs is None or done < runs:
+        cursor = event_feed(t.tracking(), target, CursorStore(spark, cursor_dir), kafka_servers)
+        log.info("feed run %d: cursor at %s", done, cursor)
+        done += 1
+        time.sleep(every)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="hourglass")
-    parser.add_argument("command", choices=["incremental", "stream", "continuous"])
+    parser.add_argument("command", choices=["incremental", "stream", "continuous", "feed"])
     parser.add_argument("--tables", required=True, help="folder holding the input tables")
-    parser.add_argument("--fact", required=True, help="root folder of the fact table")
+    parser.add_argument("--fact", help="root folder of the fact table")
     parser.add_argument("--checkpoint", help="streaming checkpoint folder")
     parser.add_argument("--every", default="5", help="seconds between runs or triggers")
+    parser.add_argument("--kafka", help="Kafka bootstrap servers; the topic is read or written there")
+    parser.add_argument("--topic", default="ad_events", help="topic of the message stream")
+    parser.add_argument("--target", help="feed target: a folder, or a topic with --kafka")
+    parser.add_argument("--cursor", help="folder holding the feed's cursor")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"hourglass-{args.command}").getOrCreate()
+    if args.command == "feed":
+        if not (args.target and args.cursor):
+            parser.error("--target and --cursor are required for the feed")
+        run_feed(spark, args.tables, args.target, args.cursor, float(args.every), args.kafka)
+        return
+    if not args.fact:
+        parser.error("--fact is required")
     if args.command == "incremental":
         run_incremental(spark, args.tables, args.fact, float(args.every))
         return
@@ -67,9 +95,11 @@ def main(argv: list[str] | None = None) -> None:
     table = open_fact(spark, args.fact)
     every = f"{args.every} seconds"
     if args.command == "stream":
+        from hourglass.sources.messages import kafka_stream
         from hourglass.streaming.loads import stream_to_fact
 
-        query = stream_to_fact(t.stream("tracking_messages"), table, args.checkpoint, once=False)
+        messages = kafka_stream(spark, args.kafka, args.topic) if args.kafka else t.stream("tracking_messages")
+        query = stream_to_fact(messages, table, args.checkpoint, once=False)
     else:
         from hourglass.streaming.loads import log_to_fact
 

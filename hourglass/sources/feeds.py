@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 CURSOR_SCHEMA = T.StructType(
     [
@@ -53,7 +54,10 @@ class CursorStore:
 
     def _read(self) -> list:
         if self._rows is None:
-            self._rows = self.spark.read.schema(CURSOR_SCHEMA).parquet(self.path).collect()
+            try:
+                self._rows = self.spark.read.schema(CURSOR_SCHEMA).parquet(self.path).collect()
+            except AnalysisException:  # no cursor stored yet
+                self._rows = []
         return self._rows
 
     def get(self, default=None):

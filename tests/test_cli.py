@@ -14,3 +14,16 @@ def test_repeated_runs_append_once(spark, small):
     # A later start resumes from the stored cursor and appends nothing new.
     run_incremental(spark, small, root, every=0, runs=1)
     assert [c["action"] for c in open_fact(spark, root).commits()] == ["adopt", "append"]
+
+
+def test_feed_runs_send_each_event_once(spark, small):
+    from pyspark.sql import functions as F
+
+    from hourglass.cli import run_feed
+    from hourglass.sources.tables import Tables
+
+    work = tempfile.mkdtemp(prefix="feed-cli-")
+    run_feed(spark, small, work + "/topic", work + "/cursor", every=0, runs=2)
+    sent = spark.read.text(work + "/topic").count()
+    t = Tables.of(spark, small)
+    assert sent == t.tracking().where(F.col("custom_track").isNotNull() & F.col("created_at").isNotNull()).select("create_time").distinct().count()
