@@ -110,3 +110,18 @@ def test_forecast_equals_seven_day_hourly_mean(spark, scale):
     for r in got.itertuples():
         assert math.isclose(r.forecast_clicks, brute[(r.publisher_id, r.hour_of_day)])
         assert pd.Timestamp(r.forecast_time).date() == last + pd.Timedelta(days=1)
+
+
+def test_publisher_clusters_are_a_kmeans_fixed_point(spark, medium):
+    """Brute force: every publisher is nearest to the centroid of its own cluster."""
+    import numpy as np
+
+    t = Tables.of(spark, medium)
+    out = models.publisher_quality_clusters(t.tracking(), t.publishers()).toPandas()
+    x = out[["cpc", "qualified_rate"]].to_numpy(dtype=float)
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    labels = out["cluster"].to_numpy()
+    centroids = {c: z[labels == c].mean(axis=0) for c in set(labels)}
+    for point, label in zip(z, labels):
+        distances = {c: float(np.sum((point - m) ** 2)) for c, m in centroids.items()}
+        assert distances[label] <= min(distances.values()) + 1e-9
