@@ -146,3 +146,28 @@ def test_commit_log_checkpoints_keep_every_commit(spark, small):
     assert fresh._latest_checkpoint() == 2
     assert fresh.read().count() == total
     assert fresh.append(facts.where(F.col("hours") == 0), "batch-0") == 0
+
+
+def test_a_load_writes_few_files_per_day(spark, medium):
+    import glob
+
+    t = Tables.of(spark, medium)
+    table = fresh_table(spark, t, seed=False)
+    loads.load_all(t.tracking(), t.job(), table)
+    days = glob.glob(f"{table.loads_path}/load_id=full/dates=*")
+    files = [len(glob.glob(f"{d}/*.parquet")) for d in days]
+    assert len(days) >= 28
+    assert max(files) <= 2
+
+
+def test_quarantine_lanes_split_distinct_events(spark, small):
+    from hourglass import jobs
+
+    t = Tables.of(spark, small)
+    quarantined = jobs.tracking_quarantine(spark, small)
+    out = quarantined.sparkSession.read.parquet(quarantined.inputFiles()[0].split("/lane=")[0])
+    clean = out.where(F.col("lane") == "clean")
+    assert clean.where(F.col("reason").isNotNull()).count() == 0
+    assert out.count() == t.tracking().select("create_time").distinct().count()
+    assert out.select("create_time").distinct().count() == out.count()
+    assert out.where(F.col("lane") == "quarantine").count() == quarantined.count()
