@@ -39,8 +39,9 @@ def timeuuid_ticks(key: str | Column = "create_time") -> Column:
 def timeuuid_to_timestamp(key: str | Column = "create_time") -> Column:
     """UTC time embedded in a version-1 key, cut to the microsecond; NULL if invalid."""
     since_epoch = timeuuid_ticks(key) - F.lit(GREGORIAN_TO_UNIX_TICKS)
-    # Floor division by 10 ticks per microsecond, exact in 64-bit integers.
-    micros = (since_epoch - F.pmod(since_epoch, F.lit(10))) / F.lit(10)
+    # Floor division by 10 ticks per microsecond, done in decimals so it stays
+    # exact (a double would round tick counts above 2^53).
+    micros = F.floor(since_epoch.cast("decimal(20,0)") / F.lit(10))
     return F.timestamp_micros(micros.cast("bigint"))
 
 

@@ -294,7 +294,7 @@ def publisher_spend_anomalies(
         F.stddev_samp("spend").over(previous).alias("baseline_std"),
         F.count("spend").over(previous).alias("baseline_hours"),
     )
-    z = (F.col("spend") - F.col("baseline_mean")) / F.col("baseline_std")
+    z = F.when(F.col("baseline_std") > 0, (F.col("spend") - F.col("baseline_mean")) / F.col("baseline_std"))
     return scored.where(
         (F.col("baseline_hours") >= min_baseline) & (F.col("baseline_std") > 0) & (F.abs(z) >= threshold)
     ).select(

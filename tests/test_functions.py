@@ -109,3 +109,11 @@ def test_event_json_round_trips_to_the_second(spark):
         assert (r.bid, r.campaign_id, r.custom_track, r.group_id, r.job_id, r.publisher_id) == (
             None if bid is None else float(bid), campaign, label, group, job, pub
         )
+
+
+def test_timeuuid_times_stay_exact_far_from_the_epoch(spark):
+    # Keys built from times far past 2027, where tick counts exceed 2^54.
+    times = [dt.datetime(2030, 1, 1, 0, 0, 0, 1), dt.datetime(2199, 12, 31, 23, 59, 59, 999999)]
+    df = spark.createDataFrame([(f"k{i}", ts) for i, ts in enumerate(times)], "k string, ts timestamp")
+    back = df.select(timeuuid_to_timestamp(timeuuid_from_timestamp("ts", "k")).alias("t")).collect()
+    assert [r.t for r in back] == times
