@@ -31,12 +31,7 @@ from hourglass.streaming.decode import decode_messages
 from hourglass.streaming.loads import log_to_fact, quarantine_stream, stream_fact_writer, stream_to_fact
 from hourglass.streaming.sinks import ChangeLog, start
 
-BATCH_FACT_COLUMNS = [
-    "job_id", "dates", "hours", "publisher_id", "campaign_id", "group_id", "bid_set", "spend_hour",
-    "clicks", "conversion", "qualified_application", "disqualified_application", "company_id",
-    "updated_at", "sources",
-]
-SUMMED_KEYS = ["dates", "hours", "job_id", "publisher_id", "campaign_id", "group_id"]
+BATCH_FACT_COLUMNS = rollup.BATCH_COLUMNS
 
 
 def _batch_rows(df: DataFrame) -> DataFrame:
@@ -56,7 +51,7 @@ def _summed(df: DataFrame, spend_type: str, with_company: bool = False) -> DataF
     aggs += [F.sum(c).cast("bigint").alias(c) for c in schemas.FACT_COUNTS]
     if with_company:
         aggs.append(F.max("company_id").alias("company_id"))
-    return df.groupBy(*SUMMED_KEYS).agg(*aggs)
+    return df.groupBy(*schemas.FACT_KEYS).agg(*aggs)
 
 
 def _fact_in_work_dir(spark: SparkSession, job: str, seed: str | None = None) -> FactTable:
