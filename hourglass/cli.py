@@ -76,6 +76,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--topic", default="ad_events", help="topic of the message stream")
     parser.add_argument("--target", help="feed target: a folder, or a topic with --kafka")
     parser.add_argument("--cursor", help="folder holding the feed's cursor")
+    parser.add_argument("--max-files", type=int, help="new files taken per trigger by file streams (default: all)")
+    parser.add_argument("--max-offsets", type=int, help="messages taken per trigger from Kafka (default: all)")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"hourglass-{args.command}").getOrCreate()
@@ -98,12 +100,16 @@ def main(argv: list[str] | None = None) -> None:
         from hourglass.sources.messages import kafka_stream
         from hourglass.streaming.loads import stream_to_fact
 
-        messages = kafka_stream(spark, args.kafka, args.topic) if args.kafka else t.stream("tracking_messages")
-        query = stream_to_fact(messages, table, args.checkpoint, once=False)
+        messages = (
+            kafka_stream(spark, args.kafka, args.topic, max_offsets_per_trigger=args.max_offsets)
+            if args.kafka
+            else t.stream("tracking_messages", args.max_files)
+        )
+        query = stream_to_fact(messages, table, args.checkpoint, once=False, every=every)
     else:
         from hourglass.streaming.loads import log_to_fact
 
-        query = log_to_fact(t.stream("tracking"), t.job(), table, args.checkpoint, once=False)
+        query = log_to_fact(t.stream("tracking", args.max_files), t.job(), table, args.checkpoint, once=False, every=every)
     log.info("started %s every %s", query.name or query.id, every)
     query.awaitTermination()
 

@@ -42,11 +42,12 @@ def stream_fact_writer(table: FactTable, name: str):
     return write
 
 
-def stream_to_fact(messages: DataFrame, table: FactTable, checkpoint: str, name: str = "stream", once: bool = True):
+def stream_to_fact(messages: DataFrame, table: FactTable, checkpoint: str, name: str = "stream", once: bool = True,
+                   every: str = "5 seconds"):
     """Consume the message stream into the fact table (no job lookup, zero-filled)."""
     decoded = decode_messages(messages)
     writer = decoded.writeStream.foreachBatch(stream_fact_writer(table, name))
-    return start(writer, checkpoint, once)
+    return start(writer, checkpoint, once, every)
 
 
 def log_fact_writer(table: FactTable, jobs: DataFrame, name: str):
@@ -76,6 +77,7 @@ def log_to_fact(
     name: str = "log",
     once: bool = True,
     dedup_window: str = "1 hour",
+    every: str = "5 seconds",
 ):
     """Keep the job-enriched fact current from the growing log.
 
@@ -91,7 +93,7 @@ def log_to_fact(
         .drop("_arrival")
     )
     writer = events.writeStream.foreachBatch(log_fact_writer(table, jobs, name))
-    return start(writer, checkpoint, once)
+    return start(writer, checkpoint, once, every)
 
 
 def quarantine_writer(table: FactTable, quarantine_path: str, name: str):
