@@ -7,25 +7,25 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
-def share_checkpoints(spark: SparkSession) -> None:
-    """Point ``checkpoint()`` at ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``.
 
     Where the setting is missing and Spark runs in one local process, a new
     temporary folder serves; a cluster without the setting is an error.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is not None:
-        return
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        master = context.master
+        master = spark.sparkContext.master
         if master != "local" and not master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="spark-checkpoints-")
-    context.setCheckpointDir(folder)
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """The rows, computed once and kept in the shared checkpoint folder."""
-    share_checkpoints(df.sparkSession)
+    """The rows, computed once and kept in the shared folder."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
