@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourglass.llm.bloom import with_possible
 from hourglass.llm.hashing import U64, mix, prefix_hash, utf8, window_hash
 from hourglass.llm.storage import stored
 
@@ -170,7 +171,10 @@ def repeated_spans(texts: DataFrame, length: int = 400) -> DataFrame:
     found, open_segments = _sorted(segments)
     for width in WIDTHS:
         open_segments = open_segments.groupBy("key").agg(F.collect_list(F.struct("start", "count", "lead", "part")).alias("segments"))
-        texts = texts.join(open_segments, "key")
+        if width == WIDTHS[0]:  # leave most texts out before they are shuffled
+            open_segments = stored(open_segments)
+            texts = with_possible(texts, "key", open_segments.select("key")).where("possible")
+        texts = texts.join(open_segments, "key").select("key", "text", "segments")
         if width != WIDTHS[-1]:
             texts = stored(texts)
         segments = stored(texts.mapInArrow(_finer(length, width), SEGMENT))
@@ -217,15 +221,12 @@ def remove_repeated_passages(documents: DataFrame, length: int = 400) -> DataFra
     texts = documents.select("doc_id", text.alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
     long_texts = texts.where(F.octet_length("text") >= length).select("key", "text")
     spans = repeated_spans(long_texts, length).distinct()
-    spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    spans = stored(spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("found")))
+    texts = with_possible(texts, "key", spans.select("key"))
+    n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
+    data, no_spans = F.encode("text", "UTF-8"), F.array().cast(SPANS)
+    whole = texts.where("not possible").select("doc_id", n_bytes, no_spans.alias("spans"), data.alias("kept"))
     touched = F.when(F.col("found").isNotNull(), F.col("text"))
-    return (
-        texts.join(spans, "key", "left")
-        .withColumn("cut", _cut(touched, "found.start", "found.end"))
-        .select(
-            "doc_id",
-            F.octet_length("text").cast("long").alias("n_bytes"),
-            F.coalesce("cut.spans", F.array().cast(SPANS)).alias("spans"),
-            F.coalesce("cut.kept", F.encode("text", "UTF-8")).alias("kept"),
-        )
-    )
+    cut = texts.where("possible").join(spans, "key", "left").withColumn("cut", _cut(touched, "found.start", "found.end"))
+    cut = cut.select("doc_id", n_bytes, F.coalesce("cut.spans", no_spans).alias("spans"), F.coalesce("cut.kept", data).alias("kept"))
+    return whole.union(cut)

@@ -12,11 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.llm.bloom import with_possible
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: A block has four words of 64 bits, and an address one bit in each.
-WORDS = 4
-#: Addresses for each block at most, until there are as many blocks as allowed.
-PER_BLOCK, MAX_BLOCKS = 16, 1 << 18
 #: Query parameters that don't change the page.
 TRACKING = r"(?:utm_[^=&]*|ref|gclid|fbclid)(?:=[^&]*)?"
 
@@ -67,20 +65,6 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def _bits(address: Column) -> list[Column]:
-    """The address's bit in each word of its block."""
-    drawn = F.xxhash64(address, F.lit(1))
-    places = [F.shiftrightunsigned(drawn, 6 * i).bitwiseAND(63).cast("int") for i in range(WORDS)]
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-
-
-def bloom_filter(addresses: DataFrame, blocks: int) -> DataFrame:
-    """A row for each filled block: its number and its words."""
-    address = F.col("address")
-    bits = addresses.select(F.pmod(F.xxhash64(address), F.lit(blocks)).alias("block"), *(b.alias(f"w{i}") for i, b in enumerate(_bits(address))))
-    return bits.groupBy("block").agg(*(F.bit_or(f"w{i}").alias(f"w{i}") for i in range(WORDS)))
-
-
 def judge_urls(pages: DataFrame, rules: list[Rule], listed: DataFrame) -> DataFrame:
     """Host, path, rule and verdict for each page's URL.
 
@@ -96,13 +80,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], listed: DataFrame) -> DataFr
     url = F.col("url").cast("string")
     pages = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), canonical(url).alias("address"))
     listed = listed.select("address").where("address is not null").distinct()
-    blocks = min(MAX_BLOCKS, max(1, -(-listed.count() // PER_BLOCK)))
-    block = F.pmod(F.xxhash64("address"), F.lit(blocks))
-    probed = pages.withColumn("block", block).join(F.broadcast(bloom_filter(listed, blocks)), "block", "left")
-    possible = F.lit(True)
-    for i, bit in enumerate(_bits(F.col("address"))):
-        possible = possible & (F.col(f"w{i}").bitwiseAND(bit) != 0)
-    probed = probed.withColumn("possible", F.coalesce(possible, F.lit(False)))
+    probed = with_possible(pages, "address", listed)
 
     columns = ["page_id", "host", "path"]
     clean = probed.where("not possible").select(*columns, F.lit(False).alias("listed"))
