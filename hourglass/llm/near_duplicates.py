@@ -27,7 +27,7 @@ BANDS, BAND_ROWS = 28, 4
 BLOCK = 512
 SET_BYTES = 8
 #: Signatures are made for so many shingles at a time.
-SLICE_SHINGLES = 1 << 18
+SLICE_SHINGLES = 1 << 17
 
 
 def super_min_hash(sets: list[np.ndarray], length: int) -> np.ndarray:
@@ -74,7 +74,7 @@ def _signed(words: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Reco
     """From (doc_id, text) to the set's size, digest and band hashes."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 512) for whole in batches for at in range(0, len(whole), 512)):
             sets = list(shingle_sets(batch.column(1), words))
             full = [s for s in sets if len(s)]
             signed = np.concatenate([super_min_hash(run, BANDS * BAND_ROWS) for run in _slices(full)])

@@ -171,14 +171,11 @@ def repeated_spans(texts: DataFrame, length: int = 400) -> DataFrame:
     found, open_segments = _sorted(segments)
     for width in WIDTHS:
         open_segments = open_segments.groupBy("key").agg(F.collect_list(F.struct("start", "count", "lead", "part")).alias("segments"))
-        if width == WIDTHS[0]:  # leave most texts out before they are shuffled
-            open_segments = stored(open_segments)
-            texts = with_possible(texts, "key", open_segments.select("key")).where("possible")
-        texts = texts.join(open_segments, "key").select("key", "text", "segments")
-        if width != WIDTHS[-1]:
-            texts = stored(texts)
-        segments = stored(texts.mapInArrow(_finer(length, width), SEGMENT))
-        texts = texts.select("key", "text")
+        open_segments = stored(open_segments)
+        # Most texts are left out before they are shuffled.
+        possible = with_possible(texts, "key", open_segments.select("key")).where("possible")
+        affected = possible.join(open_segments, "key").select("key", "text", "segments")
+        segments = stored(affected.mapInArrow(_finer(length, width), SEGMENT))
         more, open_segments = _sorted(segments)
         found = found.union(more.select(found.columns))
     return found.select("key", "start", (F.col("start") + F.col("count") + (length - 1)).alias("end"))
