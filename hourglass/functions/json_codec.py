@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from hourglass import schemas
 from hourglass.functions.time import STREAM_TIME_PATTERN
@@ -44,8 +45,14 @@ def payload_text(value: str | Column = "msg_value") -> Column:
 
 
 def decode_event(text: Column) -> Column:
-    """Struct of the declared event fields; fields of the wrong kind are NULL."""
-    return F.from_json(text, schemas.EVENT_PAYLOAD)
+    """Struct of the declared event fields; fields of the wrong kind are NULL.
+
+    NULL for anything but exactly one JSON object: the text is read as the only
+    element of a list, so nothing may follow the object.
+    """
+    strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    events = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schemas.EVENT_PAYLOAD), strict)
+    return F.when(F.size(events) == 1, events[0])
 
 
 # --- validation of payloads, for routing bad messages aside -----------------

@@ -21,7 +21,7 @@ DEFAULT_SINK_MARK = utc(2022, 7, 26, 15, 58, 36)
 DEFAULT_FEED_CURSOR = utc(2022, 1, 1, 0, 0, 0)
 # Text form of event times on the stream.
 STREAM_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-STREAM_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+STREAM_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def event_day(ts: str | Column = "created_at") -> Column:

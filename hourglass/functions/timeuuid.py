@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 GREGORIAN_TO_UNIX_TICKS = 122192928000000000
 # Five hex groups of 8-4-4-4-12 digits, version digit 1, nothing around them.
 TIMEUUID_PATTERN = (
-    r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+    r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-1[0-9a-fA-F]{3}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 )
 
 

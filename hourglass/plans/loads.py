@@ -63,10 +63,20 @@ def batch_fact(events: DataFrame, jobs: DataFrame, latest: dt.datetime) -> DataF
     return rollup.hourly_fact(events, jobs, F.lit(stamp_after(latest)))
 
 
+def _until(tracking: DataFrame, latest: dt.datetime | None) -> DataFrame:
+    """Rows up to the newest time found; later ones are left for the next run.
+
+    Undated rows stay.  A source may grow between two reads of one load.
+    """
+    if latest is None:
+        return tracking
+    return tracking.where(F.col("created_at").isNull() | (F.col("created_at") <= F.lit(latest)))
+
+
 def load_all(tracking: DataFrame, jobs: DataFrame, table: FactTable, load_id: str = "full") -> int:
     """Roll the whole log up as one batch and append it as one load."""
-    events = rollup.distinct_events(tracking)
     latest = newest_time(tracking)
+    events = rollup.distinct_events(_until(tracking, latest))
     stamp = F.lit(stamp_after(latest)) if latest is not None else F.current_timestamp()
     return table.append(rollup.hourly_fact(events, jobs, stamp), load_id, cursor=latest)
 
@@ -86,11 +96,11 @@ def incremental_load(
     """
     stored = table.cursor()
     start = stored[0] if stored else table.mark(default_mark)
-    events = events_after(tracking, start)
     latest = newest_time(rows_after(tracking, start))  # copies share their time
     if latest is None:
         log.info("incremental load: no events after %s", start)
         return None
+    events = events_after(tracking, start, latest)
     load_id = f"inc-{_ts_id(start)}-{_ts_id(latest)}"
     rows = table.append(batch_fact(events, jobs, latest), load_id, cursor=latest)
     log.info("incremental load %s: %d rows, events up to %s", load_id, rows, latest)
@@ -258,21 +268,23 @@ def merge_increment(
     table: FactTable,
     default_mark: dt.datetime = DEFAULT_SINK_MARK,
 ) -> str | None:
-    """Upsert the events after the mark into the compacted table in one commit.
+    """Upsert new events into the compacted table in one commit.
 
-    The merge is recorded under an id built from the mark and the newest
-    merged event, so merging the same events again is a no-op.
+    Events are new after the stored cursor or, before any load, after the
+    sink's mark.  The commit moves the cursor to the newest merged event, so
+    neither another merge nor a load takes the same events again.
     """
-    mark = table.mark(default_mark)
-    events = events_after(tracking, mark)
+    stored = table.cursor()
+    mark = stored[0] if stored else table.mark(default_mark)
     latest = newest_time(rows_after(tracking, mark))
     if latest is None:
         return None
     merge_id = f"merge-{_ts_id(mark)}-{_ts_id(latest)}"
     if any((c["load_id"] or "").startswith(merge_id + "-v") for c in table.commits()):
         return merge_id
+    events = events_after(tracking, mark, latest)
     old = compacted(table.read())
-    table.replace(merged(old, batch_fact(events, jobs, latest)), merge_id)
+    table.replace(merged(old, batch_fact(events, jobs, latest)), merge_id, cursor=latest)
     return merge_id
 
 

@@ -201,7 +201,7 @@ class FactTable:
             visible = F.lit(True)
             for day in sorted({d for s in loads for d in s.excluded_days}):
                 older = [s.load_id for s in loads if day in s.excluded_days]
-                visible = visible & ~(F.col("load_id").isin(older) & (F.col("dates") == F.lit(day)))
+                visible = visible & ~(F.col("load_id").isin(older) & F.col("dates").eqNullSafe(F.lit(day)))
             parts.append(df.where(visible).select(*schemas.FACT.fieldNames()))
         if not parts:
             return self.spark.createDataFrame([], schemas.FACT)
@@ -276,15 +276,17 @@ class FactTable:
     def _next_version(self) -> int:
         return max((c["version"] for c in self.commits()), default=-1) + 1
 
-    def replace(self, df: DataFrame, load_id: str) -> int:
+    def replace(self, df: DataFrame, load_id: str, cursor=None) -> int:
         """Replace every row of the table with ``df`` in one commit.
 
+        ``cursor`` is where the next load resumes, if ``df`` holds new events.
+
         ``df`` may read the table itself: it is written to a new load folder
         (named with the next version) before the switch.
         """
         load_id = f"{load_id}-v{self._next_version()}"
         rows, stamp = self._write(df, load_id)
-        self._commit("replace", load_id, rows, stamp=stamp)
+        self._commit("replace", load_id, rows, stamp=stamp, cursor=cursor)
         return rows
 
     def replace_day(self, day: dt.date, df: DataFrame, load_id: str) -> int:

@@ -117,3 +117,21 @@ def test_timeuuid_times_stay_exact_far_from_the_epoch(spark):
     df = spark.createDataFrame([(f"k{i}", ts) for i, ts in enumerate(times)], "k string, ts timestamp")
     back = df.select(timeuuid_to_timestamp(timeuuid_from_timestamp("ts", "k")).alias("t")).collect()
     assert [r.t for r in back] == times
+
+
+def test_decoding_takes_one_strict_json_object(spark):
+    # Malformed payloads made up for the test.
+    from hourglass.functions.json_codec import decode_event
+
+    texts = ['{"job_id": 5}', "{'job_id': 5}", '{"job_id": 5} xyz', '{"job_id": 5},{"job_id": 6}', '{"job_id": 5, "bid": "NaN"}', None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select("i", decode_event(F.col("text")).alias("e"))
+    found = {r.i: (r.job_id, r.bid) for r in rows.select("i", "e.job_id", "e.bid").collect()}
+    assert found == {0: (5, None), 1: (None, None), 2: (None, None), 3: (None, None), 4: (5, None), 5: (None, None)}
+
+
+def test_time_uuid_keys_end_where_they_should(spark):
+    from hourglass.functions.timeuuid import TIMEUUID_PATTERN
+
+    key = "2d1f5a00-3f3b-11f0-8000-000000000000"  # made up for the test
+    rows = spark.createDataFrame([(key,), (key + "\n",)], "k string").select(F.col("k").rlike(TIMEUUID_PATTERN))
+    assert [r[0] for r in rows.collect()] == [True, False]

@@ -171,3 +171,14 @@ def test_quarantine_lanes_split_distinct_events(spark, small):
     assert out.count() == t.tracking().select("create_time").distinct().count()
     assert out.select("create_time").distinct().count() == out.count()
     assert out.where(F.col("lane") == "quarantine").count() == quarantined.count()
+
+
+def test_a_load_after_a_merge_takes_nothing_twice(spark, small, tmp_path):
+    t = Tables(spark, small)
+    table = loads.open_table(spark, str(tmp_path / "fact"))
+    half = t.tracking().where("created_at < timestamp'2025-06-15'")
+    loads.incremental_load(half, t.job(), table)
+    loads.merge_increment(t.tracking(), t.job(), table)
+    before = table.read().agg(F.sum("clicks")).first()[0]
+    assert loads.incremental_load(t.tracking(), t.job(), table) is None
+    assert table.read().agg(F.sum("clicks")).first()[0] == before
