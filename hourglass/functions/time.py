@@ -15,6 +15,14 @@ def utc(*args) -> dt.datetime:
     return dt.datetime(*args, tzinfo=UTC)
 
 
+def instant(value: dt.datetime | None) -> dt.datetime | None:
+    """A timestamp collected from Spark, which is in the machine's zone, as a UTC instant.
+
+    Without it, the hour that occurs twice when clocks go back is ambiguous.
+    """
+    return value.astimezone(UTC) if value is not None else None
+
+
 # Mark used when the sink holds no rows yet.
 DEFAULT_SINK_MARK = utc(2022, 7, 26, 15, 58, 36)
 # First cursor of the change feed.
@@ -61,14 +69,3 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     later = F.col(later) if isinstance(later, str) else later
     earlier = F.col(earlier) if isinstance(earlier, str) else earlier
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
-
-
-def to_timestamp_literal(value) -> Column:
-    """A timestamp literal from a datetime, date or 'yyyy-MM-dd[ HH:mm:ss]' text."""
-    if isinstance(value, str):
-        return F.to_timestamp(F.lit(value))
-    if isinstance(value, dt.datetime):
-        return F.lit(value).cast("timestamp")
-    if isinstance(value, dt.date):
-        return F.lit(value).cast("timestamp")
-    return F.lit(value)

@@ -29,7 +29,7 @@ from hourglass.sources.tables import Tables
 from hourglass.streaming import stateful
 from hourglass.streaming.decode import decode_messages
 from hourglass.streaming.loads import log_to_fact, quarantine_stream, stream_fact_writer, stream_to_fact
-from hourglass.streaming.sinks import ChangeLog, start
+from hourglass.streaming.sinks import ChangeLog, for_each_batch, start
 
 BATCH_FACT_COLUMNS = rollup.BATCH_COLUMNS
 
@@ -412,35 +412,28 @@ def _decoded_stream(t: Tables) -> DataFrame:
     return decode_messages(t.stream("tracking_messages"))
 
 
-def stream_windowed_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final hourly windows over the topic; returns emitted windows plus those still open.
+def _partitions(t: Tables) -> int:
+    """How many partitions the topic's messages come from."""
+    return t.messages().select("msg_topic", "msg_partition").distinct().count()
+
 
-    Windows still open when the available messages are drained are read from
-    the query's own aggregation state.
-    """
+def stream_windowed_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly windows over the topic: the final ones, and the counts of those still open."""
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "stream_windowed_hourly")
-    windows = stateful.windowed_hourly(_decoded_stream(t))
-    start(windows.writeStream.format("parquet").option("path", work + "/windows").outputMode("append"),
-          work + "/checkpoint")
-    emitted = spark.read.schema(windows.schema).parquet(work + "/windows")
-    try:
-        pending = stateful.open_windows_in_state(spark.read.format("statestore").load(work + "/checkpoint"))
-    except Exception:  # no batch has run yet, so there is no state to read
-        pending = None
-    if pending is None:
-        pending = stateful.open_windows(decode_messages(t.messages()), emitted)
-    return emitted.unionByName(pending.select(*windows.columns))
+    windows = stateful.HourlyWindows(work + "/hours", _partitions(t))
+    start(_decoded_stream(t).writeStream.foreachBatch(windows.write), work + "/checkpoint")
+    return windows.read(spark, with_open=True)
 
 
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First deliveries of each payload over the topic; returns their message ids."""
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "stream_dedup")
-    writer = stateful.first_deliveries_writer(work + "/firsts", work + "/seen")
-    start(t.stream("tracking_messages").writeStream.foreachBatch(writer), work + "/checkpoint")
-    out = spark.read.parquet(work + "/firsts")
-    return out.select("msg_topic", "msg_partition", "msg_offset")
+    firsts = stateful.FirstDeliveries(work + "/messages", _partitions(t))
+    for_each_batch(t.stream("tracking_messages"), firsts.write, work + "/checkpoint")
+    firsts.finish(spark)
+    return firsts.read(spark).select("msg_topic", "msg_partition", "msg_offset")
 
 
 def stream_fact_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -450,11 +443,12 @@ def stream_fact_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = FactTable.create(spark, work + "/fact")
     to_fact = stream_fact_writer(table, "dedup")
 
-    def downstream(firsts: DataFrame, batch_id: int) -> None:
-        to_fact(decode_messages(firsts), batch_id)
+    def downstream(messages: DataFrame, batch_id: int, query_id: str) -> None:
+        to_fact(decode_messages(messages), batch_id, query_id)
 
-    writer = stateful.first_deliveries_writer(work + "/firsts", work + "/seen", downstream)
-    start(t.stream("tracking_messages").writeStream.foreachBatch(writer), work + "/checkpoint")
+    firsts = stateful.FirstDeliveries(work + "/messages", _partitions(t), downstream)
+    query = for_each_batch(t.stream("tracking_messages"), firsts.write, work + "/checkpoint")
+    firsts.finish(spark, query.id)
     table.refresh()
     return _summed(table.read(), "double")
 
@@ -508,7 +502,7 @@ def change_feed_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = FactTable.create(spark, work + "/fact")
     messages = spark.readStream.schema("value string").text(work + "/topic")
     decoded = decode_messages(messages, value="value", keep=[])
-    start(decoded.writeStream.foreachBatch(stream_fact_writer(table, "feed")), work + "/checkpoint")
+    for_each_batch(decoded, stream_fact_writer(table, "feed"), work + "/checkpoint")
     table.refresh()
     return _summed(table.read(), "double")
 

@@ -9,11 +9,13 @@ a Cassandra or JDBC source can stand in for a file without changing a job.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from hourglass import schemas
 from hourglass.session import use_utc
@@ -42,6 +44,26 @@ def read_table(
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_partitions(spark: SparkSession, root: str, column: str, values: Iterable, schema: str) -> DataFrame:
+    """The partitions with these values of the first partition column.
+
+    Other partitions are not even listed; those that don't exist are empty.
+    """
+    folders = ",".join(map(str, values))
+    try:
+        return spark.read.schema(schema).option("basePath", root).parquet(f"{root}/{column}={{{folders}}}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def write_partitions(rows: DataFrame, root: str, columns: list[str]) -> None:
+    """Write ``rows`` by partition; a partition written before is replaced, others stay."""
+    rows = rows.hint("rebalance", *columns)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(root)
+
+
 @dataclass(frozen=True)
 class Tables:
     """Locations of the pipeline's tables under one root folder."""

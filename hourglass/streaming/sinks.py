@@ -8,6 +8,8 @@ replaces what the first attempt wrote instead of adding to it.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,9 +23,28 @@ def start(writer: DataStreamWriter, checkpoint: str, once: bool = True, every: s
     Without ``once`` the query triggers every ``every`` until stopped; a
     restart with the same checkpoint resumes after the last committed batch.
     """
+    query = _started(writer, checkpoint, once, every)
+    if once:
+        query.awaitTermination()
+    return query
+
+
+def _started(writer: DataStreamWriter, checkpoint: str, once: bool, every: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)
-    query = writer.start()
+    return (writer.trigger(availableNow=True) if once else writer.trigger(processingTime=every)).start()
+
+
+def for_each_batch(stream: DataFrame, write: Callable[[DataFrame, int, str], None], checkpoint: str, once: bool = True,
+                   every: str = "5 seconds") -> StreamingQuery:
+    """Run ``write`` on every micro-batch, with the batch's id and the query's.
+
+    The checkpoint keeps the query's id over restarts, so both together name a
+    micro-batch for good, even among several streams into one table.
+    """
+    query_id: Future[str] = Future()
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: write(batch, batch_id, query_id.result()))
+    query = _started(writer, checkpoint, once, every)
+    query_id.set_result(query.id)
     if once:
         query.awaitTermination()
     return query

@@ -1,19 +1,23 @@
 """Stateful streaming over the message topic: windows, de-duplication, running totals.
 
-State is always bounded: hourly windows are dropped once the watermark
-passes them, the de-duplicator forgets payloads 24 hours (of arrival time)
-after their last delivery, and running totals keep one row per key.
+State is bounded: hourly windows are dropped once no message can count for
+them, the de-duplicator reads payloads of the last 24 hours (of arrival time)
+only, and running totals keep one row per key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions import labels as L
 from hourglass.functions.ratios import guarded_ratio
 from hourglass.functions.time import seconds_between
-from hourglass.streaming.decode import MESSAGE_ID, decode_messages
+from hourglass.sources.tables import read_partitions, write_partitions
+from hourglass.streaming.arrival import PROGRESS, settled_before
+from hourglass.streaming.decode import MESSAGE_ID
 
 LATE_AFTER_SECONDS = 3600
 
@@ -22,75 +26,65 @@ def lateness(decoded: DataFrame):
     return seconds_between("msg_ts", "ts")
 
 
-def windowed_hourly(decoded: DataFrame, allowed_lateness: str = "1 hour") -> DataFrame:
-    """Final hourly counts per job, publisher, campaign and group, by event time.
-
-    Only messages that reached the topic within an hour of their event time
-    count (later ones belong to the late-data table).  With a one-hour
-    watermark on the event time, a window is emitted once, after it can no
-    longer change, and its state is then dropped.
-    """
-    timely = decoded.where(F.col("ts").isNotNull() & (lateness(decoded) <= LATE_AFTER_SECONDS))
-    counts = (
-        timely.withWatermark("ts", allowed_lateness)
-        .groupBy(F.window("ts", "1 hour").alias("w"), "job_id", "publisher_id", "campaign_id", "group_id")
-        .agg(
-            L.label_count(L.CLICK).alias("clicks"),
-            L.label_count(L.CONVERSION).alias("conversion"),
-            L.label_count(L.QUALIFIED).alias("qualified_application"),
-            L.label_count(L.UNQUALIFIED).alias("disqualified_application"),
-            F.coalesce(F.sum(L.click_bid()), F.lit(0.0)).alias("spend"),
-        )
-    )
-    return counts.select(F.col("w.start").alias("window_start"), *WINDOW_VALUES)
-
-
-WINDOW_VALUES = [
-    "job_id", "publisher_id", "campaign_id", "group_id", "clicks", "conversion",
-    "qualified_application", "disqualified_application", "spend",
-]
-
-
 WINDOW_KEY = ["window_start", "job_id", "publisher_id", "campaign_id", "group_id"]
 WINDOW_COUNTS = ["clicks", "conversion", "qualified_application", "disqualified_application"]
-# The aggregation state holds one buffer per aggregate, in the order
-# ``windowed_hourly`` declares them: four counts, then the sum of click bids.
-WINDOW_STATE_VALUES = "struct<clicks:bigint,conversion:bigint,qualified_application:bigint,disqualified_application:bigint,spend:double>"
+WINDOW_SCHEMA = (
+    "window_start timestamp, job_id long, publisher_id long, campaign_id int, group_id int, clicks long, conversion long, "
+    "qualified_application long, disqualified_application long, spend double"
+)
 
 
-def open_windows_in_state(state: DataFrame) -> DataFrame | None:
-    """Windows still held by the aggregation, read with the ``statestore`` source.
+def hourly_counts(decoded: DataFrame) -> DataFrame:
+    """Counts per event hour, job, publisher, campaign and group of a batch of messages.
 
-    A run that drains the available input stops with the newest windows still
-    open; the state holds their current counts (the query emits them as final
-    rows once later messages move the watermark past them).  Returns None when
-    the state's layout is not the expected one.
+    Only messages that reached the topic within an hour of their event time
+    count; later ones belong to the late-data table.
     """
-    value_type = state.schema["value"].dataType
-    if len(value_type.fields) != 5:
-        return None
-    values = F.col("value").cast(WINDOW_STATE_VALUES)
-    return state.select(
-        F.col("key.window.start").alias("window_start"),
-        *[F.col(f"key.{c}").alias(c) for c in WINDOW_KEY[1:]],
-        *[values[c].alias(c) for c in WINDOW_COUNTS],
-        F.coalesce(values["spend"], F.lit(0.0)).alias("spend"),
+    timely = decoded.where(F.col("ts").isNotNull() & (lateness(decoded) <= LATE_AFTER_SECONDS))
+    return timely.groupBy(F.date_trunc("hour", "ts").alias("window_start"), *WINDOW_KEY[1:]).agg(
+        L.label_count(L.CLICK).alias("clicks"),
+        L.label_count(L.CONVERSION).alias("conversion"),
+        L.label_count(L.QUALIFIED).alias("qualified_application"),
+        L.label_count(L.UNQUALIFIED).alias("disqualified_application"),
+        F.coalesce(F.sum(L.click_bid()), F.lit(0.0)).cast("double").alias("spend"),
     )
 
 
-def open_windows(decoded: DataFrame, emitted: DataFrame) -> DataFrame:
-    """Windows of stored messages that the stream has not emitted yet (a recomputation).
+class HourlyWindows:
+    """Final hourly counts of a topic, each emitted once, under ``path``.
 
-    Used when the state cannot be read; keys are matched null-safely, since
-    NULL ids form their own groups.
+    An hour closes when every partition has delivered a message that arrived
+    two hours or more after the hour began: whatever follows is late for it.
+    Each micro-batch carries on only the hours still open, whatever event
+    times single messages claim.  ``partitions`` is the topic's number of
+    partitions; nothing closes before all of them have delivered.
     """
-    rows = windowed_hourly(decoded)
-    done = emitted.select(*[F.col(c).alias(f"_e_{c}") for c in WINDOW_KEY])
-    cond = None
-    for c in WINDOW_KEY:
-        part = F.col(c).eqNullSafe(F.col(f"_e_{c}"))
-        cond = part if cond is None else cond & part
-    return rows.join(done, cond, "left_anti")
+
+    def __init__(self, path: str, partitions: int):
+        self.path, self.partitions = path, partitions
+        self.schema = f"{WINDOW_SCHEMA}, closed boolean"
+
+    def write(self, decoded: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch; a replayed one rewrites its own folder."""
+        spark = decoded.sparkSession
+        settled = settled_before(decoded, batch_id, f"{self.path}/progress", self.partitions)
+        counts = hourly_counts(decoded)
+        if batch_id > 0:
+            before = spark.read.schema(self.schema).parquet(f"{self.path}/windows/batch_id={batch_id - 1}")
+            counts = counts.unionByName(before.where("not closed").drop("closed"))
+            counts = counts.groupBy(*WINDOW_KEY).agg(*(F.sum(c).alias(c) for c in [*WINDOW_COUNTS, "spend"]))
+        ends = F.col("window_start") + F.expr("INTERVAL 2 HOURS")
+        closed = ends <= F.lit(settled) if settled else F.lit(False)
+        counts.withColumn("closed", closed).write.mode("overwrite").parquet(f"{self.path}/windows/batch_id={batch_id}")
+
+    def read(self, spark: SparkSession, with_open: bool = False) -> DataFrame:
+        """The closed hours; with ``with_open`` also the current counts of the others."""
+        windows = spark.read.schema(f"{self.schema}, batch_id long").parquet(f"{self.path}/windows")
+        wanted = F.col("closed")
+        if with_open:  # every micro-batch repeats what is still open
+            newest = windows.agg(F.max("batch_id")).first()[0]
+            wanted = wanted | (F.col("batch_id") == F.lit(newest))
+        return windows.where(wanted).select(*WINDOW_KEY, *WINDOW_COUNTS, "spend")
 
 
 def late_messages(decoded: DataFrame) -> DataFrame:
@@ -148,87 +142,97 @@ def funnel_rates(counts: DataFrame) -> DataFrame:
 
 DEDUP_HORIZON_SECONDS = 24 * 3600
 MESSAGE_COLUMNS = ["msg_topic", "msg_partition", "msg_offset", "msg_ts", "msg_value"]
-SEEN_SCHEMA = "payload string, last_ts timestamp"
-
-
+MESSAGES = "msg_topic string, msg_partition int, msg_offset long, msg_ts timestamp, msg_value binary"
+SEEN = "payload string, last_ts timestamp, hour long, batch_id long"
 # Width of the arrival-time buckets that split a payload's messages over tasks.
 DEDUP_BUCKET_SECONDS = 60
 
 
-def mark_copies(batch: DataFrame, seen: DataFrame, bucket_seconds: int = DEDUP_BUCKET_SECONDS) -> DataFrame:
-    """Flag redelivered copies in one batch of messages.
+def _payloads(messages: DataFrame) -> DataFrame:
+    """Messages that can be copies, with a digest of their payload."""
+    return messages.where(F.length("msg_value") > 0).withColumn("payload", F.sha2("msg_value", 256))
+
+
+def first_deliveries(messages: DataFrame, seen: DataFrame, bucket_seconds: int = DEDUP_BUCKET_SECONDS) -> DataFrame:
+    """The messages that repeat no earlier one.
 
     A message is a copy when an earlier message (by arrival time, partition,
     offset) carried the same non-empty payload at most 24 hours before it, so
-    only the payload's previous message matters.  To keep a much-repeated
-    payload from landing in one task, its messages are split into buckets of
-    arrival time: the previous message is either earlier in the same bucket
-    (``lag`` within the payload-bucket), or the last message of the payload's
-    previous bucket (``lag`` over one row per payload-bucket), or, for the
-    first of a payload in the batch, its last arrival in earlier batches
-    (``seen``: payload digest -> last arrival).
+    only the payload's previous message matters.  ``seen`` holds the last
+    arrival (``last_ts``) of payloads before all of ``messages``.
+
+    A payload's messages are split into buckets of arrival time, so that one
+    repeated very often is spread over tasks.  The previous message is in the
+    same bucket, or the last one of the payload's previous bucket, or ``seen``.
     """
-    has_payload = F.col("msg_value").isNotNull() & (F.length("msg_value") > 0)
-    keyed = batch.select(*MESSAGE_COLUMNS).withColumn(
-        "payload", F.when(has_payload, F.sha2(F.col("msg_value"), 256))
-    ).withColumn("bucket", F.floor(F.unix_micros("msg_ts") / F.lit(bucket_seconds * 1_000_000)))
+    bucket = F.floor(F.unix_micros("msg_ts") / F.lit(bucket_seconds * 1_000_000))
+    keyed = _payloads(messages).withColumn("bucket", bucket)
     in_bucket = Window.partitionBy("payload", "bucket").orderBy("msg_ts", "msg_partition", "msg_offset")
-    with_prev = keyed.withColumn("prev_in_bucket", F.lag("msg_ts").over(in_bucket))
-    # One row per payload and bucket: bounded by the batch's span of buckets.
-    buckets = keyed.groupBy("payload", "bucket").agg(F.max("msg_ts").alias("bucket_last"))
     by_bucket = Window.partitionBy("payload").orderBy("bucket")
-    before = buckets.select("payload", "bucket", F.lag("bucket_last").over(by_bucket).alias("prev_bucket_last"))
-    joined = with_prev.join(before, ["payload", "bucket"], "left").join(seen, "payload", "left")
-    earlier_seen = F.when(F.col("last_ts") <= F.col("msg_ts"), F.col("last_ts"))
-    prev = F.coalesce(F.col("prev_in_bucket"), F.col("prev_bucket_last"), earlier_seen)
-    is_copy = F.col("payload").isNotNull() & prev.isNotNull() & (seconds_between("msg_ts", prev) <= DEDUP_HORIZON_SECONDS)
-    return joined.withColumn("is_copy", F.coalesce(is_copy, F.lit(False))).drop(
-        "prev_in_bucket", "prev_bucket_last", "last_ts", "bucket"
-    )
-
-
-def next_seen(marked: DataFrame, seen: DataFrame) -> DataFrame:
-    """Payload digests with their last arrival, kept for 24 hours of arrival time."""
-    latest = marked.agg(F.max("msg_ts")).scalar()
-    merged = (
-        marked.where(F.col("payload").isNotNull())
-        .select("payload", F.col("msg_ts").alias("last_ts"))
-        .unionByName(seen)
-        .groupBy("payload")
-        .agg(F.max("last_ts").alias("last_ts"))
-    )
-    return merged.where(F.col("last_ts") >= latest - F.expr(f"INTERVAL {DEDUP_HORIZON_SECONDS} SECONDS"))
-
-
-def first_deliveries_writer(out_path: str, state_path: str, downstream=None):
-    """``foreachBatch`` function writing each batch's first deliveries.
-
-    The seen-payload table is versioned by batch id: a replayed batch reads
-    the version its first attempt read and rewrites the same output, so
-    replays neither lose nor repeat messages.  ``downstream`` optionally
-    receives the first deliveries of each batch as well.
+    # One row per payload and bucket.
+    buckets = keyed.groupBy("payload", "bucket").agg(F.max("msg_ts").alias("bucket_last"))
+    buckets = buckets.withColumn("before", F.lag("bucket_last").over(by_bucket)).join(seen, "payload", "left")
+    buckets = buckets.select("payload", "bucket", F.coalesce("before", "last_ts").alias("before"))
+    linked = keyed.withColumn("previous", F.lag("msg_ts").over(in_bucket)).join(buckets, ["payload", "bucket"])
+    previous = F.coalesce("previous", "before")
+    first = previous.isNull() | (seconds_between("msg_ts", previous) > DEDUP_HORIZON_SECONDS)
+    empty = messages.where("msg_value is null or length(msg_value) = 0")
+    return linked.where(first).select(*MESSAGE_COLUMNS).unionByName(empty.select(*MESSAGE_COLUMNS))
+
+
+class FirstDeliveries:
+    """Writes each message of a topic once, without redelivered copies.
+
+    Which of two equal messages came first is known only when every partition
+    has been read past both, so each micro-batch judges the messages that
+    arrived before the newest one of every partition, and holds the others
+    back for the next.  Payload digests are appended by hour of arrival; a
+    micro-batch reads the 24 hours before its first message.
+
+    Everything is stored under ``path`` by batch id: a replayed micro-batch
+    starts from what its first attempt saw and rewrites the same output.
+    ``downstream`` also gets the first deliveries, with the batch id and the
+    streaming query's id.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        seen = _seen_before(spark, state_path, batch_id)
-        if batch.isEmpty():
-            seen.write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
-            return
-        marked = mark_copies(batch, seen).persist()
-        try:
-            firsts = marked.where(~F.col("is_copy")).select(*MESSAGE_COLUMNS)
-            firsts.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
-            next_seen(marked, seen).write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}")
-            if downstream is not None:
-                downstream(spark.read.parquet(f"{out_path}/batch_id={batch_id}"), batch_id)
-        finally:
-            marked.unpersist()
-
-    return write
-
-
-def _seen_before(spark, state_path: str, batch_id: int) -> DataFrame:
-    """The seen-payload table as the batch before ``batch_id`` left it."""
-    if batch_id == 0:
-        return spark.createDataFrame([], SEEN_SCHEMA)
-    return spark.read.schema(SEEN_SCHEMA).parquet(f"{state_path}/batch_id={batch_id - 1}")
+
+    def __init__(self, path: str, partitions: int, downstream: Callable[[DataFrame, int, str], None] | None = None):
+        self.path, self.partitions, self.downstream = path, partitions, downstream
+
+    def write(self, batch: DataFrame, batch_id: int, query_id: str = "") -> None:
+        spark, staged = batch.sparkSession, f"{self.path}/staged/batch_id={batch_id}"
+        settled = settled_before(batch, batch_id, f"{self.path}/progress", self.partitions)
+        messages = batch.select(*MESSAGE_COLUMNS)
+        if batch_id > 0:
+            messages = messages.unionByName(self._held(spark, batch_id - 1))
+        ready = F.col("msg_ts") < F.lit(settled) if settled else F.lit(False)
+        messages.withColumn("ready", ready).write.mode("overwrite").parquet(staged)
+        self._judge(self._staged(spark, batch_id).where("ready"), batch_id, query_id)
+
+    def finish(self, spark: SparkSession, query_id: str = "") -> None:
+        """Judge what is held back, for a topic that has ended; no stream may go on after it."""
+        progress = spark.read.schema(f"{PROGRESS}, batch_id long").parquet(f"{self.path}/progress")
+        last = progress.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            self._judge(self._held(spark, last), last + 1, query_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(MESSAGES).parquet(f"{self.path}/firsts")
+
+    def _staged(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return spark.read.schema(f"{MESSAGES}, ready boolean").parquet(f"{self.path}/staged/batch_id={batch_id}")
+
+    def _held(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return self._staged(spark, batch_id).where("not ready").drop("ready")
+
+    def _judge(self, messages: DataFrame, batch_id: int, query_id: str) -> None:
+        spark, firsts, seen_path = messages.sparkSession, f"{self.path}/firsts/batch_id={batch_id}", f"{self.path}/seen"
+        start = messages.agg(F.floor(F.min(F.unix_micros("msg_ts")) / 3_600_000_000)).first()[0]
+        hours = range(start - 24, start + 1) if start is not None else []
+        seen = read_partitions(spark, seen_path, "hour", hours, SEEN).where(F.col("batch_id") < batch_id)
+        seen = seen.groupBy("payload").agg(F.max("last_ts").alias("last_ts"))
+        first_deliveries(messages, seen).write.mode("overwrite").parquet(firsts)
+        hour = F.floor(F.unix_micros("msg_ts") / 3_600_000_000).alias("hour")
+        digests = _payloads(messages).groupBy("payload", hour).agg(F.max("msg_ts").alias("last_ts"))
+        write_partitions(digests.withColumn("batch_id", F.lit(batch_id)), seen_path, ["hour", "batch_id"])
+        if self.downstream is not None:
+            self.downstream(spark.read.schema(MESSAGES).parquet(firsts), batch_id, query_id)

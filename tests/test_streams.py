@@ -126,8 +126,8 @@ def test_replayed_quarantine_batch_is_written_once(spark, small):
     table = FactTable.create(spark, work + "/fact")
     write = quarantine_writer(table, work + "/bad", "checked")
     batch = t.messages()
-    write(batch, 3)
-    write(batch, 3)
+    write(batch, 3, "query")
+    write(batch, 3, "query")
     assert len(table.commits()) == 1
     assert spark.read.parquet(work + "/bad").count() == spark.read.parquet(work + "/bad/batch_id=3").count()
 
@@ -141,3 +141,43 @@ def test_change_log_snapshots_keep_the_latest_rows(spark):
         rows = [("a", batch_id)] + ([("b", 10 + batch_id)] if batch_id in (0, 3) else [])
         log.write(spark.createDataFrame(rows, "k string, n long"), batch_id)
     assert sorted(tuple(r) for r in log.read(spark).collect()) == [("a", 4), ("b", 13)]
+
+
+def by_partition(spark, t):
+    """The topic with one partition per file, so that a trigger reads a whole partition and no other."""
+    folder = tempfile.mkdtemp(prefix="partitions-")
+    for row in t.messages().select("msg_partition").distinct().orderBy("msg_partition").collect():
+        t.messages().where(F.col("msg_partition") == row[0]).coalesce(1).write.mode("append").parquet(folder)
+    return file_stream(spark, folder, schemas.MESSAGES, max_files_per_trigger=1)
+
+
+def test_windows_and_copies_do_not_depend_on_the_triggers(spark, small):
+    from hourglass import jobs
+    from hourglass.streaming.sinks import for_each_batch, start
+    from hourglass.streaming.stateful import FirstDeliveries, HourlyWindows
+
+    t = Tables.of(spark, small)
+    partitions = t.messages().select("msg_partition").distinct().count()
+    work = tempfile.mkdtemp(prefix="triggers-")
+    windows = HourlyWindows(work + "/windows", partitions)
+    start(decode_messages(by_partition(spark, t)).writeStream.foreachBatch(windows.write), work + "/c1")
+    want = sorted(map(str, jobs.stream_windowed_hourly(spark, small).collect()))
+    assert sorted(map(str, windows.read(spark, with_open=True).collect())) == want
+    assert 0 < windows.read(spark).count() < len(want)  # the last hours stay open
+
+    firsts = FirstDeliveries(work + "/firsts", partitions)
+    for_each_batch(by_partition(spark, t), firsts.write, work + "/c2")
+    firsts.finish(spark)
+    ids = ["msg_topic", "msg_partition", "msg_offset"]
+    got = firsts.read(spark).select(ids)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, jobs.stream_dedup(spark, small).collect()))
+
+
+def test_two_streams_share_a_table(spark, small):
+    t = Tables.of(spark, small)
+    work = tempfile.mkdtemp(prefix="two-")
+    table = FactTable.create(spark, work + "/fact")
+    for name in ("a", "b"):
+        stream_to_fact(t.stream("tracking_messages"), table, f"{work}/{name}")
+    once = t.messages().transform(decode_messages).where("custom_track = 'click'").count()
+    assert table.read().agg(F.sum("clicks")).first()[0] == 2 * once
