@@ -192,9 +192,11 @@ def _per_run_fact(tagged: DataFrame, jobs: DataFrame) -> DataFrame:
     return rollup.to_fact_schema(stamped, keep=["load_id"])
 
 
-def restate_day(tracking: DataFrame, jobs: DataFrame, table: FactTable, day: dt.date) -> str | None:
+def restate_day(tracking: DataFrame, jobs: DataFrame, table: FactTable, day: dt.date) -> str:
     """Rebuild one UTC day of the fact from the log and swap it in with one commit.
 
+    A day without events in the log ends up without rows.
+
     Rows of other days, and rows without a day, are left as they are.  The
     scan keeps only that day's events (a pushed range filter).
     """
@@ -202,10 +204,9 @@ def restate_day(tracking: DataFrame, jobs: DataFrame, table: FactTable, day: dt.
     day_rows = tracking.where((F.col("created_at") >= F.lit(lo)) & (F.col("created_at") < F.lit(lo + DAY)))
     events = rollup.distinct_events(day_rows)
     latest = newest_time(day_rows)
-    if latest is None:
-        return None
     load_id = f"day-{day.isoformat()}-{_ts_id(latest)}"
-    table.replace_day(day, batch_fact(events, jobs, latest), load_id)
+    facts = batch_fact(events, jobs, latest) if latest else tracking.sparkSession.createDataFrame([], schemas.FACT)
+    table.replace_day(day, facts, load_id)
     return load_id
 
 

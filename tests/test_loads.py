@@ -182,3 +182,18 @@ def test_a_load_after_a_merge_takes_nothing_twice(spark, small, tmp_path):
     before = table.read().agg(F.sum("clicks")).first()[0]
     assert loads.incremental_load(t.tracking(), t.job(), table) is None
     assert table.read().agg(F.sum("clicks")).first()[0] == before
+
+
+def test_restating_a_day_without_events_clears_it(spark, small):
+    import datetime
+    import tempfile
+
+    from hourglass.plans import loads as batch_loads
+    from hourglass.sources.tables import Tables as SourceTables
+
+    t, day = SourceTables.of(spark, small), datetime.date(2025, 6, 5)
+    table = batch_loads.open_table(spark, tempfile.mkdtemp(prefix="restate-") + "/fact", t.path("tracking_hourly"))
+    before = table.read().where(f"dates is null or dates <> date'{day}'").count()
+    batch_loads.restate_day(t.tracking().where("false"), t.job(), table, day)
+    assert table.read().where(f"dates = date'{day}'").count() == 0
+    assert table.read().count() == before
