@@ -37,6 +37,7 @@ EXPECTED_SQL = {
     "campaign_daily_performance": ("plans", "campaign_daily_performance"),
     "hour_of_day_profile": ("plans", "hour_of_day_profile"),
     "bid_range_audit": ("plans", "bid_range_audit"),
+    "spend_since_last_application": ("plans", "spend_since_last_application"),
     "publisher_tier_spend": ("plans", "publisher_tier_spend"),
     "publisher_profile_lookup": ("plans", "publisher_profile_lookup"),
     "distinct_publishers": ("plans", "distinct_publishers"),

@@ -57,7 +57,7 @@ def decode_event(text: Column) -> Column:
 
 # --- validation of payloads, for routing bad messages aside -----------------
 
-_INTEGER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
+_INTEGER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 _NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
 
 
@@ -78,7 +78,11 @@ def with_payload_kinds(df: DataFrame, text: str = "raw") -> DataFrame:
     The payload is parsed once into a column and each kind is computed once,
     so the checks that read them do not parse the JSON again per condition.
     """
-    parsed = df.withColumn("_payload", F.try_parse_json(F.col(text)))
+    # As the only element of a list, so that nothing may follow the object.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("]")))
+    parsed = df.withColumn("_listed", listed).withColumn(
+        "_payload", F.when(F.variant_get("_listed", "$[1]", "variant").isNull(), F.variant_get("_listed", "$[0]", "variant"))
+    ).drop("_listed")
     v = F.col("_payload")
     return parsed.select(
         "*",
@@ -114,30 +118,3 @@ def payload_problem_of_kinds(text: str = "raw") -> Column:
         .when(~fields_ok, F.lit("bad_field"))
         .when(~time_ok, F.lit("bad_time"))
     )
-
-
-def payload_problem(text: Column) -> Column:
-    """Why a single payload column is not a valid event (see ``payload_problem_of_kinds``).
-
-    Convenient for one-off checks; tables should use ``with_payload_kinds``
-    so the JSON is parsed once per row.
-    """
-    parsed = F.try_parse_json(text)
-    kind = F.schema_of_variant(parsed)
-
-    def ok(field: str, pattern: str) -> Column:
-        k = json_kind(parsed, field)
-        return k.isNull() | (k == "VOID") | k.rlike(pattern)
-
-    fields_ok = ok("bid", _NUMBER_KINDS) & ok("custom_track", r"^STRING$")
-    for f in ID_FIELDS:
-        fields_ok = fields_ok & ok(f, _INTEGER_KINDS)
-    time_kind = json_kind(parsed, "created_at")
-    time_text = F.variant_get(parsed, "$.created_at", "string")
-    time_ok = (time_kind == "STRING") & F.coalesce(time_text.rlike(STREAM_TIME_PATTERN), F.lit(False))
-    return (
-        F.when(text.isNull() | (text == ""), F.lit("empty"))
-        .when(parsed.isNull() | ~F.coalesce(kind.startswith("OBJECT<"), F.lit(False)), F.lit("not_json"))
-        .when(~fields_ok, F.lit("bad_field"))
-        .when(~time_ok, F.lit("bad_time"))
-    )

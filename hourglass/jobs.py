@@ -24,7 +24,7 @@ from hourglass.plans import audits, loads, log_reports, models, reports
 from hourglass.plans.change_feed import event_feed, key_feed
 from hourglass.session import new_work_dir
 from hourglass.sources.fact_table import FactTable
-from hourglass.sources.feeds import CursorStore
+from hourglass.sources.feeds import CursorStore, new_topic
 from hourglass.sources.tables import Tables
 from hourglass.streaming import stateful
 from hourglass.streaming.decode import decode_messages
@@ -248,6 +248,12 @@ def publisher_tier_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_reports.publisher_tier_spend(Tables.of(spark, tables_dir).tracking())
 
 
+def spend_since_last_application(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs that go on costing click money since their last application."""
+    t = Tables.of(spark, tables_dir)
+    return log_reports.spend_since_last_application(t.tracking(), t.job())
+
+
 def bid_range_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishers whose click bids fall outside their declared range, to catch pricing errors."""
     return log_reports.bid_range_audit(Tables.of(spark, tables_dir).tracking())
@@ -290,8 +296,9 @@ def tracking_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_work_dir(spark, "tracking_quarantine")
     judged = quality.with_quarantine_reason(t.tracking())
     lane = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-    judged.withColumn("lane", lane).write.partitionBy("lane").parquet(out)
-    quarantined = spark.read.parquet(out).where(F.col("lane") == "quarantine")
+    judged = judged.withColumn("lane", lane)
+    judged.write.partitionBy("lane").parquet(out)
+    quarantined = spark.read.schema(judged.schema).parquet(out).where(F.col("lane") == "quarantine")
     return quarantined.select("create_time", "reason")
 
 
@@ -343,7 +350,7 @@ def change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish tracked events after the first cursor to a message folder."""
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "change_feed")
-    cursor = event_feed(t.tracking(), work + "/topic", CursorStore(spark, work + "/cursor", new=True))
+    cursor = event_feed(t.tracking(), new_topic(spark, work + "/topic"), CursorStore(spark, work + "/cursor", new=True))
     return _published(spark, work + "/topic").select("value", F.lit(cursor).cast("timestamp").alias("cursor"))
 
 
@@ -355,7 +362,7 @@ def timeuuid_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish rows whose key time is after the cursor, all columns as JSON."""
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "timeuuid_change_feed")
-    key_feed(t.tracking(), work + "/topic", CursorStore(spark, work + "/cursor", new=True), utc(2025, 6, 8))
+    key_feed(t.tracking(), new_topic(spark, work + "/topic"), CursorStore(spark, work + "/cursor", new=True), utc(2025, 6, 8))
     values = _published(spark, work + "/topic")
     return values.select(
         F.get_json_object("value", "$.create_time").alias("create_time"),
@@ -496,7 +503,7 @@ def change_feed_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the change feed to a folder, stream it into a fresh fact table; returns totals."""
     t = Tables.of(spark, tables_dir)
     work = new_work_dir(spark, "change_feed_to_fact")
-    event_feed(t.tracking(), work + "/topic", CursorStore(spark, work + "/cursor", new=True))
+    event_feed(t.tracking(), new_topic(spark, work + "/topic"), CursorStore(spark, work + "/cursor", new=True))
     table = FactTable.create(spark, work + "/fact")
     messages = spark.readStream.schema("value string").text(work + "/topic")
     decoded = decode_messages(messages, value="value", keep=[])

@@ -81,20 +81,19 @@ def with_quarantine_reason(tracking: DataFrame) -> DataFrame:
 
 def orphan_keys(tracking: DataFrame, jobs: DataFrame, publishers: DataFrame) -> DataFrame:
     """Job and publisher ids used by events but missing from their dimensions."""
-    events = distinct_events(tracking)
-
-    def orphans(kind: str, column: str, dimension: DataFrame) -> DataFrame:
-        per_id = events.where(F.col(column).isNotNull()).groupBy(column).agg(
-            F.count(F.lit(1)).cast("bigint").alias("events"),
-            F.min("created_at").alias("first_seen"),
-            F.max("created_at").alias("last_seen"),
-        )
-        known = bounded_broadcast(dimension.select(F.col("id").alias(column)))
-        return per_id.join(known, column, "left_anti").select(
-            F.lit(kind).alias("kind"), F.col(column).cast("bigint").alias("id"), "events", "first_seen", "last_seen"
-        )
-
-    return orphans("job", "job_id", jobs).unionByName(orphans("publisher", "publisher_id", publishers))
+
+    def key(kind: str, column: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(column).cast("bigint").alias("id"))
+
+    events = distinct_events(tracking, "job_id", "publisher_id", "created_at")
+    used = events.select("created_at", F.explode(F.array(key("job", "job_id"), key("publisher", "publisher_id"))).alias("key"))
+    per_id = used.select("key.*", "created_at").where("id is not null").groupBy("kind", "id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("events"),
+        F.min("created_at").alias("first_seen"),
+        F.max("created_at").alias("last_seen"),
+    )
+    known = jobs.select(key("job", "id").alias("key")).union(publishers.select(key("publisher", "id").alias("key"))).select("key.*")
+    return per_id.join(bounded_broadcast(known), ["kind", "id"], "left_anti")
 
 
 def duplicate_keys(tracking: DataFrame) -> DataFrame:

@@ -32,17 +32,18 @@ STREAM_COLUMNS = [
 ]
 
 
-def distinct_events(df: DataFrame, key: str = "create_time") -> DataFrame:
-    """One row per stored event.
+def distinct_events(df: DataFrame, *columns: str) -> DataFrame:
+    """One row per stored event, with its key and ``columns`` (all, if none are named).
 
+    Name the columns a report needs: the scan and the shuffle carry no others.
     Copies of an event share its key and are identical in every column, so a
     plain ``distinct`` keeps one of each: a hash aggregate on the row that
     de-duplicates inside each task before its shuffle (so even a key stored
     very many times is reduced locally), with no sort.
     """
-    if key not in df.columns:
-        raise ValueError(f"events need their key column {key!r} to be de-duplicated")
-    return df.distinct()
+    if "create_time" not in df.columns:
+        raise ValueError("events need their key column 'create_time' to be de-duplicated")
+    return (df.select("create_time", *columns) if columns else df).distinct()
 
 
 def event_projection(df: DataFrame, ts: str = "created_at") -> DataFrame:

@@ -25,7 +25,7 @@ def click_events(tracking: DataFrame, *required: str) -> DataFrame:
     cond = L.is_label(L.CLICK)
     for c in required:
         cond = cond & F.col(c).isNotNull()
-    return distinct_events(tracking.where(cond))
+    return distinct_events(tracking.where(cond), *required)
 
 
 def bid_quantiles(tracking: DataFrame) -> DataFrame:

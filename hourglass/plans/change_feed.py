@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourglass import schemas
 from hourglass.functions.json_codec import encode_event, encode_row
-from hourglass.functions.time import DEFAULT_FEED_CURSOR
+from hourglass.functions.time import DEFAULT_FEED_CURSOR, instant
 from hourglass.functions.timeuuid import timeuuid_to_timestamp
 from hourglass.operators.rollup import distinct_events
 from hourglass.sources.feeds import CursorStore, publish
@@ -40,7 +40,7 @@ def event_feed(tracking: DataFrame, target: str, cursors: CursorStore, kafka_ser
     """
     cursor, _ = cursors.get(DEFAULT_FEED_CURSOR)
     rows = tracking.where((F.col("created_at") > F.lit(cursor)) & F.col("custom_track").isNotNull())
-    newest = rows.agg(F.max("created_at")).first()[0]
+    newest = instant(rows.agg(F.max("created_at")).first()[0])
     if newest is None:
         return cursor
     # Bound the send to the newest time found, so rows arriving meanwhile wait
@@ -86,11 +86,12 @@ def key_feed(tracking: DataFrame, target: str, cursors: CursorStore, start, kafk
     )
     if newest is None:
         return cursor, cursor_key
+    last_time, last_key = instant(newest["key_time"]), newest["create_time"]
     rows = key_feed_rows(tracking, *after)
     bounded = rows.where(
-        (F.col("key_time") < F.lit(newest["key_time"]))
-        | ((F.col("key_time") == F.lit(newest["key_time"])) & (F.col("create_time") <= F.lit(newest["create_time"])))
+        (F.col("key_time") < F.lit(last_time))
+        | ((F.col("key_time") == F.lit(last_time)) & (F.col("create_time") <= F.lit(last_key)))
     )
     publish(bounded.select("value"), target, kafka_servers)
-    cursors.put(newest["key_time"], newest["create_time"])
-    return newest["key_time"], newest["create_time"]
+    cursors.put(last_time, last_key)
+    return last_time, last_key

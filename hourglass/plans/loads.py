@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from hourglass import schemas
 from hourglass.functions import labels as L
-from hourglass.functions.time import DEFAULT_SINK_MARK
+from hourglass.functions.time import DEFAULT_SINK_MARK, instant
 from hourglass.operators import rollup
 from hourglass.operators.enrich import bounded_broadcast, job_companies
 from hourglass.sources.fact_table import FactTable
@@ -39,7 +39,7 @@ def stamp_after(latest: dt.datetime) -> dt.datetime:
 
 def newest_time(events: DataFrame, column: str = "created_at"):
     """Newest non-NULL event time, or None for an empty batch (one value to the driver)."""
-    return events.agg(F.max(column)).first()[0]
+    return instant(events.agg(F.max(column)).first()[0])
 
 
 def rows_after(tracking: DataFrame, mark, until=None) -> DataFrame:
@@ -147,7 +147,7 @@ def catch_up(
         newest = newest_in(lo, lo + span)
         if newest is None:
             later = times.where((F.col("day") >= F.to_date(F.lit(lo))) & (F.col("created_at") > F.lit(lo)))
-            nxt = later.agg(F.min("created_at")).first()[0]
+            nxt = instant(later.agg(F.min("created_at")).first()[0])
             if nxt is None:
                 break
             newest = newest_in(lo, nxt - dt.timedelta(microseconds=1) + span)

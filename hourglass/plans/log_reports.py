@@ -101,13 +101,20 @@ def weighted_assignment(jobs: DataFrame, publishers: DataFrame) -> DataFrame:
 
 def daily_summary(tracking: DataFrame) -> DataFrame:
     """Per UTC day: label counts, click spend, and distinct active jobs and publishers."""
-    events = distinct_events(tracking).where(F.col("created_at").isNotNull())
-    return events.groupBy(event_day("created_at").alias("dates")).agg(
-        L.label_count(L.CLICK).cast("bigint").alias("clicks"),
-        L.label_count(L.CONVERSION).cast("bigint").alias("applications"),
-        L.label_count(L.QUALIFIED).cast("bigint").alias("qualified"),
-        L.label_count(L.UNQUALIFIED).cast("bigint").alias("disqualified"),
-        F.coalesce(F.sum(L.click_bid()), F.lit(0)).cast("bigint").alias("spend"),
+    events = distinct_events(
+        tracking.where(F.col("created_at").isNotNull()), "created_at", "job_id", "publisher_id", "custom_track", "bid"
+    )
+    # Distinct counts multiply their input, so they get one row per day, job and publisher.
+    per_pair = events.groupBy(event_day("created_at").alias("dates"), "job_id", "publisher_id").agg(
+        L.label_count(L.CLICK).alias("clicks"),
+        L.label_count(L.CONVERSION).alias("applications"),
+        L.label_count(L.QUALIFIED).alias("qualified"),
+        L.label_count(L.UNQUALIFIED).alias("disqualified"),
+        F.sum(L.click_bid()).alias("spend"),
+    )
+    return per_pair.groupBy("dates").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ["clicks", "applications", "qualified", "disqualified"]],
+        F.coalesce(F.sum("spend"), F.lit(0)).cast("bigint").alias("spend"),
         F.countDistinct("job_id").cast("bigint").alias("jobs"),
         F.countDistinct("publisher_id").cast("bigint").alias("publishers"),
     )
@@ -119,7 +126,7 @@ def roi_from_log(tracking: DataFrame, publishers: DataFrame) -> DataFrame:
     Summing the hourly roll-up per (publisher, day) equals aggregating the
     dated events per (publisher, day) directly, so one aggregate does it.
     """
-    events = distinct_events(tracking).where(F.col("created_at").isNotNull())
+    events = distinct_events(tracking.where(F.col("created_at").isNotNull()), "publisher_id", "created_at", "custom_track", "bid")
     per_day = events.groupBy("publisher_id", event_day("created_at").alias("dates")).agg(
         F.sum(L.click_bid()).alias("total_spend"),
         L.label_count(L.CLICK).alias("C"),
@@ -131,7 +138,7 @@ def roi_from_log(tracking: DataFrame, publishers: DataFrame) -> DataFrame:
 
 def funnel_from_log(tracking: DataFrame) -> DataFrame:
     """Conversion funnel per job and day straight from the log (NULL when a count is 0)."""
-    events = distinct_events(tracking).where(F.col("created_at").isNotNull())
+    events = distinct_events(tracking.where(F.col("created_at").isNotNull()), "job_id", "created_at", "custom_track")
     per_day = events.groupBy("job_id", event_day("created_at").alias("dates")).agg(
         F.nullif(L.label_count(L.CLICK), F.lit(0)).alias("total_clicks"),
         F.nullif(L.label_count(L.CONVERSION), F.lit(0)).alias("total_apps"),
@@ -144,7 +151,7 @@ def top_jobs_from_log(tracking: DataFrame, as_of: dt.date = TOP_JOBS_AS_OF, days
     """The ``n`` jobs with most clicks since ``as_of - days``, ranked 1..n."""
     since = utc(*(as_of - dt.timedelta(days=days)).timetuple()[:3])
     events = distinct_events(
-        tracking.where((F.col("created_at") >= F.lit(since)) & F.col("job_id").isNotNull())
+        tracking.where((F.col("created_at") >= F.lit(since)) & F.col("job_id").isNotNull()), "job_id", "custom_track"
     )
     per_job = events.groupBy("job_id").agg(
         L.label_count(L.CLICK).cast("bigint").alias("clicks"),
@@ -163,7 +170,7 @@ def company_daily_spend(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
     Events are reduced per (job, day) first; the company lookup joins those
     rows, and a second aggregate adds jobs up per company.
     """
-    events = distinct_events(tracking).where(F.col("created_at").isNotNull())
+    events = distinct_events(tracking.where(F.col("created_at").isNotNull()), "job_id", "created_at", "custom_track", "bid")
     per_job = events.groupBy("job_id", event_day("created_at").alias("dates")).agg(
         L.label_count(L.CLICK).alias("clicks"),
         L.label_count(L.CONVERSION).alias("conversion"),
@@ -182,7 +189,7 @@ def company_daily_spend(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def campaign_daily_performance(tracking: DataFrame) -> DataFrame:
     """Clicks, applications, disqualifications and spend per campaign and day."""
-    events = distinct_events(tracking).where(F.col("created_at").isNotNull())
+    events = distinct_events(tracking.where(F.col("created_at").isNotNull()), "campaign_id", "created_at", "custom_track", "bid")
     out = events.groupBy("campaign_id", event_day("created_at").alias("dates")).agg(
         L.label_count(L.CLICK).cast("bigint").alias("clicks"),
         L.label_count(L.CONVERSION).cast("bigint").alias("conversion"),
@@ -195,7 +202,9 @@ def campaign_daily_performance(tracking: DataFrame) -> DataFrame:
 
 def hour_of_day_profile(tracking: DataFrame) -> DataFrame:
     """Each publisher's clicks by UTC hour of day, with its share of the publisher's clicks."""
-    clicks = distinct_events(tracking.where(L.is_label(L.CLICK) & F.col("created_at").isNotNull()))
+    clicks = distinct_events(
+        tracking.where(L.is_label(L.CLICK) & F.col("created_at").isNotNull()), "publisher_id", "created_at"
+    )
     per_hour = clicks.groupBy("publisher_id", F.hour("created_at").alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("clicks")
     )
@@ -215,7 +224,7 @@ def publisher_tier_spend(tracking: DataFrame) -> DataFrame:
     Events are reduced per publisher first; tiers are then added up from at
     most one row per publisher.
     """
-    events = distinct_events(tracking.where(F.col("publisher_id").isNotNull()))
+    events = distinct_events(tracking.where(F.col("publisher_id").isNotNull()), "publisher_id", "custom_track", "bid")
     per_pub = events.groupBy("publisher_id").agg(
         L.label_count(L.CLICK).alias("clicks"),
         L.label_count(L.CONVERSION).alias("applications"),
@@ -236,7 +245,8 @@ def publisher_tier_spend(tracking: DataFrame) -> DataFrame:
 def bid_range_audit(tracking: DataFrame) -> DataFrame:
     """Publishers whose click bids fall outside their declared range."""
     clicks = distinct_events(
-        tracking.where(L.is_label(L.CLICK) & F.col("bid").isNotNull() & F.col("publisher_id").isNotNull())
+        tracking.where(L.is_label(L.CLICK) & F.col("bid").isNotNull() & F.col("publisher_id").isNotNull()),
+        "publisher_id", "bid",
     )
     profile = profile_columns(F.col("publisher_id"))
     ranged = clicks.select("publisher_id", "bid", profile[0], profile[1])
@@ -254,6 +264,30 @@ def bid_range_audit(tracking: DataFrame) -> DataFrame:
     )
 
 
+def spend_since_last_application(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Clicks and spend of every job since somebody last applied to it.
+
+    Qualified and unqualified leads follow from an application, so they count
+    as one.  A job nobody applied to has all its clicks here; a job without a
+    click after its last application has no row.
+    """
+    dated = tracking.where(F.col("created_at").isNotNull() & F.col("job_id").isNotNull())
+    applied = dated.where(L.is_known() & ~L.is_label(L.CLICK))
+    last = applied.groupBy("job_id").agg(F.max("created_at").alias("last_application_at"))
+    clicks = distinct_events(dated.where(L.is_label(L.CLICK)), "job_id", "created_at", "bid")
+    idle = clicks.join(bounded_broadcast(last), "job_id", "left").where(
+        F.col("last_application_at").isNull() | (F.col("created_at") > F.col("last_application_at"))
+    )
+    per_job = idle.groupBy("job_id", "last_application_at").agg(
+        F.min("created_at").alias("since"),
+        F.count(F.lit(1)).alias("clicks"),
+        F.coalesce(F.sum("bid"), F.lit(0)).cast("bigint").alias("spend"),
+    )
+    return per_job.join(bounded_broadcast(job_companies(jobs)), "job_id", "left").select(
+        F.col("job_id").cast("bigint"), F.col("company_id").cast("int"), "last_application_at", "since", "clicks", "spend"
+    )
+
+
 def source_high_water_mark(tracking: DataFrame, column: str = "created_at") -> DataFrame:
     """Newest event time in the log, to the microsecond (NULL when no row has one)."""
     return tracking.agg(F.max(column).alias("latest"))
@@ -278,7 +312,8 @@ def publisher_spend_anomalies(
     over one publisher's hour of day, at most one row per day.
     """
     clicks = distinct_events(
-        tracking.where(L.is_label(L.CLICK) & F.col("created_at").isNotNull() & F.col("publisher_id").isNotNull())
+        tracking.where(L.is_label(L.CLICK) & F.col("created_at").isNotNull() & F.col("publisher_id").isNotNull()),
+        "publisher_id", "created_at", "bid",
     )
     hourly = clicks.groupBy("publisher_id", F.date_trunc("hour", "created_at").alias("hour_start")).agg(
         F.coalesce(F.sum("bid"), F.lit(0)).cast("double").alias("spend")

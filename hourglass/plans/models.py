@@ -23,17 +23,25 @@ from hourglass.functions.ratios import ratio_or_null
 from hourglass.operators.enrich import bounded_broadcast, job_companies, with_publisher_name
 from hourglass.operators.rollup import distinct_events
 from hourglass.plans.log_reports import profile_columns
+from hourglass.session import new_work_dir
 
 SEED = 7
 QUALITY_TIERS = ["HIGH", "MED", "LOW"]
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once, for the many passes of fitting and for scoring."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # --- publisher quality tiers ----------------------------------------------------
 
 
 def publisher_features(tracking: DataFrame) -> DataFrame:
     """Per publisher: clicks, spend, cost per click and qualified leads per click."""
-    events = distinct_events(tracking.where(F.col("publisher_id").isNotNull()))
+    events = distinct_events(tracking.where(F.col("publisher_id").isNotNull()), "publisher_id", "custom_track", "bid")
     per_pub = events.groupBy("publisher_id").agg(
         L.label_count(L.CLICK).alias("clicks"),
         L.label_count(L.QUALIFIED).alias("qualified"),
@@ -55,12 +63,14 @@ def publisher_quality_clusters(tracking: DataFrame, publishers: DataFrame, k: in
     by their mean qualified-lead rate: highest is HIGH, then MED, then LOW,
     comparable with each publisher's declared lead quality.
     """
-    features = publisher_features(tracking)
+    features = _stored(publisher_features(tracking), "publisher_features")
     assembler = VectorAssembler(inputCols=["cpc", "qualified_rate"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="cluster")
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(features)
-    clustered = model.transform(features)
+    if features.isEmpty():
+        clustered = features.withColumn("cluster", F.lit(0))
+    else:
+        clustered = Pipeline(stages=[assembler, scaler, kmeans]).fit(features).transform(features)
     # One row per cluster: rank clusters by their mean qualified-lead rate.
     by_rate = Window.orderBy(F.col("mean_rate").desc(), F.col("cluster"))
     ranks = clustered.groupBy("cluster").agg(F.avg("qualified_rate").alias("mean_rate")).select(
@@ -79,18 +89,23 @@ def publisher_quality_clusters(tracking: DataFrame, publishers: DataFrame, k: in
 
 
 def interaction_features(tracking: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Tracked interactions with a known label, their context, and whether each is an application."""
+    """Tracked interactions with a known label, their context, and whether each is an application.
+
+    Qualified and unqualified leads exist because somebody applied, so they
+    count as applications too.
+    """
     events = distinct_events(
         tracking.where(
             L.is_known() & F.col("created_at").isNotNull() & F.col("job_id").isNotNull() & F.col("publisher_id").isNotNull()
-        )
+        ),
+        "job_id", "publisher_id", "created_at", "custom_track",
     )
     with_company = events.join(bounded_broadcast(job_companies(jobs)), "job_id", "left")
     return with_company.select(
         "create_time", "job_id", "publisher_id",
         F.hour("created_at").alias("hour"),
         F.coalesce(F.col("company_id"), F.lit(-1)).alias("company_id"),
-        F.when(L.is_label(L.CONVERSION), 1.0).otherwise(0.0).alias("label"),
+        F.when(L.is_label(L.CLICK), 0.0).otherwise(1.0).alias("label"),
     )
 
 
@@ -119,7 +134,7 @@ def held_out_auc(model, test: DataFrame) -> float:
 
 def held_out_propensity_auc(tracking: DataFrame, jobs: DataFrame) -> float:
     """Fit on 4/5 of the interactions (split by key hash) and score the rest."""
-    train, test = _holdout(interaction_features(tracking, jobs))
+    train, test = _holdout(_stored(interaction_features(tracking, jobs), "interactions"))
     return held_out_auc(propensity_pipeline().fit(train), test)
 
 
@@ -130,11 +145,15 @@ def conversion_propensity(tracking: DataFrame, jobs: DataFrame):
     company learns P(application | context) from every interaction
     (``held_out_propensity_auc`` measures the same model on held-out data).
     Each pair's score is the mean predicted probability over its own
-    interactions.  Returns the pairs and the fitted model.
+    interactions.  Returns the pairs and the fitted model; without interactions
+    there are no pairs and no model.
     """
-    data = interaction_features(tracking, jobs)
-    model = propensity_pipeline().fit(data)
-    scored = model.transform(data).withColumn("p", vector_to_array("probability")[1])
+    data = _stored(interaction_features(tracking, jobs), "interactions")
+    if data.isEmpty():
+        model, scored = None, data.withColumn("p", F.lit(0.0))
+    else:
+        model = propensity_pipeline().fit(data)
+        scored = model.transform(data).withColumn("p", vector_to_array("probability")[1])
     pairs = scored.groupBy("job_id", "publisher_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("interactions"),
         F.sum("label").cast("bigint").alias("applications"),
@@ -150,7 +169,9 @@ TIER_FEATURES = ["clicks", "applications", "qualified", "conversion_rate", "qual
 
 
 def job_features(tracking: DataFrame) -> DataFrame:
-    events = distinct_events(tracking.where(F.col("job_id").isNotNull() & F.col("created_at").isNotNull()))
+    events = distinct_events(
+        tracking.where(F.col("job_id").isNotNull() & F.col("created_at").isNotNull()), "job_id", "created_at", "custom_track"
+    )
     per_job = events.groupBy("job_id").agg(
         L.label_count(L.CLICK).cast("double").alias("clicks"),
         L.label_count(L.CONVERSION).cast("double").alias("applications"),
@@ -171,12 +192,12 @@ def job_tier_classification(tracking: DataFrame) -> DataFrame:
     produced qualified leads is hot; a job in the bottom fifth by clicks with
     no application is dead; jobs around the median with some applications are
     ordinary.  A decision tree learns the tiers from those jobs' funnel
-    features and classifies every job.
+    features and classifies every job.  Without clear outcomes to learn from,
+    there are no rows.
     """
-    feats = job_features(tracking)
-    lo, mid_lo, mid_hi, hi = feats.agg(
-        F.percentile_approx("clicks", [0.2, 0.4, 0.6, 0.8], 10_000).alias("q")
-    ).first()["q"]
+    feats = _stored(job_features(tracking), "job_features")
+    quantiles = feats.agg(F.percentile_approx("clicks", [0.2, 0.4, 0.6, 0.8], 10_000).alias("q")).first()["q"]
+    lo, mid_lo, mid_hi, hi = quantiles or [0.0] * 4
     rule = (
         F.when((F.col("clicks") >= hi) & (F.col("qualified") > 0), F.lit("hot"))
         .when((F.col("clicks") <= lo) & (F.col("applications") == 0), F.lit("dead"))
@@ -187,11 +208,13 @@ def job_tier_classification(tracking: DataFrame) -> DataFrame:
     assembler = VectorAssembler(inputCols=TIER_FEATURES, outputCol="features")
     tree = DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=4, seed=SEED)
     train = labelled.where(F.col("rule_tier").isNotNull())
-    model = Pipeline(stages=[indexer, assembler, tree]).fit(train)
-    tiers = model.stages[0].labels
-    # Score every job, labelled or not: the assembler and the tree only.
-    predicted = model.stages[2].transform(model.stages[1].transform(labelled))
-    name = F.element_at(F.array(*[F.lit(t) for t in tiers]), F.col("prediction").cast("int") + 1)
+    if train.isEmpty():
+        predicted, name = train, F.col("rule_tier")
+    else:
+        model = Pipeline(stages=[indexer, assembler, tree]).fit(train)
+        # Score every job, labelled or not: the assembler and the tree only.
+        predicted = model.stages[2].transform(model.stages[1].transform(labelled))
+        name = F.element_at(F.array(*[F.lit(t) for t in model.stages[0].labels]), F.col("prediction").cast("int") + 1)
     return predicted.select(
         F.col("job_id").cast("bigint"),
         *[F.col(c) for c in TIER_FEATURES],
@@ -205,7 +228,9 @@ def job_tier_classification(tracking: DataFrame) -> DataFrame:
 
 def hourly_click_history(fact: DataFrame, tracking: DataFrame) -> DataFrame:
     """Clicks per publisher and event hour: the log where it reaches, the fact table before it."""
-    events = distinct_events(tracking.where(L.is_label(L.CLICK) & F.col("created_at").isNotNull()))
+    events = distinct_events(
+        tracking.where(L.is_label(L.CLICK) & F.col("created_at").isNotNull()), "publisher_id", "created_at"
+    )
     from_log = events.groupBy("publisher_id", F.date_trunc("hour", "created_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("clicks")
     )
@@ -224,19 +249,27 @@ def hourly_click_history(fact: DataFrame, tracking: DataFrame) -> DataFrame:
 def hourly_click_forecast(fact: DataFrame, tracking: DataFrame, days: int = 7) -> DataFrame:
     """Next-day clicks per publisher and hour: the mean of the last ``days`` days at that hour.
 
-    Hours without clicks count as zero.  The forecast day follows the last day
-    of history.
+    Every publisher with a click on those days gets 24 hours; hours without
+    clicks count as zero.  A history shorter than ``days`` is averaged over the
+    days it has.  The forecast day follows the last day of history.
     """
-    history = hourly_click_history(fact, tracking)
+    history = _stored(hourly_click_history(fact, tracking), "click_history")
     last_day = history.agg(F.max(F.to_date("hour_start"))).scalar()
+    known_days = history.agg(F.datediff(F.max("hour_start"), F.min("hour_start")) + 1).scalar()
     recent = history.where(F.to_date("hour_start") > F.date_sub(last_day, days))
     per_hour = recent.groupBy("publisher_id", F.hour("hour_start").alias("hour_of_day")).agg(
-        (F.sum("clicks") / F.lit(float(days))).alias("forecast_clicks")
+        F.sum("clicks").alias("clicks")
+    )
+    # At most 24 entries per publisher.
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour_of_day", "clicks"))).alias("by_hour")
+    every_hour = per_hour.groupBy("publisher_id").agg(by_hour).select(
+        "publisher_id", "by_hour", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day")
     )
+    clicks = F.coalesce(F.try_element_at("by_hour", F.col("hour_of_day")), F.lit(0))
     forecast_day = F.date_add(last_day, 1)
-    return per_hour.select(
+    return every_hour.select(
         "publisher_id",
         F.timestamp_add("HOUR", F.col("hour_of_day"), forecast_day.cast("timestamp")).alias("forecast_time"),
         F.col("hour_of_day").cast("int"),
-        "forecast_clicks",
+        (clicks / F.least(F.lit(days), known_days)).alias("forecast_clicks"),
     )

@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from hourglass import schemas
+from hourglass.functions.time import instant
 from hourglass.operators.rollup import to_fact_schema
 from hourglass.sources.tables import read_table
 
@@ -145,7 +146,7 @@ class FactTable:
             durable = self.commits()
             if bucket > 0 and group[0][0] == bucket * self.log_bucket and durable:
                 (
-                    self.spark.createDataFrame(durable, COMMIT_SCHEMA)
+                    self.spark.createDataFrame([_exact(row) for row in durable], COMMIT_SCHEMA)
                     .coalesce(1)
                     .write.mode("overwrite")
                     .parquet(f"{self.checkpoints_path}/bucket={bucket}")
@@ -230,13 +231,13 @@ class FactTable:
     def mark(self, default: dt.datetime) -> dt.datetime:
         """Latest load stamp in the table, or ``default`` when it holds no rows."""
         stamps = [c["stamp"] for c in self.commits() if c["stamp"] is not None and (c["rows"] or 0) > 0]
-        return max(stamps) if stamps else default
+        return max(map(instant, stamps)) if stamps else default
 
     def cursor(self):
         """The cursor stored with the newest load that set one, or None."""
         for c in reversed(self.commits()):
             if c["cursor"] is not None:
-                return c["cursor"], c["cursor_key"]
+                return instant(c["cursor"]), c["cursor_key"]
         return None
 
     # --- writing -----------------------------------------------------------
@@ -245,7 +246,7 @@ class FactTable:
         """Start from an existing dataset in the fact schema, read in place."""
         df = read_table(self.spark, path, schemas.FACT)
         row = df.agg(F.max("updated_at").alias("stamp"), F.count(F.lit(1)).alias("rows")).first()
-        self._commit("adopt", None, row["rows"], stamp=row["stamp"], path=path)
+        self._commit("adopt", None, row["rows"], stamp=instant(row["stamp"]), path=path)
 
     def _write(self, df: DataFrame, load_id: str) -> tuple[int, object]:
         """Write one load's rows; returns their number and newest stamp."""
@@ -260,7 +261,7 @@ class FactTable:
         # Read back one column of what was written (no recomputation).
         written = self.read_load(load_id).agg(F.count(F.lit(1)).alias("rows"), F.max("updated_at").alias("stamp"))
         got = written.first()
-        return int(got["rows"] or 0), got["stamp"]
+        return int(got["rows"] or 0), instant(got["stamp"])
 
     def append(self, df: DataFrame, load_id: str, cursor=None, cursor_key=None) -> int:
         """Write ``df`` as load ``load_id`` and commit it; a committed id is skipped.
@@ -297,6 +298,11 @@ class FactTable:
         return rows
 
 
+def _exact(row: tuple) -> tuple:
+    """A collected row with its times as UTC instants."""
+    return tuple(instant(v) if isinstance(v, dt.datetime) else v for v in row)
+
+
 def _without_days(df: DataFrame, days: list) -> DataFrame:
     if not days:
         return df

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from hourglass.functions.time import instant
+
 CURSOR_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -44,6 +46,12 @@ def publish(values: DataFrame, target: str, kafka_servers: str | None = None) ->
         values.select("value").write.mode("append").text(target)
 
 
+def new_topic(spark: SparkSession, folder: str) -> str:
+    """An empty message folder, so that readers find it before the first message."""
+    spark.createDataFrame([], "value string").write.text(folder)
+    return folder
+
+
 class CursorStore:
     """An append-only log of cursor positions under ``path``; the newest wins."""
 
@@ -65,7 +73,7 @@ class CursorStore:
         if not rows:
             return default, None
         last = max(rows, key=lambda r: r["seq"])
-        return last["cursor"], last["cursor_key"]
+        return instant(last["cursor"]), last["cursor_key"]
 
     def put(self, cursor, cursor_key: str | None = None, messages: int = 0) -> None:
         seq = max((r["seq"] for r in self._read()), default=-1) + 1

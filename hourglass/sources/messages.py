@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass import schemas
-from hourglass.sources.tables import file_stream
-
 
 def kafka_stream(
     spark: SparkSession,
@@ -41,8 +38,3 @@ def kafka_stream(
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
     )
-
-
-def stored_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stored messages (a Parquet folder or file) consumed as a stream."""
-    return file_stream(spark, path, schemas.MESSAGES, max_files_per_trigger)

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from hourglass import schemas
+from hourglass.functions.time import instant
 from hourglass.functions.time import utc
 from hourglass.functions.timeuuid import is_timeuuid, timeuuid_to_timestamp
 from hourglass.operators import quality
@@ -24,7 +25,7 @@ def test_event_feed_second_run_sends_nothing(spark, small):
     sent = spark.read.text(work + "/topic").count()
     expected = t.tracking().where(F.col("custom_track").isNotNull() & F.col("created_at").isNotNull()).select("create_time").distinct().count()
     assert sent == expected
-    assert cursor == t.tracking().where(F.col("custom_track").isNotNull()).agg(F.max("created_at")).first()[0]
+    assert cursor == instant(t.tracking().where(F.col("custom_track").isNotNull()).agg(F.max("created_at")).first()[0])
     assert event_feed(t.tracking(), work + "/topic", CursorStore(spark, work + "/cursor")) == cursor
     assert spark.read.text(work + "/topic").count() == sent
 
@@ -48,7 +49,8 @@ def test_key_feed_sends_late_rows_and_stores_the_newest_key(spark, small):
     assert len({v["create_time"] for v in sent}) == len(sent)
     key_times = t.tracking().select("create_time", timeuuid_to_timestamp("create_time").alias("k")).distinct()
     assert len(sent) == key_times.where(F.col("k") > F.lit(start)).count()
-    assert (cursor, key) == tuple(key_times.agg(F.max(F.struct("k", "create_time"))).first()[0])
+    newest = key_times.agg(F.max(F.struct("k", "create_time"))).first()[0]
+    assert (cursor, key) == (instant(newest["k"]), newest["create_time"])
     # Rows written late (old event time, new key) are among those sent.
     assert any(v["created_at"] <= "2025-06-08 00:00:00.000" for v in sent)
 

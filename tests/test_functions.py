@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from hourglass.functions.json_codec import decode_event, payload_problem
+from hourglass.functions.json_codec import decode_event, payload_problem_of_kinds, with_payload_kinds
 from hourglass.functions.time import batch_stamp, parse_stream_time
 from hourglass.functions.timeuuid import timeuuid_from_timestamp, timeuuid_to_timestamp
 
@@ -65,6 +65,11 @@ def test_decode_keeps_good_fields(spark):
     assert got.bid == 7.0 and got.custom_track == "click"
 
 
+def problem(spark, text):
+    payloads = spark.createDataFrame([(text,)], "raw string")
+    return with_payload_kinds(payloads).select(payload_problem_of_kinds()).first()[0]
+
+
 def test_payload_problems(spark):
     # Broken and mistyped payloads made up for the test.
     cases = {
@@ -72,6 +77,11 @@ def test_payload_problems(spark):
         "{oops": "not_json",
         "[]": "not_json",
         "null": "not_json",
+        '{"created_at": "2024-01-01 10:00:00"} xyz': "not_json",
+        '{"created_at": "2024-01-01 10:00:00"}, {}': "not_json",
+        "{'created_at': '2024-01-01 10:00:00'}": "not_json",
+        '{"created_at": "2024-01-01 10:00:00\\n"}': "bad_time",
+        '{"created_at": "2024-01-01 10:00:00", "job_id": 5.0}': "bad_field",
         '{"created_at": "2024-01-01 10:00:00", "job_id": "12"}': "bad_field",
         '{"created_at": "2024-01-01 10:00:00", "bid": "n/a"}': "bad_field",
         '{"created_at": "2024-01-01 10:00:00", "custom_track": 5}': "bad_field",
@@ -81,8 +91,8 @@ def test_payload_problems(spark):
         '{"created_at": "2024-01-01 10:00:00", "job_id": 5, "bid": 2.5, "custom_track": null, "note": "x"}': None,
     }
     for text, reason in cases.items():
-        assert one(spark, payload_problem(F.col("v")), text) == reason, text
-    assert one(spark, payload_problem(F.col("v")), None) == "empty"
+        assert problem(spark, text) == reason, text
+    assert problem(spark, None) == "empty"
 
 
 def test_batch_stamp_rounds_past_the_second(spark):

@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from hourglass import schemas
+from hourglass.functions.time import instant
 from hourglass.operators import rollup
 from hourglass.plans import loads
 from hourglass.sources.fact_table import FactTable
@@ -36,7 +37,7 @@ def test_incremental_rerun_appends_nothing(spark, small):
     assert table.read().count() == before + added.count()
     # The next cursor is the exact newest event time loaded, stored with the commit.
     newest = t.tracking().where(F.col("created_at") > F.lit(table.commits()[0]["stamp"])).agg(F.max("created_at")).first()[0]
-    assert table.cursor()[0] == newest
+    assert table.cursor()[0] == instant(newest)
 
 
 def test_catch_up_totals_equal_one_load(spark, small):
@@ -132,6 +133,13 @@ def test_dashboard_filters_reach_the_scan(spark, small):
     assert "Python" not in plan and "Python" not in roi
 
 
+def test_log_reports_read_only_their_columns(spark, small):
+    from hourglass import jobs
+
+    plan = jobs.bid_range_audit(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<" in plan and "group_id" not in plan and "created_at" not in plan
+
+
 def test_commit_log_checkpoints_keep_every_commit(spark, small):
     """With three versions per log bucket, a reader sees all commits from checkpoints and buckets."""
     t = Tables.of(spark, small)

@@ -78,9 +78,14 @@ def test_publisher_tiers_are_ordered_by_lead_rate(spark, medium):
     assert list(means[present]) == sorted(means[present], reverse=True)
 
 
-def test_propensity_beats_chance_on_held_out_interactions(spark, medium):
+def test_propensity_beats_publisher_averages_on_held_out_interactions(spark, medium):
     t = Tables.of(spark, medium)
-    assert models.held_out_propensity_auc(t.tracking(), t.job()) > 0.5
+    train, test = (part.toPandas() for part in models._holdout(models.interaction_features(t.tracking(), t.job())))
+    average = test["publisher_id"].map(train.groupby("publisher_id")["label"].mean()).fillna(train["label"].mean())
+    rank, positive = average.rank(), test["label"] == 1
+    n = positive.sum()
+    baseline = (rank[positive].sum() - n * (n + 1) / 2) / (n * (len(test) - n))
+    assert models.held_out_propensity_auc(t.tracking(), t.job()) > max(0.5, baseline)
     pairs, _ = models.conversion_propensity(t.tracking(), t.job())
     p = pairs.toPandas()
     assert p[["job_id", "publisher_id"]].duplicated().sum() == 0
@@ -105,10 +110,11 @@ def test_forecast_equals_seven_day_hourly_mean(spark, scale):
     last = history["day"].max()
     recent = history[history["day"] > last - pd.Timedelta(days=7)]
     recent = recent.assign(hour=pd.to_datetime(recent["hour_start"]).dt.hour)
-    brute = recent.groupby(["publisher_id", "hour"])["clicks"].sum() / 7.0
-    assert len(got) == len(brute)
+    known_days = min(7, (last - history["day"].min()).days + 1)
+    brute = recent.groupby(["publisher_id", "hour"])["clicks"].sum() / known_days
+    assert len(got) == 24 * recent["publisher_id"].nunique()
     for r in got.itertuples():
-        assert math.isclose(r.forecast_clicks, brute[(r.publisher_id, r.hour_of_day)])
+        assert math.isclose(r.forecast_clicks, brute.get((r.publisher_id, r.hour_of_day), 0.0))
         assert pd.Timestamp(r.forecast_time).date() == last + pd.Timedelta(days=1)
 
 
