@@ -141,6 +141,24 @@ def test_disguised_words_count_as_toxic(spark):
     assert all((score[i] > 0.5) == bool(x) for i, _, x in plain + toxic)
 
 
+def _scores(spark, word, unseen):
+    """Scores of unseen texts after made-up labels by which ``word`` is toxic."""
+    plain = [(i, f"a{i}b you have such a common text number {WORDS[i]} x{i}y", 0) for i in range(60)]
+    toxic = [(100 + i, f"q{i}z you {word} {WORDS[i + 60]} v{i}w", 1) for i in range(30)]
+    labels = spark.createDataFrame([(i, x) for i, _, x in plain + toxic], "doc_id long, toxic int")
+    rows = [(i, t) for i, t, _ in plain + toxic] + [(500 + i, t) for i, t in enumerate(unseen)]
+    scored = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    score = {r.doc_id: r.score for r in scored.where("doc_id >= 500").collect()}
+    return [score[500 + i] for i in range(len(unseen))]
+
+
+def test_symbols_at_the_edges_of_words_can_be_letters(spark):
+    # Disguises made up for the test.
+    disguised = ["such a $tupid+", "you !$tupid!", "($tup1d)", "$$tupid, you", "stupid!"]
+    scores = _scores(spark, "stupid", [*disguised, "such a $5 day!", "$$$ !!! +"])
+    assert [score > 0.5 for score in scores] == [True] * len(disguised) + [False] * 2
+
+
 def test_empty_tables_give_empty_results(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
