@@ -159,6 +159,14 @@ def test_symbols_at_the_edges_of_words_can_be_letters(spark):
     assert [score > 0.5 for score in scores] == [True] * len(disguised) + [False] * 2
 
 
+def test_words_spelled_out_are_split(spark):
+    # Spelled-out texts made up for the test; the third is over 200 characters long.
+    spaced = ["such a b l o c k h e a d", "y o u b l o c k h e a d.", " ".join("youhavesuchacommontextnumber" * 4 + "blockhead"), "y 0 u b 1 o c k h e 4 d !"]
+    joined = "_".join(["you", "have", "such"] * 5 + ["bl0ckh3ad"])
+    scores = _scores(spark, "blockhead", [*spaced, joined, " ".join("youhavesuchacommontext"), "1 2 3 4 5 6 7"])
+    assert [score > 0.5 for score in scores] == [True] * 5 + [False] * 2
+
+
 def test_empty_tables_give_empty_results(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
