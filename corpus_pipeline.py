@@ -9,7 +9,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.llm import byte_bpe
@@ -17,30 +18,56 @@ from hourglass.llm.decontamination import find_benchmark_items
 from hourglass.llm.jobs import RANK_FILE, TOXIC_SCORE
 from hourglass.llm.near_duplicates import near_duplicates
 from hourglass.llm.personal_data import mask_personal_data
-from hourglass.llm.storage import shared_folder
-from hourglass.llm.toxicity import score_toxicity
+from hourglass.llm.storage import shared_folder, stored
+from hourglass.llm.toxicity import toxicity_score
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with these ids, columns unchanged."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
+#: Column with a key for each row while a stage runs.
+ROW = "_row_key"
+
+
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a key of its own for each row, as ids can be missing or repeated.
+
+    The key is a hash of the row's file and place there, which are the same
+    whenever the files are read.  Rows from elsewhere are stored first.
+    """
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.withColumn(ROW, F.xxhash64(place["file_path"], place["row_index"]))
+    except AnalysisException:
+        return stored(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose toxicity score stays under the limit."""
-    scored = score_toxicity(docs, spark.read.parquet(f"{tables}/labels.parquet"))
-    return _only(docs, scored.where(F.col("score") < TOXIC_SCORE))
+    score = toxicity_score(docs, spark.read.parquet(f"{tables}/labels.parquet"))
+    return docs.where(score(F.col("text")) < TOXIC_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Of rows with the same id and similar texts one is left.  Documents without
+    an id all stay.
+    """
+    rows = _with_row_keys(docs)
+    named = rows.where("doc_id is not null")
+    groups = near_duplicates(named.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW), "component_id")
+    members = groups.join(named.select(ROW, "doc_id"), ROW)
+    first = members.groupBy("component_id").agg(F.min(F.struct("doc_id", ROW))[ROW].alias(ROW))
+    return named.join(first, ROW, "left_semi").unionByName(rows.where("doc_id is null")).select(*_columns(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    leaks = find_benchmark_items(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = _with_row_keys(docs)
+    leaks = find_benchmark_items(rows.select(F.col(ROW).alias("doc_id"), "text"), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(*_columns(docs))
 
 
 def mask_personal(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
