@@ -1,9 +1,10 @@
 """Find licence notices in texts.
 
-Each notice is a template: its words, and a key phrase in it that must stand
-as it is.  An index lists the places of the rarest word of every key phrase.
-A text's licence words are looked up there, which gives the places where a
-template could lie; the phrase is then compared word by word.
+Each notice is a template: its words, and key phrases in it that must stand as
+they are, though not at a fixed distance.  An index lists the places of several
+rare words of every first key phrase.  A text's licence words are looked up
+there, the rarest first; where their places agree, a template could lie, and
+its key phrases are compared word by word.
 """
 
 from __future__ import annotations
@@ -19,16 +20,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+#: Words of a phrase that are indexed, and words that can stand between phrases.
+INDEXED, APART = 3, 16
 LOWER = {upper: upper + 32 for upper in range(65, 91)}
 
 
 @dataclass(frozen=True)
 class Notice:
-    """A licence notice; ``phrase`` stands somewhere in ``text``."""
+    """A licence notice; ``phrase`` stands somewhere in ``text``.
+
+    The phrases in ``later`` follow it, each up to APART words after the last.
+    """
 
     label: str
     phrase: str
     text: str
+    later: tuple[str, ...] = ()
 
 
 #: Names of licences, each a phrase by itself.
@@ -37,20 +44,62 @@ NAMES = (
     Notice("apache", "apache license", "apache license"),
     Notice("gpl", "general public license", "general public license"),
 )
-#: Sentences that the licences' own texts or notices use.
+#: Phrases that tell a licence by themselves, each with the sentence around it.
 NOTICES = (
-    Notice("mit-text", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Notice("apache-2.0", "apache license version 2 0", "licensed under the apache license version 2 0"),
     Notice("gpl-3.0", "general public license version 3", "licensed under the gnu general public license version 3"),
     Notice("gpl-2.0", "general public license version 2", "licensed under the gnu general public license version 2"),
     Notice("lgpl", "lesser general public license", "under the terms of the gnu lesser general public license"),
     Notice("agpl", "affero general public license", "under the terms of the gnu affero general public license"),
-    Notice("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
-    Notice("isc", "permission to use copy modify and or distribute this software", "permission to use copy modify and or distribute this software for any purpose"),
     Notice("mpl", "mozilla public license", "subject to the terms of the mozilla public license"),
     Notice("cc-by", "creative commons attribution", "licensed under a creative commons attribution"),
 )
 
+_GPL = """
+this program is free software you can redistribute it and or modify it under the terms of the gnu general public
+license as published by the free software foundation either version {} of the license or at your option any later
+version this program is distributed in the hope that it will be useful but without any warranty without even the
+implied warranty of merchantability or fitness for a particular purpose see the gnu general public license for more
+details
+"""
+_APACHE = """
+licensed under the apache license version 2 0 the license you may not use this file except in compliance with the
+license you may obtain a copy of the license at http www apache org licenses license 2 0 unless required by applicable
+law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties
+or conditions of any kind either express or implied see the license for the specific language governing permissions and
+limitations under the license
+"""
+_MIT = """
+permission is hereby granted free of charge to any person obtaining a copy of this software and associated
+documentation files the software to deal in the software without restriction including without limitation the rights to
+use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the
+software is furnished to do so subject to the following conditions the above copyright notice and this permission notice
+shall be included in all copies or substantial portions of the software the software is provided as is without warranty
+of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular
+purpose and noninfringement in no event shall the authors or copyright holders be liable for any claim damages or other
+liability whether in an action of contract tort or otherwise arising from out of or in connection with the software or
+the use or other dealings in the software
+"""
+_BSD = """
+redistribution and use in source and binary forms with or without modification are permitted provided that the following
+conditions are met 1 redistributions of source code must retain the above copyright notice this list of conditions and
+the following disclaimer 2 redistributions in binary form must reproduce the above copyright notice this list of
+conditions and the following disclaimer in the documentation and or other materials provided with the distribution
+"""
+_ISC = """
+permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
+provided that the above copyright notice and this permission notice appear in all copies
+"""
+#: Whole notices, as they stand in files.
+FULL_NOTICES = (
+    Notice("gpl-3.0", "gnu general public license as published by", _GPL.format(3), ("version 3",)),
+    Notice("gpl-2.0", "gnu general public license as published by", _GPL.format(2), ("version 2",)),
+    Notice("apache-2.0", "under the apache license version 2 0", _APACHE, ("in compliance with the license",)),
+    Notice("mit-text", "permission is hereby granted free of charge", _MIT),
+    Notice("bsd", "redistribution and use in source and binary forms", _BSD),
+    Notice("isc", "permission to use copy modify and or distribute this software", _ISC),
+)
+
 
 def words_of(text: str) -> list[str]:
     """Runs of letters and digits; A-Z count as a-z."""
@@ -74,33 +123,71 @@ def inverse_document_frequency(documents: DataFrame, vocabulary: set[str]) -> di
     return {word: math.log((counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
 
 
-def _index(notices: tuple[Notice, ...], idf: dict[str, float]) -> dict[str, list[tuple[Notice, list[str], int]]]:
-    """For each word, the phrases of which it is the rarest, and where."""
+def _find(words: list[str], phrase: list[str], start: int, end: int) -> int:
+    """The first place from ``start`` to ``end`` where the phrase stands, or -1."""
+    return next((i for i in range(start, min(end, len(words) - len(phrase)) + 1) if words[i : i + len(phrase)] == phrase), -1)
+
+
+class Template:
+    """A notice cut into words, with the rare words of its first phrase."""
+
+    def __init__(self, notice: Notice, idf: dict[str, float]) -> None:
+        self.label, self.text = notice.label, notice.text.split()
+        self.phrases = [phrase.split() for phrase in (notice.phrase, *notice.later)]
+        first = self.phrases[0]
+        rarest = sorted(set(first), key=lambda w: (idf[w], w), reverse=True)[:INDEXED]
+        self.rare = [(word, first.index(word)) for word in rarest]
+        self.offsets: list[int] = []
+        for phrase in self.phrases:
+            self.offsets.append(_find(self.text, phrase, self.offsets[-1] + 1 if self.offsets else 0, len(self.text)))
+
+    def places(self, words: list[str], at: int) -> list[int]:
+        """Where the phrases stand if the first one is at ``at``; [] if one is missing."""
+        found: list[int] = []
+        for phrase in self.phrases:
+            start = found[-1] + len(self.phrases[len(found) - 1]) if found else at
+            place = _find(words, phrase, start, start + APART if found else at)
+            if place < 0:
+                return []
+            found.append(place)
+        return found
+
+    def agreement(self, words: list[str], places: list[int]) -> float:
+        """The share of the notice's words that stand at their places, counted from the last phrase before."""
+        same = 0
+        for i, word in enumerate(self.text):
+            k = max((k for k, offset in enumerate(self.offsets) if offset <= i), default=0)
+            at = places[k] - self.offsets[k] + i
+            same += 0 <= at < len(words) and words[at] == word
+        return same / len(self.text)
+
+
+def _index(notices: tuple[Notice, ...], idf: dict[str, float]) -> dict[str, list[Template]]:
+    """For each word, the templates whose first phrase has it as its rarest."""
     index = defaultdict(list)
     for notice in notices:
-        phrase = notice.phrase.split()
-        rarest = max(phrase, key=lambda w: (idf[w], w))
-        index[rarest].append((notice, phrase, phrase.index(rarest)))
+        template = Template(notice, idf)
+        index[template.rare[0][0]].append(template)
     return dict(index)
 
 
-def _agreement(notice: Notice, words: list[str], at: int) -> float:
-    """The share of the notice's words that stand at their places."""
-    text, phrase = notice.text.split(), notice.phrase.split()
-    ahead = next(i for i in range(len(text)) if text[i : i + len(phrase)] == phrase)
-    there = (words[at - ahead + i] if 0 <= at - ahead + i < len(words) else None for i in range(len(text)))
-    return sum(a == b for a, b in zip(text, there, strict=True)) / len(text)
-
+def _scan(index: dict[str, list[Template]]) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    indexed = {word for templates in index.values() for template in templates for word, _ in template.rare}
 
-def _scan(index: dict[str, list[tuple[Notice, list[str], int]]]) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def places(words: list[str]) -> list[tuple[str, int, float]]:
+        rarest = index.keys() & set(words)
+        if not rarest:
+            return []
+        postings = defaultdict(list)
+        for i, word in enumerate(words):
+            if word in indexed:
+                postings[word].append(i)
         found = []
-        for word in index.keys() & set(words):
-            for i in (i for i, w in enumerate(words) if w == word):
-                for notice, phrase, offset in index[word]:
-                    at = i - offset
-                    if at >= 0 and words[at : at + len(phrase)] == phrase:
-                        found.append((notice.label, at, _agreement(notice, words, at)))
+        for template in (template for word in rarest for template in index[word]):
+            starts = set.intersection(*({i - offset for i in postings[word]} for word, offset in template.rare))
+            for at in starts:
+                if at >= 0 and (stand := template.places(words, at)):
+                    found.append((template.label, at, template.agreement(words, stand)))
         return sorted(found, key=lambda p: (p[1], p[0]))
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,11 +200,11 @@ def _scan(index: dict[str, list[tuple[Notice, list[str], int]]]) -> Callable[[It
     return run
 
 
-def find_licenses(documents: DataFrame, notices: tuple[Notice, ...] = NAMES + NOTICES) -> DataFrame:
+def find_licenses(documents: DataFrame, notices: tuple[Notice, ...] = NAMES + NOTICES + FULL_NOTICES) -> DataFrame:
     """``doc_id``, ``n_words`` and ``places``: label, word and score of each notice.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
-    ``word`` is the index of the key phrase's first word; ``score`` is the
+    ``word`` is the index of the first key phrase's first word; ``score`` is the
     share of the notice's words that stand where they should, 1 for all.  How
     rare a word is comes from all documents.  NULL counts as an empty text.
     """

@@ -121,6 +121,25 @@ def test_licences_are_found_by_place(spark):
     assert rows == {0: [("mit", 3)], 1: [], 2: [], 3: [("lgpl", 1), ("gpl", 2), ("gpl", 5)]}
 
 
+def test_notices_with_phrases_apart_are_found(spark):
+    header = """
+    # This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+    # Public License as published by the Free Software Foundation, either version {} of the License, or (at your
+    # option) any later version."""
+    texts = [header.format(3), header.format(2), header.format(3).replace("GNU General", "GNU Lesser General"), "GNU General Public License as published by X"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: {p.label for p in r.places} for r in license_scan.find_licenses(documents).collect()}
+    assert rows == {0: {"gpl", "gpl-3.0"}, 1: {"gpl", "gpl-2.0"}, 2: {"gpl", "lgpl"}, 3: {"gpl"}}
+
+
+def test_whole_notices_agree_with_themselves():
+    everything = license_scan.NAMES + license_scan.NOTICES + license_scan.FULL_NOTICES
+    for notice in everything:
+        template = license_scan.Template(notice, dict.fromkeys(notice.phrase.split(), 1.0))
+        words = ["x", *template.text]
+        assert template.agreement(words, template.places(words, template.offsets[0] + 1)) == 1, notice.label
+
+
 def test_short_items_are_found_in_long_documents(spark):
     benchmark = spark.createDataFrame([(1, " ".join(WORDS[100:130])), (2, "too short"), (3, None), (4, " ".join(WORDS[50:60]))], "item_id long, text string")
     near = " ".join(WORDS[:52] + ["x"] + WORDS[53:100])
