@@ -21,10 +21,15 @@ from hourglass.llm.personal_data import let
 MAX_BROADCAST_ROWS = 1 << 20
 
 
+def words_of(text: Column) -> Column:
+    """Runs of letters and digits, in lower case."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+
+
 def shingles(text: Column, words: int) -> Column:
     """Hashes of a text's distinct runs of so many words.
 
-    Words are runs of letters and digits, in lower case.  None if the text is
+    None if the text is
     NULL or has fewer words.
     """
 
@@ -33,8 +38,7 @@ def shingles(text: Column, words: int) -> Column:
         runs = F.transform(at, lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(words))))
         return F.when(F.size(w) >= words, runs).otherwise(F.array().cast("array<bigint>"))
 
-    split = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
-    return F.array_distinct(let(F.array_remove(split, ""), of))
+    return F.array_distinct(let(words_of(text), of))
 
 
 def signatures(items: DataFrame, percent: int) -> DataFrame:
@@ -49,20 +53,41 @@ def signatures(items: DataFrame, percent: int) -> DataFrame:
     return items.where(F.size("shingles") > 0).select("item_id", F.explode(minima).alias("shingle"))
 
 
+def _broadcast_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
+def find_short_items(texts: DataFrame, benchmark: DataFrame, words: int) -> DataFrame | None:
+    """Documents that contain an item of fewer than ``words`` words; None without such items.
+
+    Documents are cut only into runs of the lengths that these items have.
+    """
+    text = F.col("text").cast("string")
+    items = benchmark.where("item_id is not null").select("item_id", text.alias("text"), F.size(words_of(text)).alias("n"))
+    items = items.where(F.col("n").between(1, words - 1))
+    lengths = sorted(r.n for r in items.select("n").distinct().collect())
+    if not lengths:
+        return None
+    whole = F.coalesce(*(F.when(F.col("n") == n, F.get(shingles(F.col("text"), n), F.lit(0))) for n in lengths))
+    items = _broadcast_if_small(items.select("item_id", whole.alias("shingle")).distinct())
+    runs = F.explode(F.concat(*(shingles(F.col("text"), n) for n in lengths)))
+    found = texts.select("doc_id", runs.alias("shingle")).join(items, "shingle").select("doc_id", "item_id").distinct()
+    return found.select("doc_id", "item_id", F.lit(1).alias("n_shared"), F.lit(1).alias("n_shingles"))
+
+
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Documents that contain ``percent`` or more of an item's shingles.
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``; other columns are ignored.  Returns a row for each such pair:
     ``doc_id``, ``item_id``, ``n_shared``, ``n_shingles`` (of the item) and
-    ``containment``.  Items with fewer than ``words`` words, and NULL or empty
-    texts on either side, are in no pair.  Repeated rows are found once.
+    ``containment``.  An item with fewer than ``words`` words counts as one shingle.
+    NULL and empty texts on either side are in no pair.  Repeated rows are found
+    once.
     """
     text = F.col("text").cast("string")
     items = benchmark.where("item_id is not null").select("item_id", shingles(text, words).alias("shingles")).distinct()
-    minima = signatures(items, percent)
-    if minima.count() <= MAX_BROADCAST_ROWS:
-        minima = F.broadcast(minima)
+    minima = _broadcast_if_small(signatures(items, percent))
     texts = documents.where("doc_id is not null").select("doc_id", text.alias("text"))
     candidates = texts.select("doc_id", F.explode(shingles(F.col("text"), words)).alias("shingle")).join(minima, "shingle")
     candidates = candidates.select("doc_id", "item_id").distinct()
@@ -74,4 +99,6 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, words: int
         F.size(i["shingles"]).alias("n_shingles"),
     ))).alias("pair"))
     found = pairs.select("doc_id", "pair.*").where(f"100 * n_shared >= {percent} * n_shingles").distinct()
+    if (short := find_short_items(texts, benchmark, words)) is not None:
+        found = found.unionByName(short)
     return found.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))

@@ -141,11 +141,11 @@ def test_whole_notices_agree_with_themselves():
 
 
 def test_short_items_are_found_in_long_documents(spark):
-    benchmark = spark.createDataFrame([(1, " ".join(WORDS[100:130])), (2, "too short"), (3, None), (4, " ".join(WORDS[50:60]))], "item_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(WORDS[100:130])), (2, "too short"), (3, None), (4, " ".join(WORDS[50:60])), (5, "W7!")], "item_id long, text string")
     near = " ".join(WORDS[:52] + ["x"] + WORDS[53:100])
     rows = [(1, " ".join(WORDS)), (2, near), (3, None), (4, "too short"), (1, " ".join(WORDS))]
     found = find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
-    assert {(r.doc_id, r.item_id, r.containment) for r in found} == {(1, 1, 1.0), (1, 4, 1.0)}
+    assert {(r.doc_id, r.item_id, r.containment) for r in found} == {(1, 1, 1.0), (1, 4, 1.0), (1, 5, 1.0), (2, 5, 1.0), (4, 2, 1.0)}
 
 
 def test_disguised_words_count_as_toxic(spark):
