@@ -186,6 +186,13 @@ def test_words_spelled_out_are_split(spark):
     assert [score > 0.5 for score in scores] == [True] * 5 + [False] * 2
 
 
+def test_short_and_unspaced_words_count():
+    # Texts made up for the test.
+    read = toxicity.reader(toxicity.np.ones((toxicity.CLASSES,) * 3), {"you": 3.0, "oaf": 9.0})
+    assert "oaf" in toxicity.features("you oaf", read) and "oaf" in toxicity.features("you, o a f!", read)
+    assert {"笨蛋", "stup"} <= toxicity.features("你真是个笨蛋吗5tupid", read)
+
+
 def test_empty_tables_give_empty_results(spark):
     documents = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
