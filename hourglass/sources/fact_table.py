@@ -234,11 +234,13 @@ class FactTable:
         return max(map(instant, stamps)) if stamps else default
 
     def cursor(self):
-        """The cursor stored with the newest load that set one, or None."""
-        for c in reversed(self.commits()):
-            if c["cursor"] is not None:
-                return instant(c["cursor"]), c["cursor_key"]
-        return None
+        """The furthest cursor that a load has set, or None.
+
+        A load of late events can end before an earlier one did; the events
+        between are loaded all the same.
+        """
+        set_by = [(instant(c["cursor"]), c["cursor_key"]) for c in self.commits() if c["cursor"] is not None]
+        return max(set_by, key=lambda c: (c[0], c[1] or ""), default=None)
 
     # --- writing -----------------------------------------------------------
 

@@ -205,3 +205,22 @@ def test_restating_a_day_without_events_clears_it(spark, small):
     batch_loads.restate_day(t.tracking().where("false"), t.job(), table, day)
     assert table.read().where(f"dates = date'{day}'").count() == 0
     assert table.read().count() == before
+
+
+def test_late_loads_leave_the_cursor_where_it_was(spark, small):
+    import datetime as dt
+
+    from hourglass.sources.tables import file_stream
+    from hourglass.streaming.loads import log_to_fact
+
+    t = Tables.of(spark, small)
+    work = tempfile.mkdtemp(prefix="halves-")
+    middle = dt.datetime(2025, 6, 15, tzinfo=dt.timezone.utc)
+    table = FactTable.create(spark, work + "/fact")
+    for half in (F.col("created_at") >= F.lit(middle), F.col("created_at") < F.lit(middle)):
+        t.tracking().where(half).write.mode("append").parquet(work + "/log")
+        log_to_fact(file_stream(spark, work + "/log", schemas.TRACKING), t.job(), table, work + "/checkpoint")
+        table.refresh()
+    before = totals(table.read())
+    assert loads.incremental_load(spark.read.parquet(work + "/log"), t.job(), table) is None
+    assert totals(table.read()) == before
