@@ -138,19 +138,25 @@ def _spans(text: Column, kind: Kind, place: int) -> Column:
     return F.when(text.rlike(kind.hint), let(matches, of)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
+def _ordered_spans() -> Column:
+    """All kinds' spans in the column ``text``, by start and then by kind."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    base = [_spans(text, kind, place) for place, kind in enumerate(KINDS)]
+    more = [F.filter(_spans(text, kind, len(KINDS) + place), lambda s: s["score"] >= LEAST_SCORE) for place, kind in enumerate(MORE_KINDS)]
+    ordered = F.array_sort(F.concat(*base, *more))
+    return F.transform(ordered, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["score"].alias("score")))
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Adds ``spans`` to the documents: kind, start, end and score of each.
 
     ``documents`` needs ``text``.  Offsets count characters, with the end
     excluded; spans are in order of start, then of kind, and those of different
     kinds may overlap.  NULL counts as an empty text, which has no spans.  A
-    column that is called ``spans`` already is replaced.
+    column that is called ``spans`` already is replaced.  Repeated rows each get
+    their spans.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    base = [_spans(text, kind, place) for place, kind in enumerate(KINDS)]
-    more = [F.filter(_spans(text, kind, len(KINDS) + place), lambda s: s["score"] >= LEAST_SCORE) for place, kind in enumerate(MORE_KINDS)]
-    ordered = F.array_sort(F.concat(*base, *more))
-    return documents.withColumn("spans", F.transform(ordered, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["score"].alias("score"))))
+    return documents.withColumn("spans", _ordered_spans())
 
 
 def mask_personal_data(documents: DataFrame) -> DataFrame:
@@ -159,7 +165,10 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
     The columns stay as they are.  Of overlapping spans, the one that starts
     first is masked whole and the others from its end on.
     """
-    spans = F.filter("spans", lambda s: s["end"] > s["start"])
+    name = "spans"
+    while name in map(str.lower, documents.columns):
+        name = f"_{name}"
+    spans = F.filter(name, lambda s: s["end"] > s["start"])
 
     def masked(spans: Column) -> Column:
         def piece(s: Column, i: Column) -> Column:
@@ -171,6 +180,6 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
         rest = F.substring(F.col("text"), (F.array_max(spans["end"]) + 1).cast("int"), F.length("text"))
         return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
-    found = find_personal_data(documents)
+    found = documents.withColumn(name, _ordered_spans())
     text = F.when(F.size(spans) > 0, let(spans, masked)).otherwise(F.col("text"))
     return found.withColumn("text", text).select(*(F.col(f"`{c}`") for c in documents.columns))

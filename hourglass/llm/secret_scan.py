@@ -29,8 +29,9 @@ _ASSIGN = re.compile(
 #: least length may stand in the pattern.
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-#: A signed token: three base64url parts, of which the first is a JSON object.
-_SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]*\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: Three base64url parts.  Each run of such characters is read once as the
+#: first part, however often a token could begin in it.
+_PARTS = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]++)(?=\.[A-Za-z0-9_-]++\.([A-Za-z0-9_-]*+))")
 #: Encoded bytes, over several lines as in key files.
 _ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
 #: ASN.1 tags: integer, bit string, octet string, null, object id, sequence.
@@ -96,13 +97,23 @@ def _decoded(text: str) -> Iterator[bytes]:
         return
 
 
+def _signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of what looks like a signed token: its first part is a JSON object."""
+    over = 0
+    for match in _PARTS.finditer(text) if "eyJ" in text else ():
+        start = text.find("eyJ", *match.span(1))
+        if start >= over:
+            over = match.end(2)
+            yield start, over
+
+
 def find_secrets_in(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of each secret, by start and then by kind."""
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 12]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     found += [("key", *m.span()) for m in _ENCODED.finditer(text) if any(map(is_key, _decoded(m[0])))]
-    found += [("token", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
+    found += [("token", start, end) for start, end in _signed_tokens(text) if is_signed_token(text[start:end])]
     order = BY_FORM + BY_STRUCTURE
     return sorted(found, key=lambda s: (s[1], order.index(s[0]), s[2]))
 
@@ -120,7 +131,8 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
     Offsets count characters, with the end excluded.  Spans of different kinds
-    may overlap.  NULL counts as an empty text, which has no spans.
+    may overlap.  NULL counts as an empty text, which has no spans.  Repeated
+    rows each get a row.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return documents.select("doc_id", _secrets(text).alias("spans"))

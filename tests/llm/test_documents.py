@@ -114,6 +114,20 @@ def test_encoded_secrets_need_a_sound_structure():
     assert secret_scan.find_secrets_in('API_KEY = "made-up-value-1"') == [("assign", 0, 26)]
 
 
+def test_secrets_in_very_long_runs(spark):
+    # A signed-token header made up for the test, after a megabyte of what looks like its beginning.
+    signed = "eyJhbGciOiJIUzI1NiJ9.e30.c2lnbmF0dXJl"
+    long = "eyJ" * 350_000
+    documents = spark.createDataFrame([(1, f"{long} {signed}"), (2, long + ".a"), (3, f"a.{signed}")], "doc_id long, text string")
+    rows = {r.doc_id: [tuple(s) for s in r.spans if s.kind == "token"] for r in secret_scan.find_secrets(documents).collect()}
+    assert rows == {1: [("token", len(long) + 1, len(long) + 1 + len(signed))], 2: [], 3: [("token", 2, 2 + len(signed))]}
+
+
+def test_masking_leaves_other_columns_alone(spark):
+    documents = spark.createDataFrame([(1, "write to a@b.org", "mine"), (2, None, None)], "doc_id long, text string, spans string")
+    assert [tuple(r) for r in personal_data.mask_personal_data(documents).collect()] == [(1, "write to <email>", "mine"), (2, None, None)]
+
+
 def test_licences_are_found_by_place(spark):
     texts = ["Released under the MIT License.", None, "mit licensed", "GNU Lesser General Public License, general public license"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
