@@ -26,7 +26,7 @@ CHUNK_CHARS, OVERLAP_CHARS = 1 << 16, 1 << 12
 #: A place where neighbouring chunks can meet; read alike by Java and Python.
 MEETING = r"[!-~][ \n]"
 #: Pieces whose ids a worker remembers.
-KNOWN_PIECES = 200_000
+KNOWN_PIECES = 50_000
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Broadcast:
