@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hourglass.llm import byte_bpe, license_scan, personal_data, secret_scan
 from hourglass.llm.decontamination import find_benchmark_items
 from hourglass.llm.near_duplicates import near_duplicates
+from hourglass.llm.near_vectors import near_vectors
 from hourglass.llm.repeated_passages import remove_repeated_passages
 from hourglass.llm.spans import count_of, of_kinds, span_list
 from hourglass.llm.top_k_search import top_k_inner_product
@@ -147,3 +148,8 @@ def toxicity(spark: SparkSession, tables: str) -> DataFrame:
     labels = _table(spark, tables, "labels").where(~held_out)
     scored = score_toxicity(_table(spark, tables, "documents"), labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def vector_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of vectors that point almost the same way, whatever their labels."""
+    return near_vectors(_table(spark, tables, "embeddings"), least=0.9)

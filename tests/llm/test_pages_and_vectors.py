@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+
+from hourglass.llm import near_vectors
 from hourglass.llm.top_k_search import top_k_inner_product
 from hourglass.llm.url_filter import Rule, judge_urls
 
@@ -35,3 +38,25 @@ def test_best_inner_products_with_ties(spark):
         scores = sorted((-sum(a * b for a, b in zip(vectors[q], v, strict=True)), i) for i, v in vectors.items() if i != q)
         expected |= {(q, n + 1, i, -score) for n, (score, i) in enumerate(scores[:5])}
     assert {tuple(r) for r in found} == expected
+
+
+def test_links_between_near_vectors(spark, monkeypatch):
+    # Copies with some noise in groups of 2 to 300, of which the largest is cut into blocks.
+    monkeypatch.setattr(near_vectors, "BLOCK", 50)
+    draw = np.random.default_rng(5)
+    centres = draw.normal(size=(8, 32))
+    groups = [centres[i] + draw.normal(size=(n, 32)) * noise for i, (n, noise) in enumerate([(300, 0.15), (2, 0.1), (40, 0.3), (60, 0.25), (5, 0.0)])]
+    rows = np.concatenate([*groups, draw.normal(size=(300, 32))])
+    cosine = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = cosine @ cosine.T >= 0.9
+    vectors = [(i, list(map(float, row))) for i, row in enumerate(rows)]
+    odd = [(1000, None), (1001, [0.0] * 32), (1002, [float("nan")] * 32), (1003, [None] * 32), (1004, [1.0]), (1005, []), (None, vectors[0][1]), vectors[7]]
+    table = spark.createDataFrame([(i, v, 0) for i, v in vectors + odd], "vec_id long, embedding array<double>, links int")
+    found = {r.vec_id: r for r in near_vectors.near_vectors(table).collect()}
+    assert found.keys() == {*range(len(rows)), *range(1000, 1006)}
+    counts = linked.sum(axis=1) - 1
+    assert all(found[i].n_links <= n for i, n in enumerate(counts))
+    assert sum(r.n_links for r in found.values()) >= 0.98 * counts.sum()
+    assert all(found[i].n_links == 0 and found[i].kept for i in range(1000, 1006))
+    assert {found[i].component_id for i in range(300)} == {0} and sum(found[i].kept for i in range(300)) == 1
+    assert near_vectors.near_vectors(table.limit(0)).count() == 0
