@@ -1,9 +1,10 @@
 """Standalone entry points: scheduled incremental loads and long-running streams.
 
     python -m hourglass incremental --tables DIR --fact DIR [--every 5]
-    python -m hourglass stream      --tables DIR --fact DIR --checkpoint DIR [--kafka HOSTS --topic NAME]
+    python -m hourglass stream      --tables DIR --fact DIR --checkpoint DIR [--kafka HOSTS --topic NAME] [--start TIME]
     python -m hourglass continuous  --tables DIR --fact DIR --checkpoint DIR
-    python -m hourglass feed        --tables DIR --target DIR_OR_TOPIC --cursor DIR [--kafka HOSTS] [--every 5]
+    python -m hourglass feed        --tables DIR --target DIR_OR_TOPIC --cursor DIR [--by key] [--kafka HOSTS] [--every 5]
+    python -m hourglass key-stream  --source DIR --fact DIR --checkpoint DIR
 
 ``incremental`` repeats one incremental run every ``--every`` seconds until
 stopped; a failed run raises (the cursor only moves with a committed load, so
@@ -11,17 +12,22 @@ the next start resumes where the last good run ended).  ``stream`` consumes
 the message topic into the fact table and ``continuous`` keeps the fact
 current from the growing log; both run until stopped and resume from their
 checkpoint.  ``feed`` publishes the log's new tracked events as JSON
-messages every ``--every`` seconds, storing its cursor after each send.
+messages every ``--every`` seconds, storing its cursor after each send.  With
+``--by key`` it sends all columns of the rows with newer keys, late events
+included, which ``key-stream`` consumes into the fact table.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import logging
 import time
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from hourglass.functions.time import DEFAULT_FEED_CURSOR
 from hourglass.plans import loads
 from hourglass.sources.fact_table import FactTable
 from hourglass.sources.tables import Tables
@@ -51,15 +57,19 @@ def run_incremental(spark: SparkSession, tables_dir: str, fact_root: str, every:
 
 
 def run_feed(spark: SparkSession, tables_dir: str, target: str, cursor_dir: str, every: float,
-             kafka_servers: str | None = None, runs: int | None = None) -> None:
-    """Publish new tracked events every ``every`` seconds; the cursor moves after each send."""
-    from hourglass.plans.change_feed import event_feed
+             kafka_servers: str | None = None, runs: int | None = None, by_key: bool = False) -> None:
+    """Publish new log rows every ``every`` seconds; the cursor moves after each send."""
+    from hourglass.plans.change_feed import event_feed, key_feed
     from hourglass.sources.feeds import CursorStore
 
     t = Tables.of(spark, tables_dir)
     done = 0
     while runs is None or done < runs:
-        cursor = event_feed(t.tracking(), target, CursorStore(spark, cursor_dir), kafka_servers)
+        cursors = CursorStore(spark, cursor_dir)
+        if by_key:
+            cursor, _ = key_feed(t.tracking(), target, cursors, DEFAULT_FEED_CURSOR, kafka_servers)
+        else:
+            cursor = event_feed(t.tracking(), target, cursors, kafka_servers)
         log.info("feed run %d: cursor at %s", done, cursor)
         done += 1
         time.sleep(every)
@@ -67,8 +77,11 @@ def run_feed(spark: SparkSession, tables_dir: str, target: str, cursor_dir: str,
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="hourglass")
-    parser.add_argument("command", choices=["incremental", "stream", "continuous", "feed"])
-    parser.add_argument("--tables", required=True, help="folder holding the input tables")
+    parser.add_argument("command", choices=["incremental", "stream", "continuous", "feed", "key-stream"])
+    parser.add_argument("--tables", help="folder holding the input tables")
+    parser.add_argument("--source", help="folder that a feed by key writes its messages to")
+    parser.add_argument("--by", choices=["time", "key"], default="time", help="what the feed's cursor follows")
+    parser.add_argument("--start", default="earliest", help="where a new stream begins: earliest, latest (Kafka only) or a UTC time, such as 2025-06-05T00:00")
     parser.add_argument("--fact", help="root folder of the fact table")
     parser.add_argument("--checkpoint", help="streaming checkpoint folder")
     parser.add_argument("--every", default="5", help="seconds between runs or triggers")
@@ -81,10 +94,22 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     spark = SparkSession.builder.appName(f"hourglass-{args.command}").getOrCreate()
+    if args.command == "key-stream":
+        if not (args.source and args.fact and args.checkpoint):
+            parser.error("--source, --fact and --checkpoint are required for key-stream")
+        from hourglass.session import use_utc
+        from hourglass.streaming.loads import key_feed_to_fact
+
+        use_utc(spark)
+        messages = spark.readStream.schema("value string").text(args.source)
+        key_feed_to_fact(messages, open_fact(spark, args.fact), args.checkpoint, once=False, every=f"{args.every} seconds").awaitTermination()
+        return
+    if not args.tables:
+        parser.error("--tables is required")
     if args.command == "feed":
         if not (args.target and args.cursor):
             parser.error("--target and --cursor are required for the feed")
-        run_feed(spark, args.tables, args.target, args.cursor, float(args.every), args.kafka)
+        run_feed(spark, args.tables, args.target, args.cursor, float(args.every), args.kafka, by_key=args.by == "key")
         return
     if not args.fact:
         parser.error("--fact is required")
@@ -100,11 +125,16 @@ def main(argv: list[str] | None = None) -> None:
         from hourglass.sources.messages import kafka_stream
         from hourglass.streaming.loads import stream_to_fact
 
-        messages = (
-            kafka_stream(spark, args.kafka, args.topic, max_offsets_per_trigger=args.max_offsets)
-            if args.kafka
-            else t.stream("tracking_messages", args.max_files)
-        )
+        named = args.start in ("earliest", "latest")
+        since = None if named else dt.datetime.fromisoformat(args.start).replace(tzinfo=dt.timezone.utc)
+        if args.kafka:
+            offsets = args.start if named else "earliest"
+            messages = kafka_stream(spark, args.kafka, args.topic, offsets, args.max_offsets, since)
+        elif args.start == "latest":
+            parser.error("stored messages can be read from the earliest or from a time")
+        else:
+            messages = t.stream("tracking_messages", args.max_files)
+            messages = messages if since is None else messages.where(F.col("msg_ts") >= F.lit(since))
         query = stream_to_fact(messages, table, args.checkpoint, once=False, every=every)
     else:
         from hourglass.streaming.loads import log_to_fact

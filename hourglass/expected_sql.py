@@ -77,6 +77,13 @@ EXPECTED_SQL = {
     "fact_merge_increment": ("plans", "fact_merge_increment"),
     "fact_validation_report": ("operators", "fact_validation_report"),
     "publisher_spend_anomalies": ("plans", "publisher_spend_anomalies"),
+    "dashboard_refresh": ("plans", "dashboard_refresh"),
+    "fact_repair": ("plans", "fact_repair"),
+    "batch_stream_merge": ("plans", "batch_stream_merge"),
+    "click_bursts": ("plans", "click_bursts"),
+    "timeuuid_feed_to_fact": ("plans", "timeuuid_feed_to_fact"),
+    "stream_spend_alerts": ("streaming", "stream_spend_alerts"),
+    "stream_replay": ("streaming", "stream_replay"),
 }
 
 # Statements that leave out a column the query fills from the clock.

@@ -29,6 +29,7 @@ DEFAULT_SINK_MARK = utc(2022, 7, 26, 15, 58, 36)
 DEFAULT_FEED_CURSOR = utc(2022, 1, 1, 0, 0, 0)
 # Text form of event times on the stream.
 STREAM_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+KEY_FEED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 STREAM_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -52,16 +53,22 @@ def batch_stamp(latest: Column) -> Column:
     return F.date_trunc("second", latest) + F.expr("INTERVAL 1 SECOND")
 
 
+def _parse(text: str | Column, pattern: str, form: str) -> Column:
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(pattern), F.try_to_timestamp(text, F.lit(form)))
+
+
 def parse_stream_time(text: str | Column = "created_at") -> Column:
     """Parse 'yyyy-MM-dd HH:mm:ss' with nothing around it; anything else is NULL.
 
     ``try_to_timestamp`` never raises, so a malformed time cannot stop a stream.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(
-        text.rlike(STREAM_TIME_PATTERN),
-        F.try_to_timestamp(text, F.lit(STREAM_TIME_FORMAT)),
-    )
+    return _parse(text, STREAM_TIME_PATTERN, STREAM_TIME_FORMAT)
+
+
+def parse_key_feed_time(text: str | Column = "created_at") -> Column:
+    """Parse the times of the key feed, which have milliseconds; anything else is NULL."""
+    return _parse(text, STREAM_TIME_PATTERN.replace(r"\z", r"\.[0-9]{3}\z"), KEY_FEED_TIME_FORMAT)
 
 
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:

@@ -20,15 +20,20 @@ from hourglass.functions.timeuuid import timeuuid_to_timestamp
 from hourglass.operators import quality, rollup, sketches
 from hourglass.operators.enrich import impute_job_keys as impute
 from hourglass.operators.rollup import distinct_events
-from hourglass.plans import audits, loads, log_reports, models, reports
+from hourglass.plans import audits, loads, log_reports, models, reports, traffic_quality
 from hourglass.plans.change_feed import event_feed, key_feed
+from hourglass.plans.dashboard import Summaries
+from hourglass.plans.repair import repair
+from hourglass.plans.source_merge import merged_sources
 from hourglass.session import new_work_dir
 from hourglass.sources.fact_table import FactTable
 from hourglass.sources.feeds import CursorStore, new_topic
-from hourglass.sources.tables import Tables
+from hourglass.sources.tables import Tables, write_partitions
 from hourglass.streaming import stateful
+from hourglass.streaming.alerts import SpendAlerts
 from hourglass.streaming.decode import decode_messages
-from hourglass.streaming.loads import log_to_fact, quarantine_stream, stream_fact_writer, stream_to_fact
+from hourglass.streaming.loads import key_feed_to_fact, log_to_fact, quarantine_stream, stream_fact_writer, stream_to_fact
+from hourglass.streaming.replay import replay
 from hourglass.streaming.sinks import ChangeLog, for_each_batch, start
 
 BATCH_FACT_COLUMNS = rollup.BATCH_COLUMNS
@@ -567,3 +572,78 @@ def fact_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publisher_spend_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publisher hours whose click spend is far from the recent same-hour baseline."""
     return log_reports.publisher_spend_anomalies(Tables.of(spark, tables_dir).tracking())
+
+
+# --- upkeep of stored tables ---------------------------------------------------
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, refreshed: dt.datetime = utc(2025, 6, 7)) -> DataFrame:
+    """Bring summaries that were stored at ``refreshed`` up to date; returns the days rewritten."""
+    t = Tables.of(spark, tables_dir)
+    summaries = Summaries(spark, new_work_dir(spark, "dashboard_refresh"))
+    summaries.refresh(t.fact().where(F.col("updated_at") <= F.lit(refreshed)), t.publishers())
+    return summaries.refresh(t.fact(), t.publishers())
+
+
+def fact_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the days on which the stored fact table contradicts the log; returns what changed."""
+    t = Tables.of(spark, tables_dir)
+    work = new_work_dir(spark, "fact_repair")
+    table = loads.open_table(spark, work + "/fact", t.path("tracking_hourly"))
+    return repair(t.tracking(), t.job(), table, work + "/rebuilt")
+
+
+def batch_stream_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a fact table for dashboards in which traffic loaded twice counts once."""
+    t = Tables.of(spark, tables_dir)
+    out, merged = new_work_dir(spark, "batch_stream_merge"), merged_sources(t.fact(), t.job())
+    write_partitions(merged, out, ["dates"])
+    return spark.read.schema(merged.schema).parquet(out).select(*merged.columns)
+
+
+def publisher_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct jobs each publisher reached in a week and a month, from stored daily sketches."""
+    t = Tables.of(spark, tables_dir)
+    out, daily = new_work_dir(spark, "publisher_reach"), sketches.daily_job_sketches(t.tracking())
+    write_partitions(daily, out, ["dates"])
+    return sketches.reach(spark.read.schema(daily.schema).parquet(out), 7, 30)
+
+
+def click_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of clicks that one publisher sends to one job, to check for bots and double charging."""
+    return traffic_quality.click_bursts(Tables.of(spark, tables_dir).tracking())
+
+
+def cpql_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost per qualified lead with its range of chance, before budget moves between publishers."""
+    return traffic_quality.cpql_confidence(Tables.of(spark, tables_dir).tracking())
+
+
+def stream_spend_alerts(spark: SparkSession, tables_dir: str, limit: float = 100.0) -> DataFrame:
+    """Alert once when a campaign's click spend for a day passes its limit; returns the alert table."""
+    t = Tables.of(spark, tables_dir)
+    work = new_work_dir(spark, "stream_spend_alerts")
+    alerts = SpendAlerts(work, limit)
+    firsts = stateful.FirstDeliveries(work + "/messages", _partitions(t), alerts.write)
+    query = for_each_batch(t.stream("tracking_messages"), firsts.write, work + "/checkpoint")
+    firsts.finish(spark, query.id)
+    return alerts.read(spark)
+
+
+def stream_replay(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2025, 6, 5)) -> DataFrame:
+    """Replay the topic from a day on in place of the earlier stream loads; returns the new totals."""
+    t = Tables.of(spark, tables_dir)
+    work = new_work_dir(spark, "stream_replay")
+    table = loads.open_table(spark, work + "/fact", t.path("tracking_hourly"))
+    return _summed(replay(t.stream("tracking_messages"), table, day, _partitions(t), work), "double")
+
+
+def timeuuid_feed_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish log rows by key time and stream them into a fresh fact table; returns totals."""
+    t = Tables.of(spark, tables_dir)
+    work = new_work_dir(spark, "timeuuid_feed_to_fact")
+    key_feed(t.tracking(), new_topic(spark, work + "/topic"), CursorStore(spark, work + "/cursor", new=True), utc(2025, 6, 8))
+    table = FactTable.create(spark, work + "/fact")
+    key_feed_to_fact(spark.readStream.schema("value string").text(work + "/topic"), table, work + "/checkpoint")
+    table.refresh()
+    return _summed(table.read(), "double")

@@ -7,6 +7,8 @@ each task, so a hot publisher never gathers its raw bids in one place.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,29 @@ def distinct_jobs_per_publisher(tracking: DataFrame) -> DataFrame:
     )
 
 
+#: Binary logarithm of a stored sketch's size; its counts are off by 1.6% on average.
+SKETCH_SIZE = 12
+
+
+def daily_job_sketches(tracking: DataFrame) -> DataFrame:
+    """A mergeable sketch of the jobs that each publisher reached on each day."""
+    events = tracking.where(F.col("created_at").isNotNull() & F.col("publisher_id").isNotNull() & F.col("job_id").isNotNull())
+    return events.groupBy("publisher_id", event_day("created_at").alias("dates")).agg(F.hll_sketch_agg("job_id", F.lit(SKETCH_SIZE)).alias("jobs"))
+
+
+def reach(sketches: DataFrame, *days: int) -> DataFrame:
+    """Distinct jobs in so many days up to each day with events, from daily sketches alone."""
+    reached = sketches.select("publisher_id", "jobs", F.posexplode(F.sequence("dates", F.date_add("dates", max(days) - 1))).alias("age", "until"))
+    within = [F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col("jobs")))).alias(f"jobs_{n}") for n in days]
+    return reached.groupBy("publisher_id", F.col("until").alias("dates")).agg(*within, F.min("age").alias("newest")).where("newest = 0").drop("newest")
+
+
+def reach_between(sketches: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Distinct jobs of each publisher from one day to another, from daily sketches alone."""
+    inside = sketches.where(F.col("dates").between(F.lit(first), F.lit(last)))
+    return inside.groupBy("publisher_id").agg(F.hll_sketch_estimate(F.hll_union_agg("jobs")).alias("jobs"))
+
+
 def top_clicked_jobs(tracking: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most-clicked jobs with their click counts.
 

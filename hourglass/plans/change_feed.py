@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourglass import schemas
 from hourglass.functions.json_codec import encode_event, encode_row
-from hourglass.functions.time import DEFAULT_FEED_CURSOR, instant
+from hourglass.functions.time import DEFAULT_FEED_CURSOR, KEY_FEED_TIME_FORMAT, instant
 from hourglass.functions.timeuuid import timeuuid_to_timestamp
 from hourglass.operators.rollup import distinct_events
 from hourglass.sources.feeds import CursorStore, publish
@@ -51,9 +51,6 @@ def event_feed(tracking: DataFrame, target: str, cursors: CursorStore, kafka_ser
     return newest
 
 
-KEY_FEED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
-
-
 def _newer_keys(cursor: Column, cursor_key: Column | None) -> Column:
     key_time = timeuuid_to_timestamp("create_time")
     newer = key_time > cursor

@@ -169,7 +169,7 @@ def catch_up(
         & (F.col("created_at") > F.col("lo"))
         & (F.col("created_at") <= F.col("hi")),
     )
-    facts = _per_run_fact(tagged, jobs).hint("rebalance", "load_id", "dates")
+    facts = per_run_fact(tagged, jobs).hint("rebalance", "load_id", "dates")
     facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "load_id", "dates"
     ).parquet(table.loads_path)
@@ -183,7 +183,7 @@ def _run_id(lo: dt.datetime, hi: dt.datetime) -> str:
     return f"run-{_ts_id(lo)}-{_ts_id(hi)}"
 
 
-def _per_run_fact(tagged: DataFrame, jobs: DataFrame) -> DataFrame:
+def per_run_fact(tagged: DataFrame, jobs: DataFrame) -> DataFrame:
     """Hourly fact rows per run, each stamped with its run's stamp."""
     extra = ["load_id", "stamp"]
     measures = rollup.fact_measures(rollup.track_pivot(tagged, extra_keys=extra), extra=extra)

@@ -15,9 +15,9 @@ existing read-only dataset as its starting content without copying it.
 Commit rows carry the load's newest stamp and the cursor that follows it, so
 the high-water mark and the resume point are read without scanning the data.
 The log is kept in buckets of ``log_bucket`` versions; when a bucket starts,
-every earlier commit is folded into one checkpoint file, so a reader lists
-the checkpoint folder names and reads only the newest checkpoint and the
-current bucket, however long the table has lived.
+the earlier commits that still matter are folded into one checkpoint file.  A
+reader lists the checkpoint folder names and reads only the newest checkpoint
+and the current bucket, however many loads were compacted since.
 Concurrent writers to one table are not supported: runs of one pipeline are
 sequential, as the incremental schedule and streaming queries are.
 """
@@ -26,9 +26,10 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -41,10 +42,10 @@ from hourglass.sources.tables import read_table
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
-        T.StructField("action", T.StringType()),  # adopt | append | replace | replace_day
+        T.StructField("action", T.StringType()),  # adopt | append | replace | replace_where
         T.StructField("load_id", T.StringType()),
         T.StructField("path", T.StringType()),  # set for adopted datasets
-        T.StructField("day", T.DateType()),  # set for replace_day
+        T.StructField("replaced", T.StringType()),  # replace_where: condition of the earlier rows that go
         T.StructField("stamp", T.TimestampType()),  # newest updated_at of the load
         T.StructField("cursor", T.TimestampType()),  # resume point after this load
         T.StructField("cursor_key", T.StringType()),
@@ -53,6 +54,9 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+#: Loads of micro-batches end in the batch's number.
+STREAM_LOAD = re.compile(r"(.+)-\d{12}")
+
 LOADS_SCHEMA = T.StructType(
     [f for f in schemas.FACT.fields if f.name != "dates"]
     + [T.StructField("load_id", T.StringType()), T.StructField("dates", T.DateType())]
@@ -65,7 +69,7 @@ class _Segment:
     path: str | None
     version: int
     rows: int = 0
-    excluded_days: list = field(default_factory=list)
+    replaced: list = field(default_factory=list)
 
 
 class FactTable:
@@ -129,24 +133,24 @@ class FactTable:
         self._commits = None
 
     def _commit(self, action: str, load_id: str | None, rows: int, stamp=None, cursor=None,
-                cursor_key=None, path=None, day=None) -> None:
+                cursor_key=None, path=None, replaced=None) -> None:
         version = max((c["version"] for c in self.commits()), default=-1) + 1
-        row = (version, action, load_id, path, day, stamp, cursor, cursor_key, rows,
+        row = (version, action, load_id, path, replaced, stamp, cursor, cursor_key, rows,
                dt.datetime.now(dt.timezone.utc))
         self._append_commits([row])
 
     def _append_commits(self, rows: list) -> None:
         """Append commit rows, bucket by bucket; the table changes as each write completes.
 
-        A bucket's first commit is preceded by a checkpoint holding every
-        earlier, already durable commit.
+        A bucket's first commit is preceded by a checkpoint of the earlier,
+        already durable commits that are still needed.
         """
         for bucket, group in itertools.groupby(sorted(rows, key=lambda r: r[0]), key=lambda r: r[0] // self.log_bucket):
             group = list(group)
             durable = self.commits()
             if bucket > 0 and group[0][0] == bucket * self.log_bucket and durable:
                 (
-                    self.spark.createDataFrame([_exact(row) for row in durable], COMMIT_SCHEMA)
+                    self.spark.createDataFrame([_exact(row) for row in still_needed(durable)], COMMIT_SCHEMA)
                     .coalesce(1)
                     .write.mode("overwrite")
                     .parquet(f"{self.checkpoints_path}/bucket={bucket}")
@@ -180,9 +184,9 @@ class FactTable:
                 segments = [seg]
             elif action == "append":
                 segments.append(seg)
-            elif action == "replace_day":
+            elif action == "replace_where":
                 for s in segments:
-                    s.excluded_days.append(c["day"])
+                    s.replaced.append(c["replaced"])
                 segments.append(seg)
         return segments
 
@@ -193,16 +197,16 @@ class FactTable:
         for seg in self._segments():
             if seg.path:
                 df = read_table(self.spark, seg.path, schemas.FACT)
-                parts.append(_without_days(df, seg.excluded_days))
+                parts.append(df.where(_left_by(seg.replaced)))
             elif seg.rows > 0:  # an empty load may have left no folder
                 loads.append(seg)
         if loads:
             # List only the visible loads' folders: superseded loads are never read.
             df = self._read_load_folders([s.load_id for s in loads])
             visible = F.lit(True)
-            for day in sorted({d for s in loads for d in s.excluded_days}):
-                older = [s.load_id for s in loads if day in s.excluded_days]
-                visible = visible & ~(F.col("load_id").isin(older) & F.col("dates").eqNullSafe(F.lit(day)))
+            for condition in sorted({x for s in loads for x in s.replaced}):
+                older = [s.load_id for s in loads if condition in s.replaced]
+                visible = visible & (~F.col("load_id").isin(older) | _left_by([condition]))
             parts.append(df.where(visible).select(*schemas.FACT.fieldNames()))
         if not parts:
             return self.spark.createDataFrame([], schemas.FACT)
@@ -294,9 +298,17 @@ class FactTable:
 
     def replace_day(self, day: dt.date, df: DataFrame, load_id: str) -> int:
         """Replace the rows of one day with ``df`` (rows of other days are ignored)."""
+        return self.replace_where(f"dates = DATE '{day}'", df, load_id)
+
+    def replace_where(self, condition: str, df: DataFrame, load_id: str) -> int:
+        """Replace the rows that meet ``condition`` with those of ``df`` that do, in one commit.
+
+        ``condition`` is SQL over the fact's columns; rows for which it is NULL
+        stay.  ``df`` may read the table itself.
+        """
         load_id = f"{load_id}-v{self._next_version()}"
-        rows, stamp = self._write(df.where(F.col("dates") == F.lit(day)), load_id)
-        self._commit("replace_day", load_id, rows, stamp=stamp, day=day)
+        rows, stamp = self._write(to_fact_schema(df).where(condition), load_id)
+        self._commit("replace_where", load_id, rows, stamp=stamp, replaced=condition)
         return rows
 
 
@@ -305,7 +317,25 @@ def _exact(row: tuple) -> tuple:
     return tuple(instant(v) if isinstance(v, dt.datetime) else v for v in row)
 
 
-def _without_days(df: DataFrame, days: list) -> DataFrame:
-    if not days:
-        return df
-    return df.where(F.col("dates").isNull() | ~F.col("dates").isin(days))
+def _left_by(conditions: list[str]) -> Column:
+    """Whether a row meets none of the conditions."""
+    left = F.lit(True)
+    for condition in conditions:
+        left = left & ~F.coalesce(F.expr(condition), F.lit(False))
+    return left
+
+
+def still_needed(commits: list) -> list:
+    """The commits that a table's content, marks and replayed loads depend on.
+
+    Loads before the last replacement of the whole table are no longer read.  Of
+    those, the ones with the latest stamp and cursor stay, and the last of each
+    stream, as only that can be repeated.
+    """
+    start = max((i for i, c in enumerate(commits) if c["action"] in ("adopt", "replace")), default=0)
+    older = commits[:start]
+    kept = {m.group(1): c for c in older if (m := STREAM_LOAD.fullmatch(c["load_id"] or ""))}
+    kept["stamp"] = max((c for c in older if c["stamp"] is not None and c["rows"]), key=lambda c: instant(c["stamp"]), default=None)
+    kept["cursor"] = max((c for c in older if c["cursor"] is not None), key=lambda c: instant(c["cursor"]), default=None)
+    versions = {c["version"] for c in kept.values() if c is not None}
+    return [c for c in older if c["version"] in versions] + commits[start:]

@@ -8,6 +8,8 @@ the classpath.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,13 @@ def kafka_stream(
     topic: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    starting_time: dt.datetime | None = None,
 ) -> DataFrame:
-    """Subscribe to ``topic``; offsets are tracked by the query's checkpoint."""
+    """Subscribe to ``topic``; offsets are tracked by the query's checkpoint.
+
+    A new query begins at ``starting_offsets`` (``earliest`` or ``latest``) or,
+    if given, with the messages that arrived from ``starting_time`` on.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
@@ -27,6 +34,10 @@ def kafka_stream(
         .option("startingOffsets", starting_offsets)
         .option("failOnDataLoss", "true")
     )
+    if starting_time is not None:
+        # A partition without messages since then begins at its end.
+        reader = reader.option("startingTimestamp", str(int(starting_time.timestamp() * 1000)))
+        reader = reader.option("startingOffsetsByTimestampStrategy", "latest")
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     raw = reader.load()

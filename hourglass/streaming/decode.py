@@ -6,7 +6,9 @@ DataFrame and to a batch of stored messages alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.functions.json_codec import decode_event, payload_problem_of_kinds, payload_text, with_payload_kinds
@@ -16,11 +18,17 @@ MESSAGE_ID = ["msg_topic", "msg_partition", "msg_offset"]
 DECODED = ["created_at", "job_id", "custom_track", "bid", "campaign_id", "group_id", "publisher_id"]
 
 
-def decode_messages(messages: DataFrame, value: str = "msg_value", keep: list[str] | None = None) -> DataFrame:
+def decode_messages(
+    messages: DataFrame,
+    value: str = "msg_value",
+    keep: list[str] | None = None,
+    parse_time: Callable[[Column], Column] = parse_stream_time,
+) -> DataFrame:
     """One typed event per message, copies included; bad payloads give NULL fields.
 
     ``ts`` is ``created_at`` read as 'yyyy-MM-dd HH:mm:ss' in UTC, NULL for
     any other form; parsing never raises, so a bad message cannot stop a stream.
+    ``parse_time`` reads a feed that writes its times in another form.
     """
     keep = MESSAGE_ID + ["msg_ts"] if keep is None else keep
     data = decode_event(payload_text(value)).alias("data")
@@ -28,7 +36,7 @@ def decode_messages(messages: DataFrame, value: str = "msg_value", keep: list[st
     return decoded.select(
         *keep,
         *[F.col(f"data.{c}").alias(c) for c in DECODED],
-        parse_stream_time(F.col("data.created_at")).alias("ts"),
+        parse_time(F.col("data.created_at")).alias("ts"),
     )
 
 

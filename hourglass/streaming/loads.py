@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.functions import labels as L
-from hourglass.functions.time import instant
+from hourglass.functions.time import instant, parse_key_feed_time
 from hourglass.operators import rollup
 from hourglass.sources.fact_table import FactTable
 from hourglass.sources.tables import read_partitions, write_partitions
@@ -50,6 +50,12 @@ def stream_to_fact(messages: DataFrame, table: FactTable, checkpoint: str, name:
     return for_each_batch(decode_messages(messages), stream_fact_writer(table, name), checkpoint, once, every)
 
 
+def key_feed_to_fact(messages: DataFrame, table: FactTable, checkpoint: str, once: bool = True, every: str = "5 seconds"):
+    """Consume a feed of log rows, published by key time, into the fact table like the message stream."""
+    decoded = decode_messages(messages, value="value", keep=[], parse_time=parse_key_feed_time)
+    return for_each_batch(decoded, stream_fact_writer(table, "key-feed"), checkpoint, once, every)
+
+
 LOADED_KEYS = "create_time string, dates date, batch_id long"
 
 
