@@ -67,4 +67,5 @@ class SpendAlerts:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All alerts so far."""
-        return spark.read.schema(ALERT).parquet(f"{self.path}/alerts").drop("batch_id").select(*KEY, *ORDER, "spend")
+        # There is no folder before the first alert.
+        return read_partitions(spark, f"{self.path}/alerts", "dates", ["*"], ALERT).select(*KEY, *ORDER, "spend")
