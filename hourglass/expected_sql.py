@@ -84,6 +84,9 @@ EXPECTED_SQL = {
     "timeuuid_feed_to_fact": ("plans", "timeuuid_feed_to_fact"),
     "stream_spend_alerts": ("streaming", "stream_spend_alerts"),
     "stream_replay": ("streaming", "stream_replay"),
+    "log_archive": ("plans", "log_archive"),
+    "quarantine_recovery": ("streaming", "quarantine_recovery"),
+    "stream_click_attribution": ("streaming", "stream_click_attribution"),
 }
 
 # Statements that leave out a column the query fills from the clock.

@@ -21,6 +21,7 @@ from hourglass.operators import quality, rollup, sketches
 from hourglass.operators.enrich import impute_job_keys as impute
 from hourglass.operators.rollup import distinct_events
 from hourglass.plans import audits, loads, log_reports, models, reports, traffic_quality
+from hourglass.plans.archive import ArchivedLog
 from hourglass.plans.change_feed import event_feed, key_feed
 from hourglass.plans.dashboard import Summaries
 from hourglass.plans.repair import repair
@@ -31,12 +32,15 @@ from hourglass.sources.feeds import CursorStore, new_topic
 from hourglass.sources.tables import Tables, write_partitions
 from hourglass.streaming import stateful
 from hourglass.streaming.alerts import SpendAlerts
+from hourglass.streaming.attribution import Attribution
 from hourglass.streaming.decode import decode_messages
 from hourglass.streaming.loads import key_feed_to_fact, log_to_fact, quarantine_stream, stream_fact_writer, stream_to_fact
+from hourglass.streaming.recovery import Recovery
 from hourglass.streaming.replay import replay
 from hourglass.streaming.sinks import ChangeLog, for_each_batch, start
 
 BATCH_FACT_COLUMNS = rollup.BATCH_COLUMNS
+QUARANTINE = "msg_topic string, msg_partition int, msg_offset long, reason string, raw string, msg_ts timestamp, batch_id long"
 
 
 def _batch_rows(df: DataFrame) -> DataFrame:
@@ -412,9 +416,7 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "message_quarantine")
     table = FactTable.create(spark, work + "/fact")
     quarantine_stream(t.stream("tracking_messages"), table, work + "/quarantine", work + "/checkpoint")
-    bad = spark.read.schema(
-        "msg_topic string, msg_partition int, msg_offset long, reason string, raw string, msg_ts timestamp, batch_id long"
-    ).parquet(work + "/quarantine")
+    bad = spark.read.schema(QUARANTINE).parquet(work + "/quarantine")
     return bad.select("msg_topic", "msg_partition", "msg_offset", "reason", "raw")
 
 
@@ -647,3 +649,34 @@ def timeuuid_feed_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     key_feed_to_fact(spark.readStream.schema("value string").text(work + "/topic"), table, work + "/checkpoint")
     table.refresh()
     return _summed(table.read(), "double")
+
+
+def log_archive(spark: SparkSession, tables_dir: str, keep_days: int = 14) -> DataFrame:
+    """Move the log's old days into an archive by day; returns the days that gained events."""
+    log = ArchivedLog(spark, new_work_dir(spark, "log_archive"))
+    log.append(Tables.of(spark, tables_dir).tracking())
+    return log.archive_old_days(keep_days)
+
+
+def quarantine_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load quarantined messages whose only fault is a known other notation; returns them as events."""
+    t = Tables.of(spark, tables_dir)
+    work = new_work_dir(spark, "quarantine_recovery")
+    table = FactTable.create(spark, work + "/fact")
+    quarantine_stream(t.stream("tracking_messages"), table, work + "/quarantine", work + "/checkpoint")
+    table.refresh()
+    recovery = Recovery(spark, work + "/recovered", table)
+    recovery.run(spark.read.schema(QUARANTINE).parquet(work + "/quarantine"))
+    return recovery.recovered()
+
+
+def stream_click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit each application on the topic to the clicks that may have led to it."""
+    t = Tables.of(spark, tables_dir)
+    work = new_work_dir(spark, "stream_click_attribution")
+    attribution = Attribution(work + "/applications")
+    firsts = stateful.FirstDeliveries(work + "/messages", _partitions(t), attribution.write)
+    query = for_each_batch(t.stream("tracking_messages"), firsts.write, work + "/checkpoint")
+    firsts.finish(spark, query.id)
+    attribution.finish(spark)
+    return attribution.read(spark)

@@ -11,6 +11,7 @@ from hourglass import schemas
 from hourglass.functions.time import utc
 from hourglass.operators import rollup, sketches
 from hourglass.plans import loads, traffic_quality
+from hourglass.plans.archive import ArchivedLog
 from hourglass.plans.change_feed import key_feed
 from hourglass.plans.dashboard import Summaries
 from hourglass.plans.repair import repair
@@ -20,7 +21,9 @@ from hourglass.sources.feeds import CursorStore, new_topic
 from hourglass.sources.tables import Tables, file_stream
 from hourglass.streaming import replay as replays
 from hourglass.streaming.alerts import SpendAlerts
+from hourglass.streaming.attribution import Attribution
 from hourglass.streaming.loads import key_feed_to_fact
+from hourglass.streaming.recovery import Recovery
 from hourglass.streaming.sinks import for_each_batch
 from hourglass.streaming.stateful import FirstDeliveries
 from tests.test_streams import summed
@@ -205,3 +208,81 @@ def test_bursts_end_after_the_gap(spark):
     schema = "create_time string, created_at timestamp, bid int, custom_track string, job_id long, publisher_id long"
     found = traffic_quality.click_bursts(spark.createDataFrame(log + log[:2], schema)).orderBy("started_at").collect()
     assert [(r["clicks"], r["spend"]) for r in found] == [(3, 3), (2, 7), (2, 11)]
+
+
+def test_archived_days_leave_the_log_once(spark, small, monkeypatch):
+    tracking = Tables.of(spark, small).tracking()
+    late = F.crc32(F.col("create_time").cast("binary")) % 3 == 0
+    log = ArchivedLog(spark, tempfile.mkdtemp(prefix="log-"))
+    log.append(tracking.where(~late))
+    with monkeypatch.context() as patch:  # the archive is written, but the run isn't recorded
+        patch.setattr(log, "_archived", lambda days: log.undefined)
+        with pytest.raises(AttributeError):
+            log.archive_old_days()
+    assert log.archive().isEmpty() and log.log().count() == tracking.where(~late).count()
+    first = log.archive_old_days().collect()
+    assert first and log.archive_old_days().isEmpty()
+    # The rest arrives late, with copies of what was archived before.
+    log.append(tracking)
+    second = log.archive_old_days().collect()
+    assert log.archive_old_days().isEmpty()
+    kept, archived = log.log().distinct(), log.archive()
+    assert kept.join(archived, "create_time", "left_semi").isEmpty()
+    assert rows(kept.union(archived)) == rows(tracking.distinct())
+    assert sum(r["events"] for r in first + second) == archived.count()
+
+
+def test_recovered_messages_are_loaded_once(spark):
+    # Payloads made up for the test.
+    good = '"job_id": 1, "custom_track": "click", "bid": 2, "campaign_id": 3, "group_id": null, "publisher_id": 4'
+    payloads = [
+        '{"created_at": "2025-06-01T10:00:00.25Z", %s}' % good,
+        '{"created_at": 1748772000250, %s}' % good,
+        '{"created_at": "2025-06-01 10:00:00", "job_id": "-7", "bid": "12", "custom_track": null, "campaign_id": 1}',
+        '{"created_at": "2025-06-01 10:00:00", "campaign_id": "3000000000"}',
+        '{"created_at": "2025-06-01 10:00:00", "job_id": " 7"}',
+        '{"created_at": "2025-06-01 10:00:00", "job_id": 7.5}',
+        '{"created_at": "2025-02-30T10:00:00Z", %s}' % good,
+        '{"created_at": "2025-06-01", %s}' % good,
+        '{"created_at": 99999999999999999999, %s}' % good,
+        '{"created_at": 9223372036854775807, %s}' % good,
+        '{"created_at": "2025-06-01T10:00:00Z", "custom_track": 5}',
+        '{"created_at": "2025-06-01T10:00:00Z"} x', "[]", "", None,
+    ]
+    bad = spark.createDataFrame([("t", 0, i, "bad", p) for i, p in enumerate(payloads)], "msg_topic string, msg_partition int, msg_offset long, reason string, raw string")
+    work = tempfile.mkdtemp(prefix="recovery-")
+    table = FactTable.create(spark, work + "/fact")
+    recovery = Recovery(spark, work + "/recovered", table)
+    assert recovery.run(bad.where("msg_offset <> 1")) and recovery.run(bad) and not recovery.run(bad)
+    found = {r["msg_offset"]: r for r in recovery.recovered().withColumn("micros", F.unix_micros("ts")).collect()}
+    assert sorted(found) == [0, 1, 2] and found[0]["micros"] == found[1]["micros"] == 1748772000250000
+    assert (found[2]["job_id"], found[2]["bid"], found[2]["campaign_id"]) == (-7, 12.0, 1)
+    assert table.read().agg(F.sum("clicks")).first()[0] == 2
+    assert recovery.still_bad(bad).count() == len(payloads) - 3
+
+
+def test_attribution_does_not_depend_on_triggers_and_restarts(spark, small):
+    t = Tables.of(spark, small)
+    partitions = t.messages().select("msg_topic", "msg_partition").distinct().count()
+
+    def applications(folder, stop_after=None):
+        work, seen = tempfile.mkdtemp(prefix="credited-"), []
+        attribution = Attribution(work)
+
+        def write(messages, batch_id, query_id):
+            attribution.write(messages, batch_id, query_id)
+            seen.append(batch_id)
+            if len(seen) == stop_after:
+                raise RuntimeError("stopped for the test")
+
+        firsts = FirstDeliveries(work + "/messages", partitions, write)
+        stream = file_stream(spark, folder, schemas.MESSAGES, max_files_per_trigger=1)
+        if stop_after:
+            with pytest.raises(Exception, match="stopped for the test"):
+                for_each_batch(stream, firsts.write, work + "/checkpoint")
+        firsts.finish(spark, for_each_batch(stream, firsts.write, work + "/checkpoint").id)
+        attribution.finish(spark)
+        return rows(attribution.read(spark))
+
+    whole = applications(t.path("tracking_messages"))
+    assert whole and applications(in_turns(spark, t), stop_after=2) == whole
