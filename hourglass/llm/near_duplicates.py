@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm.components import Forest, connected_components
@@ -23,7 +23,7 @@ from hourglass.llm.storage import stored
 
 #: A pair at similarity 0.8 shares no band in 4 of 10 million cases.
 BANDS, BAND_ROWS = 28, 4
-#: Members of a group compared in one task: two blocks of this size.
+#: Members of a large group that are compared with each other at a time.
 BLOCK = 512
 SET_BYTES = 8
 #: Signatures are made for so many shingles at a time.
@@ -140,6 +140,42 @@ def _confirmed(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
     return run
 
 
+def _dealt(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(7)), F.col(blocks))
+
+
+def _links(texts: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between similar documents that are placed together: by band, ``i`` and ``j``."""
+    placed = placed.groupBy("doc_id").agg(F.collect_list(F.struct("band", "i", "j")).alias("groups"))
+    sets = texts.join(placed, "doc_id").mapInArrow(
+        _with_sets(words), "doc_id long, shingles binary, groups array<struct<band:long,i:long,j:long>>"
+    )
+    placed = sets.select("doc_id", "shingles", F.explode("groups").alias("g")).select("doc_id", "shingles", "g.*")
+    return placed.groupBy("band", "i", "j").applyInPandas(_confirmed(percent), "a long, b long")
+
+
+def _still_apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Places for the pairs of each group that no component joins yet.
+
+    A group's largest component is dealt to blocks of its own.  Those meet the
+    blocks of all other members, which also meet each other; so the work grows
+    with the number of others, not with the square of the group.
+    """
+    joined = members.join(found, F.col("doc_id") == F.col("node"), "left")
+    joined = joined.select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    sizes = joined.groupBy("band", "component").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+    blocks = sizes.where("n > main.n").select(
+        "band", F.col("main.component").alias("main"), F.ceil(F.col("main.n") / BLOCK).alias("own"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("others")
+    )
+    placed = joined.join(blocks, "band")
+    last, in_main = F.col("own") + F.col("others") - 1, F.col("component") == F.col("main")
+    block = F.when(in_main, _dealt("own")).otherwise(F.col("own") + _dealt("others"))
+    met = F.explode(F.sequence(F.when(in_main, F.col("own")).otherwise(F.lit(0).cast("long")), last))
+    placed = placed.select("doc_id", "band", block.alias("block"), met.alias("met"))
+    return placed.select("doc_id", "band", F.least("block", "met").alias("i"), F.greatest("block", "met").alias("j"))
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` or more.
 
@@ -168,24 +204,16 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         .where("n > 1")
         .groupBy("n", "low", "high", "all")
         .agg(F.min("band").alias("band"))
-        .select("band", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    )
-    # Large groups are compared block by block, each pair of blocks in a task.
-    own = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    placed = banded.join(groups, "band").select("doc_id", "band", own.alias("own"), other.alias("other"))
-    group = F.struct("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    placed = placed.groupBy("doc_id").agg(F.collect_list(group).alias("groups"))
-    sets = texts.join(placed, "doc_id").mapInArrow(
-        _with_sets(words), "doc_id long, shingles binary, groups array<struct<band:long,i:long,j:long>>"
-    )
-    links = (
-        sets.select("doc_id", "shingles", F.explode("groups").alias("g"))
-        .select("doc_id", "shingles", "g.*")
-        .groupBy("band", "i", "j")
-        .applyInPandas(_confirmed(percent), "a long, b long")
+        .select("band", "low", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     )
+    members = stored(banded.join(groups, "band"))
+    # Large groups are dealt to blocks, and their first member to every block.
+    block = F.when(F.col("doc_id") == F.col("low"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(_dealt("blocks")))
+    links = _links(texts, members.select("doc_id", "band", F.explode(block).alias("i")).withColumn("j", F.col("i")), words, percent)
     found = connected_components(links)
+    apart = stored(_still_apart(members.where("blocks > 1"), found))
+    if not apart.isEmpty():
+        found = connected_components(found.union(_links(texts, apart, words, percent)))
 
     grouped = first.join(found, first.first_id == found.node, "left").select(
         "digest", F.coalesce("component", "first_id").alias("component")

@@ -1,6 +1,7 @@
 """Jobs on documents against plain Python, over small rows made up here."""
 
 import os
+import random
 import re
 
 import pytest
@@ -50,6 +51,27 @@ def test_near_duplicates_are_linked_on_full_sets(documents):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_large_groups_are_whole_and_exact(spark, monkeypatch):
+    monkeypatch.setattr("hourglass.llm.near_duplicates.BLOCK", 4)
+    draw = random.Random(3)
+    texts = []
+    for family in range(3):
+        words = [f"f{family}x{k}" for k in range(60)]
+        for _ in range(60):  # each differs from one before it, so that some are similar through others only
+            words = list(words)
+            words[draw.randrange(20, 60)] = f"n{draw.randrange(10**6)}"
+            texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k : k + 2]) for k in range(59)} for t in texts]
+    component = list(range(len(texts)))
+    for i, own in enumerate(sets):
+        for j in range(i):
+            if 100 * len(own & sets[j]) >= 80 * len(own | sets[j]) and component[i] != component[j]:
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(documents, words=2).collect()} == dict(enumerate(component))
+
+
 @pytest.mark.parametrize("length", [64, 400])
 def test_repeated_windows_are_cut(documents, length):
     data = {i: (text or "").encode() for i, text in TEXTS.items()}
