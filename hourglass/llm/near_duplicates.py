@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hourglass.llm.components import Forest, connected_components
 from hourglass.llm.hashing import U64, mix, shingle_sets
-from hourglass.llm.storage import stored
+from hourglass.llm.storage import stored, written
 
 #: A pair at similarity 0.8 shares no band in 4 of 10 million cases.
 BANDS, BAND_ROWS = 28, 4
@@ -144,9 +144,12 @@ def _dealt(blocks: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(7)), F.col(blocks))
 
 
+def _by_document(placed: DataFrame) -> DataFrame:
+    return placed.groupBy("doc_id").agg(F.collect_list(F.struct("band", "i", "j")).alias("groups"))
+
+
 def _links(texts: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between similar documents that are placed together: by band, ``i`` and ``j``."""
-    placed = placed.groupBy("doc_id").agg(F.collect_list(F.struct("band", "i", "j")).alias("groups"))
     sets = texts.join(placed, "doc_id").mapInArrow(
         _with_sets(words), "doc_id long, shingles binary, groups array<struct<band:long,i:long,j:long>>"
     )
@@ -209,9 +212,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     members = stored(banded.join(groups, "band"))
     # Large groups are dealt to blocks, and their first member to every block.
     block = F.when(F.col("doc_id") == F.col("low"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(_dealt("blocks")))
-    links = _links(texts, members.select("doc_id", "band", F.explode(block).alias("i")).withColumn("j", F.col("i")), words, percent)
-    found = connected_components(links)
-    apart = stored(_still_apart(members.where("blocks > 1"), found))
+    placed = members.select("doc_id", "band", F.explode(block).alias("i")).withColumn("j", F.col("i"))
+    found = connected_components(_links(texts, _by_document(placed), words, percent))
+    # Mostly few documents.  The table's size tells Spark so, and texts needn't be shuffled for them.
+    apart = written(_by_document(_still_apart(members.where("blocks > 1"), found)))
     if not apart.isEmpty():
         found = connected_components(found.union(_links(texts, apart, words, percent)))
 
