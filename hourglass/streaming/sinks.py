@@ -13,6 +13,7 @@ from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 log = logging.getLogger(__name__)
 
@@ -108,8 +109,10 @@ class ChangeLog:
 
         try:
             ids = spark.read.parquet(f"{self.path}/snapshot").select("batch_id").distinct()
-        except Exception:  # no snapshot folded yet
-            return []
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []  # no snapshot folded yet
         if upto is not None:
             ids = ids.where(F.col("batch_id") < upto)
         return [r[0] for r in ids.collect()]
