@@ -1,6 +1,7 @@
 """Standalone entry points: scheduled incremental loads and long-running streams.
 
     python -m hourglass incremental --tables DIR --fact DIR [--every 5]
+    python -m hourglass relational  --tables DIR --sink FILE [--every 5]
     python -m hourglass stream      --tables DIR --fact DIR --checkpoint DIR [--kafka HOSTS --topic NAME] [--start TIME]
     python -m hourglass continuous  --tables DIR --fact DIR --checkpoint DIR
     python -m hourglass feed        --tables DIR --target DIR_OR_TOPIC --cursor DIR [--by key] [--kafka HOSTS] [--every 5]
@@ -8,7 +9,11 @@
 
 ``incremental`` repeats one incremental run every ``--every`` seconds until
 stopped; a failed run raises (the cursor only moves with a committed load, so
-the next start resumes where the last good run ended).  ``stream`` consumes
+the next start resumes where the last good run ended).  ``relational`` does the
+same into a database table.  ``--sink`` names a JSON file with Spark's JDBC
+options (``url``, ``dbtable``, ``user`` and so on).  These two and ``feed`` take
+the log from another source with ``--log``, a JSON file with its ``format`` and
+that format's options, such as a path, or a keyspace and table.  ``stream`` consumes
 the message topic into the fact table and ``continuous`` keeps the fact
 current from the growing log; both run until stopped and resume from their
 checkpoint.  ``feed`` publishes the log's new tracked events as JSON
@@ -21,13 +26,14 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import json
 import logging
 import time
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.functions.time import DEFAULT_FEED_CURSOR
+from hourglass.functions.time import DEFAULT_FEED_CURSOR, DEFAULT_SINK_MARK
 from hourglass.plans import loads
 from hourglass.sources.fact_table import FactTable
 from hourglass.sources.tables import Tables
@@ -43,8 +49,17 @@ def open_fact(spark: SparkSession, root: str, seed: str | None = None) -> FactTa
     return table
 
 
-def run_incremental(spark: SparkSession, tables_dir: str, fact_root: str, every: float, runs: int | None = None) -> None:
-    t = Tables.of(spark, tables_dir)
+def options_in(path: str | None) -> dict[str, str] | None:
+    """A JSON file's object of options."""
+    if path is None:
+        return None
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+def run_incremental(spark: SparkSession, tables_dir: str, fact_root: str, every: float, runs: int | None = None,
+                    source: dict[str, str] | None = None) -> None:
+    t = Tables.of(spark, tables_dir, source)
     table = open_fact(spark, fact_root, t.path("tracking_hourly"))
     done = 0
     while runs is None or done < runs:
@@ -56,13 +71,28 @@ def run_incremental(spark: SparkSession, tables_dir: str, fact_root: str, every:
         time.sleep(every)
 
 
+def run_relational(spark: SparkSession, tables_dir: str, sink: dict[str, str], every: float, source: dict[str, str] | None = None) -> None:
+    """Append new hours to a database table every ``every`` seconds, going on from its newest stamp."""
+    from hourglass.sources.jdbc import append_jdbc, newest_batch_stamp
+
+    t = Tables.of(spark, tables_dir, source)
+    properties = {name: value for name, value in sink.items() if name not in ("url", "dbtable")}
+    url, table = sink["url"], sink["dbtable"]
+    while True:
+        mark = newest_batch_stamp(spark, url, table, DEFAULT_SINK_MARK, properties)
+        stamp = loads.load_by_stamp(t.tracking(), t.job(), mark, lambda facts: append_jdbc(facts, url, table, properties))
+        log.info("relational run: %s", stamp or "no new events")
+        time.sleep(every)
+
+
 def run_feed(spark: SparkSession, tables_dir: str, target: str, cursor_dir: str, every: float,
-             kafka_servers: str | None = None, runs: int | None = None, by_key: bool = False) -> None:
+             kafka_servers: str | None = None, runs: int | None = None, by_key: bool = False,
+             source: dict[str, str] | None = None) -> None:
     """Publish new log rows every ``every`` seconds; the cursor moves after each send."""
     from hourglass.plans.change_feed import event_feed, key_feed
     from hourglass.sources.feeds import CursorStore
 
-    t = Tables.of(spark, tables_dir)
+    t = Tables.of(spark, tables_dir, source)
     done = 0
     while runs is None or done < runs:
         cursors = CursorStore(spark, cursor_dir)
@@ -77,8 +107,10 @@ def run_feed(spark: SparkSession, tables_dir: str, target: str, cursor_dir: str,
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="hourglass")
-    parser.add_argument("command", choices=["incremental", "stream", "continuous", "feed", "key-stream"])
+    parser.add_argument("command", choices=["incremental", "relational", "stream", "continuous", "feed", "key-stream"])
     parser.add_argument("--tables", help="folder holding the input tables")
+    parser.add_argument("--log", help="JSON file saying where the log is, if not among the tables")
+    parser.add_argument("--sink", help="JSON file with the JDBC options of the fact table in a database")
     parser.add_argument("--source", help="folder that a feed by key writes its messages to")
     parser.add_argument("--by", choices=["time", "key"], default="time", help="what the feed's cursor follows")
     parser.add_argument("--start", default="earliest", help="where a new stream begins: earliest, latest (Kafka only) or a UTC time, such as 2025-06-05T00:00")
@@ -109,12 +141,17 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "feed":
         if not (args.target and args.cursor):
             parser.error("--target and --cursor are required for the feed")
-        run_feed(spark, args.tables, args.target, args.cursor, float(args.every), args.kafka, by_key=args.by == "key")
+        run_feed(spark, args.tables, args.target, args.cursor, float(args.every), args.kafka, by_key=args.by == "key", source=options_in(args.log))
+        return
+    if args.command == "relational":
+        if not args.sink:
+            parser.error("--sink is required for relational")
+        run_relational(spark, args.tables, options_in(args.sink), float(args.every), options_in(args.log))
         return
     if not args.fact:
         parser.error("--fact is required")
     if args.command == "incremental":
-        run_incremental(spark, args.tables, args.fact, float(args.every))
+        run_incremental(spark, args.tables, args.fact, float(args.every), source=options_in(args.log))
         return
     if not args.checkpoint:
         parser.error("--checkpoint is required for streams")

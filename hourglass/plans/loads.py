@@ -2,6 +2,7 @@
 
 * ``load_all``            roll the whole log up as one batch;
 * ``incremental_load``    load only events newer than the sink's mark or stored cursor;
+* ``load_by_stamp``       the same into a table that keeps no cursor, such as a relational one;
 * ``catch_up``            load the backlog one day of events per run;
 * ``restate_day``         rebuild one day from the log and swap it in;
 * ``compact`` / ``merge_increment`` / ``backfill_company``  table maintenance.
@@ -17,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +109,32 @@ def incremental_load(
     return load_id
 
 
+def load_by_stamp(
+    tracking: DataFrame,
+    jobs: DataFrame,
+    mark: dt.datetime,
+    append: Callable[[DataFrame], None],
+) -> dt.datetime | None:
+    """One incremental run that goes on from the newest batch stamp in the sink.
+
+    ``append`` adds the fact rows to the sink; the returned stamp is the next
+    run's ``mark``, and None means that nothing was appended.  A stamp is a whole
+    second after the events it covers, so a run takes whole seconds only, from
+    the mark on.  The second of the newest event may still be filling and waits
+    until a later event arrives.
+    """
+    time = F.col("created_at")
+    latest = newest_time(tracking.where(time >= F.lit(mark)))
+    if latest is None:
+        return None
+    complete = tracking.where((time >= F.lit(mark)) & (time < F.lit(latest.replace(microsecond=0))))
+    newest = newest_time(complete)
+    if newest is None:
+        return None
+    append(batch_fact(rollup.distinct_events(complete), jobs, newest))
+    return stamp_after(newest)
+
+
 def catch_up(
     tracking: DataFrame,
     jobs: DataFrame,

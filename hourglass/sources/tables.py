@@ -2,15 +2,16 @@
 
 ``Tables`` points at a folder (or any file system URL) holding one Parquet
 dataset per table; ``Tables.of(spark, root)`` is all a job needs.  Other
-formats are reached through ``read_table`` with a format name and options, so
-a Cassandra or JDBC source can stand in for a file without changing a job.
+formats are reached through ``read_table`` with a format name and options.  The
+log can be in any of them (``log``), so a Cassandra or JDBC source can stand in
+for a file without changing a job.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +32,15 @@ TABLE_SCHEMAS = {
 
 def read_table(
     spark: SparkSession,
-    path: str,
+    path: str | None,
     schema: T.StructType,
     fmt: str = "parquet",
     options: dict | None = None,
 ) -> DataFrame:
-    """Read one table with a declared schema; columns come out in schema order."""
+    """Read one table with a declared schema; columns come out in schema order.
+
+    Without a path, ``options`` say where the table is.
+    """
     reader = spark.read.format(fmt).options(**(options or {}))
     if fmt in ("parquet", "orc", "json", "csv"):
         reader = reader.schema(schema)
@@ -66,15 +70,20 @@ def write_partitions(rows: DataFrame, root: str, columns: list[str]) -> None:
 
 @dataclass(frozen=True)
 class Tables:
-    """Locations of the pipeline's tables under one root folder."""
+    """Locations of the pipeline's tables under one root folder.
+
+    ``log`` has the reader's options for a log kept elsewhere, its ``format``
+    among them.
+    """
 
     spark: SparkSession
     root: str
+    log: dict[str, str] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, spark: SparkSession, root: str) -> "Tables":
+    def of(cls, spark: SparkSession, root: str, log: dict[str, str] | None = None) -> "Tables":
         use_utc(spark)
-        return cls(spark, root.rstrip("/"))
+        return cls(spark, root.rstrip("/"), log or {})
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -83,7 +92,10 @@ class Tables:
         return read_table(self.spark, self.path(name), TABLE_SCHEMAS[name])
 
     def tracking(self) -> DataFrame:
-        return self.read("tracking")
+        if not self.log:
+            return self.read("tracking")
+        options = dict(self.log)
+        return read_table(self.spark, None, TABLE_SCHEMAS["tracking"], options.pop("format", "parquet"), options)
 
     def messages(self) -> DataFrame:
         return self.read("tracking_messages")

@@ -27,3 +27,14 @@ def test_feed_runs_send_each_event_once(spark, small):
     sent = spark.read.text(work + "/topic").count()
     t = Tables.of(spark, small)
     assert sent == t.tracking().where(F.col("custom_track").isNotNull() & F.col("created_at").isNotNull()).select("create_time").distinct().count()
+
+
+def test_log_in_another_format(spark, small, tmp_path):
+    from hourglass.sources.tables import Tables
+
+    log = Tables.of(spark, small).tracking()
+    log.write.json(f"{tmp_path}/log", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    run_incremental(spark, small, f"{tmp_path}/fact", every=0, runs=1)
+    run_incremental(spark, small, f"{tmp_path}/other", every=0, runs=1, source={"format": "json", "path": f"{tmp_path}/log"})
+    one, other = (open_fact(spark, f"{tmp_path}/{name}").read() for name in ("fact", "other"))
+    assert one.count() > 0 and one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty()

@@ -224,3 +224,23 @@ def test_late_loads_leave_the_cursor_where_it_was(spark, small):
     before = totals(table.read())
     assert loads.incremental_load(spark.read.parquet(work + "/log"), t.job(), table) is None
     assert totals(table.read()) == before
+
+
+def test_loads_that_go_on_from_the_newest_stamp(spark, small, tmp_path):
+    t = Tables.of(spark, small)
+    log, sink = t.tracking(), f"{tmp_path}/sink"
+    times = log.select(F.percentile_approx(F.col("created_at").cast("double"), [0.3, 0.7], 10_000)).first()[0]
+    mark = loads.DEFAULT_SINK_MARK
+    # The log grows between runs and ends in the middle of a second; the last event only completes the one before it.
+    last = log.agg(F.max("created_at") + F.expr("interval 1 minute")).first()[0]
+    end = log.limit(1).withColumn("created_at", F.lit(last)).select(log.columns)
+    for grown in [log.where(F.col("created_at").cast("double") <= time) for time in times] + [log, log.union(end)]:
+        for _ in range(2):  # the second run finds nothing
+            stamp = loads.load_by_stamp(grown, t.job(), mark, lambda facts: facts.write.mode("append").parquet(sink))
+            mark = stamp or mark
+        assert stamp is None
+    newest = spark.read.parquet(sink).agg(F.max("updated_at")).first()[0]
+    assert instant(newest) == mark
+    whole = rollup.hourly_fact(rollup.distinct_events(log.where(F.col("created_at").isNotNull())), t.job(), F.current_timestamp())
+    assert totals(spark.read.parquet(sink)) == totals(whole)
+    assert loads.load_by_stamp(log.limit(0), t.job(), mark, lambda facts: None) is None
