@@ -1,10 +1,10 @@
 """Find licence notices in texts.
 
 Each notice is a template: its words, and key phrases in it that must stand as
-they are, though not at a fixed distance.  An index lists the places of several
-rare words of every first key phrase.  A text's licence words are looked up
-there, the rarest first; where their places agree, a template could lie, and
-its key phrases are compared word by word.
+they are, though not at a fixed distance.  An index lists the places of all words
+of a notice.  A text looks up those of its words that are the rarest among all
+documents.  Where several of them stand as far apart as in the notice, it could
+lie there, and its key phrases are compared word by word.
 """
 
 from __future__ import annotations
@@ -14,14 +14,18 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice, pairwise
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-#: Words of a phrase that are indexed, and words that can stand between phrases.
-INDEXED, APART = 3, 16
+#: Rarest words of a notice that a text looks up, and how many must agree on its
+#: place; a shorter phrase needs all of its words.
+LOOKED_UP, AGREEING = 12, 3
+#: Words that can stand between phrases, or be missing or added before the first.
+APART = 16
 LOWER = {upper: upper + 32 for upper in range(65, 91)}
 
 
@@ -95,9 +99,9 @@ FULL_NOTICES = (
     Notice("gpl-3.0", "gnu general public license as published by", _GPL.format(3), ("version 3",)),
     Notice("gpl-2.0", "gnu general public license as published by", _GPL.format(2), ("version 2",)),
     Notice("apache-2.0", "under the apache license version 2 0", _APACHE, ("in compliance with the license",)),
-    Notice("mit-text", "permission is hereby granted free of charge", _MIT),
-    Notice("bsd", "redistribution and use in source and binary forms", _BSD),
-    Notice("isc", "permission to use copy modify and or distribute this software", _ISC),
+    Notice("mit-text", "deal in the software without restriction", _MIT),
+    Notice("bsd", "source and binary forms with or without modification", _BSD),
+    Notice("isc", "copy modify and or distribute this software", _ISC),
 )
 
 
@@ -123,36 +127,48 @@ def inverse_document_frequency(documents: DataFrame, vocabulary: set[str]) -> di
     return {word: math.log((counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
 
 
-def _find(words: list[str], phrase: list[str], start: int, end: int) -> int:
-    """The first place from ``start`` to ``end`` where the phrase stands, or -1."""
-    return next((i for i in range(start, min(end, len(words) - len(phrase)) + 1) if words[i : i + len(phrase)] == phrase), -1)
+def _find(words: list[str], phrase: list[str], places: Iterable[int]) -> int:
+    """The first of the places where the phrase stands, or -1."""
+    return next((i for i in places if i >= 0 and words[i : i + len(phrase)] == phrase), -1)
 
 
 class Template:
-    """A notice cut into words, with the rare words of its first phrase."""
+    """A notice cut into words, with the places of each, the rarest word first."""
 
     def __init__(self, notice: Notice, idf: dict[str, float]) -> None:
         self.label, self.text = notice.label, notice.text.split()
         self.phrases = [phrase.split() for phrase in (notice.phrase, *notice.later)]
-        first = self.phrases[0]
-        rarest = sorted(set(first), key=lambda w: (idf[w], w), reverse=True)[:INDEXED]
-        self.rare = [(word, first.index(word)) for word in rarest]
         self.offsets: list[int] = []
         for phrase in self.phrases:
-            self.offsets.append(_find(self.text, phrase, self.offsets[-1] + 1 if self.offsets else 0, len(self.text)))
-
-    def places(self, words: list[str], at: int) -> list[int]:
-        """Where the phrases stand if the first one is at ``at``; [] if one is missing."""
-        found: list[int] = []
-        for phrase in self.phrases:
-            start = found[-1] + len(self.phrases[len(found) - 1]) if found else at
-            place = _find(words, phrase, start, start + APART if found else at)
-            if place < 0:
-                return []
-            found.append(place)
-        return found
-
-    def agreement(self, words: list[str], places: list[int]) -> float:
+            self.offsets.append(_find(self.text, phrase, range(self.offsets[-1] + 1 if self.offsets else 0, len(self.text))))
+        self.index = defaultdict(list)
+        for word, offset in sorted(zip(self.text, range(len(self.text)), strict=True), key=lambda p: (-idf.get(p[0], 0.0), p)):
+            self.index[word].append(offset)
+        self.needed = {word for phrase in self.phrases for word in phrase}
+        self.agreeing = min(AGREEING, len(set(self.phrases[0])))
+
+    def looked_up(self, present: set[str]) -> list[str]:
+        """The rarest words of the notice among those in a text; none if a key phrase can't be there."""
+        return list(islice(filter(present.__contains__, self.index), LOOKED_UP)) if self.needed <= present else []
+
+    def likely(self, looked_up: list[str], postings: dict[str, list[int]]) -> list[int]:
+        """Where the first phrase would stand, as enough of the words agree."""
+        votes: Counter[int] = Counter()
+        for word in looked_up:
+            votes.update({i - offset for i in postings[word] for offset in self.index[word]})
+        return [start + self.offsets[0] for start, n in votes.items() if n >= self.agreeing]
+
+    def places(self, words: list[str], at: int) -> tuple[int, ...]:
+        """Where the phrases stand if the first one is near ``at``; () if one is missing."""
+        nearest = (at + sign * away for away in range(APART + 1) for sign in (1, -1))
+        found = [_find(words, self.phrases[0], nearest)]
+        for before, phrase in pairwise(self.phrases):
+            if found[-1] >= 0:
+                after = found[-1] + len(before)
+                found.append(_find(words, phrase, range(after, after + APART + 1)))
+        return tuple(found) if found[-1] >= 0 else ()
+
+    def agreement(self, words: list[str], places: tuple[int, ...]) -> float:
         """The share of the notice's words that stand at their places, counted from the last phrase before."""
         same = 0
         for i, word in enumerate(self.text):
@@ -162,32 +178,22 @@ class Template:
         return same / len(self.text)
 
 
-def _index(notices: tuple[Notice, ...], idf: dict[str, float]) -> dict[str, list[Template]]:
-    """For each word, the templates whose first phrase has it as its rarest."""
-    index = defaultdict(list)
-    for notice in notices:
-        template = Template(notice, idf)
-        index[template.rare[0][0]].append(template)
-    return dict(index)
-
-
-def _scan(index: dict[str, list[Template]]) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    indexed = {word for templates in index.values() for template in templates for word, _ in template.rare}
+def _scan(templates: list[Template]) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    vocabulary = {word for template in templates for word in template.index}
 
     def places(words: list[str]) -> list[tuple[str, int, float]]:
-        rarest = index.keys() & set(words)
-        if not rarest:
+        present = vocabulary.intersection(words)
+        possible = [(template, rare) for template in templates if (rare := template.looked_up(present))]
+        if not possible:
             return []
-        postings = defaultdict(list)
+        postings: dict[str, list[int]] = {word: [] for _, rare in possible for word in rare}
         for i, word in enumerate(words):
-            if word in indexed:
+            if word in postings:
                 postings[word].append(i)
         found = []
-        for template in (template for word in rarest for template in index[word]):
-            starts = set.intersection(*({i - offset for i in postings[word]} for word, offset in template.rare))
-            for at in starts:
-                if at >= 0 and (stand := template.places(words, at)):
-                    found.append((template.label, at, template.agreement(words, stand)))
+        for template, rare in possible:
+            for stand in {template.places(words, at) for at in template.likely(rare, postings)} - {()}:
+                found.append((template.label, stand[0], template.agreement(words, stand)))
         return sorted(found, key=lambda p: (p[1], p[0]))
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -206,10 +212,11 @@ def find_licenses(documents: DataFrame, notices: tuple[Notice, ...] = NAMES + NO
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored.
     ``word`` is the index of the first key phrase's first word; ``score`` is the
     share of the notice's words that stand where they should, 1 for all.  How
-    rare a word is comes from all documents.  NULL counts as an empty text.
+    rare a word is comes from all documents.  NULL counts as an empty text, and
+    repeated rows each have their result.
     """
-    vocabulary = {word for notice in notices for word in notice.phrase.split()}
-    index = _index(notices, inverse_document_frequency(documents, vocabulary))
+    idf = inverse_document_frequency(documents, {word for notice in notices for word in notice.text.split()})
+    templates = [Template(notice, idf) for notice in notices]
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
-    return texts.mapInPandas(_scan(index), "doc_id long, n_words long, places array<struct<label:string,word:long,score:double>>")
+    return texts.mapInPandas(_scan(templates), "doc_id long, n_words long, places array<struct<label:string,word:long,score:double>>")

@@ -3,7 +3,9 @@
 A Voronoi join: vectors and queries are grouped by their nearest pivot.  A
 summary of each group (how far its members lie from the pivot) bounds the
 score that any member can reach with a query, so only groups that can hold a
-result meet a query.  Those are compared as matrices, block by block.
+result meet a query.  Queries are dealt by their pivots too, and a group is sent
+only to blocks of queries that can find a result in it.  There they are compared
+as matrices, block by block.
 """
 
 from __future__ import annotations
@@ -12,13 +14,18 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourglass.llm.storage import stored
+
 #: Vectors that stand for the groups; a bounded sample, taken by hash.
 PIVOTS = 64
 #: Rows of a block; one task holds one block of vectors and one of queries.
 VECTOR_BLOCK, QUERY_BLOCK = 8192, 1024
+#: Pairs of a group and a block of queries that are sent to every executor; more
+#: are joined as Spark sees fit.
+MAX_BROADCAST_ROWS = 1 << 20
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -98,7 +105,8 @@ def top_k_inner_product(vectors: DataFrame, is_query: str, k: int = 10) -> DataF
     ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; of equal scores
     the smaller ``vec_id`` comes first.  A query with fewer than k others gets
     them all.  Rows with a NULL id, a NULL vector or a NULL in it take no part,
-    and vectors are compared with those of the same length only.
+    and vectors are compared with those of the same length only.  Repeated rows are
+    vectors of their own.
     """
     valid = "vec_id is not null and vector is not null and size(vector) > 0 and not exists(vector, x -> x is null)"
     vectors = vectors.where(valid).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"))
@@ -113,6 +121,20 @@ def top_k_inner_product(vectors: DataFrame, is_query: str, k: int = 10) -> DataF
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _query_blocks(queries: dict[int, int]) -> tuple[Column, Column]:
+    """For each group, the first block that its queries go to, and how many blocks they fill.
+
+    Small groups share a block.
+    """
+    first, parts, before = [], [], 0
+    for cell, n in sorted(queries.items()):
+        at, last = before // QUERY_BLOCK, max(before, before + n - 1) // QUERY_BLOCK
+        first += [F.lit(cell), F.lit(at)]
+        parts += [F.lit(cell), F.lit(last - at + 1)]
+        before += n
+    return F.create_map(*first), F.create_map(*parts)
+
+
 def _search(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     pivots = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("vector").toPandas()
     pivots = _matrix(pivots["vector"])
@@ -122,22 +144,22 @@ def _search(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     order = Window.partitionBy("cell").orderBy("away")
     nearest = grouped.select("cell", "away").withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
     nearest = nearest.groupBy("cell").agg(F.sort_array(F.collect_list("away")).alias("near"))
-    sizes = grouped.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("far"))
+    queries_in = F.count_if(F.expr(is_query)).alias("queries")
+    sizes = grouped.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("far"), queries_in)
     rows = sizes.join(nearest, "cell").collect()
     summary = {r["cell"]: np.array([*r["near"], r["far"]]) for r in rows}
     blocks = F.create_map(*(F.lit(x) for r in rows for x in (r["cell"], -(-r["n"] // VECTOR_BLOCK))))
 
     block = F.pmod(F.xxhash64("vec_id"), blocks[F.col("cell")]).cast("int")
     placed = grouped.select("vec_id", "vector", "cell", block.alias("block"))
-    queries = vectors.where(is_query)
-    query_blocks = -(-queries.count() // QUERY_BLOCK)
-    queries = queries.select(F.col("vec_id").alias("query_id"), "vector")
-    queries = queries.mapInPandas(_reachable(pivots, summary, k), "query_id long, vector array<long>, cells array<int>")
-    queries = (
-        queries.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(max(1, query_blocks))).cast("int"))
-        .select("query_id", "vector", "part", F.explode("cells").alias("cell"))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks[F.col("cell")].cast("int") - 1)))
-    )
-    placed = placed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max(1, query_blocks) - 1))))
-    keys = ["cell", "block", "part"]
-    return placed.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(_best(k), "query_id long, vec_id long, score long")
+    first, parts = _query_blocks({r["cell"]: r["queries"] for r in rows})
+    part = first[F.col("cell")] + F.pmod(F.xxhash64("vec_id"), parts[F.col("cell")])
+    queries = grouped.where(is_query).select(F.col("vec_id").alias("query_id"), "vector", part.cast("int").alias("part"))
+    queries = stored(queries.mapInPandas(_reachable(pivots, summary, k), "query_id long, vector array<long>, part int, cells array<int>"))
+    queries = queries.select("query_id", "vector", "part", F.explode("cells").alias("cell"))
+    wanted = queries.select("cell", F.col("part").alias("wanted_by")).distinct()
+    n_blocks = 1 + sum(r["queries"] for r in rows) // QUERY_BLOCK
+    placed = placed.join(F.broadcast(wanted) if n_blocks * len(rows) <= MAX_BROADCAST_ROWS else wanted, "cell")
+    queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), blocks[F.col("cell")].cast("int") - 1)))
+    together = placed.groupBy("cell", "block", "wanted_by").cogroup(queries.groupBy("cell", "block", "part"))
+    return together.applyInPandas(_best(k), "query_id long, vec_id long, score long")

@@ -168,6 +168,20 @@ def test_notices_with_phrases_apart_are_found(spark):
     assert rows == {0: {"gpl", "gpl-3.0"}, 1: {"gpl", "gpl-2.0"}, 2: {"gpl", "lgpl"}, 3: {"gpl"}}
 
 
+def test_altered_notices_are_found_by_their_rare_words(spark):
+    notice = license_scan._MIT.split()
+    texts = [
+        " ".join(["We", "grant", "you", "for", "nothing", *notice[8:]]),  # another beginning
+        " ".join([*notice[:20], "the", "(so", "called)", *notice[20:]]),
+        " ".join(notice).replace("deal in the software without restriction", "read it"),
+        " ".join(sorted(notice)),
+    ]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = license_scan.find_licenses(documents).orderBy("doc_id").collect()
+    assert [[p.label for p in r.places] for r in rows] == [["mit-text"], ["mit-text"], [], []]
+    assert 0.5 < rows[0].places[0].score < 1
+
+
 def test_whole_notices_agree_with_themselves():
     everything = license_scan.NAMES + license_scan.NOTICES + license_scan.FULL_NOTICES
     for notice in everything:

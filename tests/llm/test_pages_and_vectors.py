@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 
-from hourglass.llm import near_vectors
+import pytest
+
+from hourglass.llm import near_vectors, top_k_search
 from hourglass.llm.top_k_search import top_k_inner_product
 from hourglass.llm.url_filter import Rule, judge_urls
 
@@ -27,7 +29,12 @@ def test_urls_follow_the_longest_rule_then_the_list(spark):
     assert judge_urls(pages, RULES, listed.limit(0)).where("listed").count() == 0
 
 
-def test_best_inner_products_with_ties(spark):
+@pytest.mark.parametrize("small_blocks", [False, True])
+def test_best_inner_products_with_ties(spark, monkeypatch, small_blocks):
+    if small_blocks:
+        monkeypatch.setattr(top_k_search, "PIVOTS", 8)
+        monkeypatch.setattr(top_k_search, "VECTOR_BLOCK", 20)
+        monkeypatch.setattr(top_k_search, "QUERY_BLOCK", 2)
     draw = random.Random(1)
     vectors = {i: [draw.randint(-9, 9) for _ in range(6)] for i in range(300)}
     vectors |= {i: vectors[7] for i in range(300, 320)}
@@ -40,6 +47,15 @@ def test_best_inner_products_with_ties(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_groups_out_of_reach_are_left_out():
+    # Two far groups; queries beside one need nothing of the other.
+    pivots = np.array([[100.0, 0.0], [-100.0, 0.0]])
+    summary = {0: np.array([0.0, 1.0, 2.0]), 1: np.array([0.0, 1.0, 2.0])}
+    batch = top_k_search.pd.DataFrame({"query_id": [1, 2], "vector": [[90, 0], [-90, 1]]})
+    (reached,) = top_k_search._reachable(pivots, summary, 1)([batch])
+    assert reached["cells"].to_list() == [[0], [1]]
+
+
 def test_links_between_near_vectors(spark, monkeypatch):
     # Copies with some noise in groups of 2 to 300, of which the largest is cut into blocks.
     monkeypatch.setattr(near_vectors, "BLOCK", 50)
