@@ -149,12 +149,16 @@ def _by_document(placed: DataFrame) -> DataFrame:
 
 
 def _links(texts: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between similar documents that are placed together: by band, ``i`` and ``j``."""
+    """Links between similar documents that are placed together: by band, ``i`` and ``j``.
+
+    They are stored, as a task that also joined them to components would need a
+    second Python process.
+    """
     sets = texts.join(placed, "doc_id").mapInArrow(
         _with_sets(words), "doc_id long, shingles binary, groups array<struct<band:long,i:long,j:long>>"
     )
     placed = sets.select("doc_id", "shingles", F.explode("groups").alias("g")).select("doc_id", "shingles", "g.*")
-    return placed.groupBy("band", "i", "j").applyInPandas(_confirmed(percent), "a long, b long")
+    return stored(placed.groupBy("band", "i", "j").applyInPandas(_confirmed(percent), "a long, b long"))
 
 
 def _still_apart(members: DataFrame, found: DataFrame) -> DataFrame:

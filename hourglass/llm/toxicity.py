@@ -23,10 +23,13 @@ from pyspark.sql import functions as F
 
 from hourglass.llm.hashing import utf8
 from hourglass.llm.near_duplicates import near_duplicates
-from hourglass.llm.storage import stored
+from hourglass.llm.storage import stored, written
 
-#: Labelled documents that the classifier is fitted on, taken by hash.
-SAMPLE_DOCUMENTS = 20_000
+#: Labels of so many documents are sent to every executor; more are joined by
+#: shuffling.
+MAX_BROADCAST_ROWS = 1 << 20
+#: Beginnings that a task counts before it hands their numbers on.
+COUNTED_BEGINNINGS = 1 << 17
 BEGINNINGS = (4, 5, 6)
 #: Runs of Thai, Lao, Burmese, Khmer, Japanese and Chinese, written without
 #: spaces, and how many characters of them count at a time.
@@ -222,19 +225,25 @@ def features(text: str, read: Callable[[str], set[str]]) -> set[str]:
 def fit(examples: DataFrame, model: np.ndarray, costs: dict[str, float]) -> dict[str, float]:
     """Chance that a document with such a beginning is toxic; "" for none.
 
-    ``examples`` holds ``text`` and ``toxic``, for a bounded number of rows
-    without near-duplicates.  A beginning counts if its share of toxic examples
-    is too high for chance, even for the luckiest of all beginnings.
+    ``examples`` holds ``text`` and ``toxic``, for any number of rows without
+    near-duplicates.  A beginning counts if its share of toxic examples is too
+    high for chance, even for the luckiest of all beginnings.
     """
 
+    def counted_rows(counts: dict[bool, Counter]) -> pa.RecordBatch:
+        names = list(counts[True].keys() | counts[False].keys())
+        columns = [pa.array(names, pa.string()), *(pa.array([counts[x][n] for n in names], pa.int64()) for x in (True, False))]
+        return pa.RecordBatch.from_arrays(columns, ["beginning", "toxic", "clean"])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read, counts = reader(model, costs), {True: Counter(), False: Counter()}
         for batch in batches:
             for text, toxic in zip(_texts(batch.column(0)), batch.column(1).to_pylist(), strict=True):
                 counts[bool(toxic)].update(features(text, read) | {""})
-        names = list(counts[True].keys() | counts[False].keys())
-        columns = [pa.array(names, pa.string()), *(pa.array([counts[x][n] for n in names], pa.int64()) for x in (True, False))]
-        yield pa.RecordBatch.from_arrays(columns, ["beginning", "toxic", "clean"])
+                if len(counts[True]) + len(counts[False]) >= COUNTED_BEGINNINGS:
+                    yield counted_rows(counts)
+                    counts = {True: Counter(), False: Counter()}
+        yield counted_rows(counts)
 
     counted = examples.mapInArrow(run, "beginning string, toxic long, clean long").groupBy("beginning")
     counted = stored(counted.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
@@ -257,18 +266,20 @@ def toxicity_score(documents: DataFrame, labels: DataFrame) -> Callable[[Column]
 
     ``documents`` needs ``doc_id`` and ``text``, ``labels`` ``doc_id`` and
     ``toxic`` (0 or 1) for some of them; other columns are ignored.  The
-    character model covers all documents; the classifier learns from at most
-    SAMPLE_DOCUMENTS labelled ones.  NULL and empty texts, and all texts if
-    there are no toxic examples, get the score of texts without findings.
-    Repeated rows each get their score.
+    character model covers all documents; the classifier learns from all
+    labelled ones, of near-duplicates from one.  NULL and empty texts, and all
+    texts if there are no toxic examples, get the score of texts without
+    findings.  Repeated rows each get their score.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     model = character_model(texts)
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    examples = stored(texts.join(F.broadcast(sample), "doc_id"))
-    examples = examples.join(near_duplicates(examples).where("kept").select("doc_id"), "doc_id", "left_semi")
+    # Documents are read anew at each use of the examples, unless the join must shuffle them.
+    few = known.count() <= MAX_BROADCAST_ROWS
+    examples = texts.join(F.broadcast(known), "doc_id") if few else written(texts.join(known, "doc_id"))
+    kept = stored(near_duplicates(examples).where("kept").select("doc_id").distinct())
+    examples = examples.join(F.broadcast(kept) if few else kept, "doc_id", "left_semi")
     costs = word_costs(examples)
     chances = fit(examples.select("text", "toxic"), model, costs)
     none = math.log1p(-chances.pop(""))

@@ -221,6 +221,15 @@ def _scores(spark, word, unseen):
     return [score[500 + i] for i in range(len(unseen))]
 
 
+def test_every_labelled_document_counts(spark):
+    # Made-up labels.  Without a telling word a text's score is a tenth of the share of toxic ones.
+    n_toxic, n = 40, 21_000
+    labels = spark.range(n).selectExpr("id as doc_id", f"cast(id < {n_toxic} as int) as toxic")
+    documents = spark.range(n + 1).selectExpr("id as doc_id", f"if(id < {n}, concat(id, ' ', id + 1), 'day') as text")
+    (score,) = toxicity.score_toxicity(documents, labels).where(f"doc_id = {n}").collect()
+    assert score.score == pytest.approx(0.1 * (n_toxic + 0.5) / (n + 1), rel=1e-9)
+
+
 def test_symbols_at_the_edges_of_words_can_be_letters(spark):
     # Disguises made up for the test.
     disguised = ["such a $tupid+", "you !$tupid!", "($tup1d)", "$$tupid, you", "stupid!"]
