@@ -46,6 +46,8 @@ EDGES = "$%&*#!?.,;:\"'()[]{}<>~^+=/\\|`_-"
 PUNCTUATION = "".join(x for x in EDGES if x not in STANDS_FOR)
 #: Single letters, or what stands for them, with a separator after each.
 SPACED = re.compile(r"(?<![^\W_])(?<![^\W_]')(?:(?:[^\W_]|[@$!|+])[ .*_-]){2,}(?:[^\W_]|[@$!|+](?!\S))(?![^\W_])")
+#: How such letters end.  Most texts have nothing like it, which is found out sooner.
+SPACED_END = re.compile(r"[ .*_-](?:[^\W_]|[@$!|+])[ .*_-](?:[^\W_]|[@$!|+])(?![^\W_])")
 REPEATED = re.compile(r"(.)\1\1")
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Costs, as negative logarithms, of a stand-in, a separator and a repetition.
@@ -192,8 +194,13 @@ def reader(model: np.ndarray, costs: dict[str, float]) -> Callable[[str], set[st
 def plain_words(text: str, read: Callable[[str], set[str]]) -> set[str]:
     """The text's distinct words in lower case, disguised ones restored."""
     text = text.lower()
-    words = set()
-    for token in set(SPACED.sub(" ", text).split()):
+    spelled = SPACED.findall(text) if SPACED_END.search(text) else []
+    tokens = set((SPACED.sub(" ", text) if spelled else text).split())
+    words = {token for token in tokens if token.isalpha()}
+    for token in words.copy():
+        if len(token) > 4 and REPEATED.search(token):
+            words.update(read(token))
+    for token in tokens - words:
         core, whole = token.strip(EDGES), token.strip(PUNCTUATION)
         if core.isalpha():
             words.add(core)
@@ -203,7 +210,7 @@ def plain_words(text: str, read: Callable[[str], set[str]]) -> set[str]:
             disguised = core and not core.isdigit()
         if disguised:
             words.update(read(whole))
-    for spaced in SPACED.findall(text):
+    for spaced in spelled:
         if LETTERS.search(spaced):
             words.update(read(re.sub(r"[ .*_-]", "", spaced)))
     return words
@@ -214,10 +221,9 @@ def features(text: str, read: Callable[[str], set[str]]) -> set[str]:
 
     Where words aren't set apart by spaces, every few characters count.
     """
-    runs = set(UNSPACED.findall(text))
+    runs = set() if text.isascii() else set(UNSPACED.findall(text))
     words = plain_words(UNSPACED.sub(" ", text) if runs else text, read)
-    found = {word[:n] for word in words for n in BEGINNINGS if len(word) >= n}
-    found.update(word for word in words if 0 < len(word) < BEGINNINGS[0])
+    found = {word[:n] for n in BEGINNINGS for word in words} - {""}
     found.update(run[at : at + n] for run in runs for n in CHARACTERS for at in range(len(run) - n + 1))
     return found
 
