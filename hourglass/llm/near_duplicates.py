@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.llm.bloom import with_possible
 from hourglass.llm.components import Forest, connected_components
 from hourglass.llm.hashing import U64, mix, shingle_sets
 from hourglass.llm.storage import stored, written
@@ -151,10 +152,14 @@ def _by_document(placed: DataFrame) -> DataFrame:
 def _links(texts: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between similar documents that are placed together: by band, ``i`` and ``j``.
 
-    They are stored, as a task that also joined them to components would need a
-    second Python process.
+    ``placed`` is a written table by document.  Other texts are left out before
+    the join may shuffle them.
+
+    The links are stored, as a task that also joined them to components would
+    need a second Python process.
     """
-    sets = texts.join(placed, "doc_id").mapInArrow(
+    possible = with_possible(texts, "doc_id", placed.select("doc_id")).where("possible")
+    sets = possible.join(placed, "doc_id").select("doc_id", "text", "groups").mapInArrow(
         _with_sets(words), "doc_id long, shingles binary, groups array<struct<band:long,i:long,j:long>>"
     )
     placed = sets.select("doc_id", "shingles", F.explode("groups").alias("g")).select("doc_id", "shingles", "g.*")
@@ -205,7 +210,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     # documents together count once.
     banded = first.select(F.col("first_id").alias("doc_id"), F.explode("bands").alias("band"))
     member = F.xxhash64("doc_id")
-    groups = (
+    groups = written(
         banded.groupBy("band")
         .agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.bit_xor(member).alias("all"))
         .where("n > 1")
@@ -213,12 +218,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         .agg(F.min("band").alias("band"))
         .select("band", "low", F.ceil(F.col("n") / BLOCK).alias("blocks"))
     )
-    members = stored(banded.join(groups, "band"))
+    # Most bands occur once.
+    banded = with_possible(banded, "band", groups.select("band")).where("possible")
+    members = stored(banded.select("doc_id", "band").join(groups, "band"))
     # Large groups are dealt to blocks, and their first member to every block.
     block = F.when(F.col("doc_id") == F.col("low"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(_dealt("blocks")))
     placed = members.select("doc_id", "band", F.explode(block).alias("i")).withColumn("j", F.col("i"))
-    found = connected_components(_links(texts, _by_document(placed), words, percent))
-    # Mostly few documents.  The table's size tells Spark so, and texts needn't be shuffled for them.
+    found = connected_components(_links(texts, written(_by_document(placed)), words, percent))
+    # Mostly few documents.
     apart = written(_by_document(_still_apart(members.where("blocks > 1"), found)))
     if not apart.isEmpty():
         found = connected_components(found.union(_links(texts, apart, words, percent)))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.llm.bloom import with_possible
 from hourglass.llm.hashing import utf8
 from hourglass.llm.near_duplicates import near_duplicates
 from hourglass.llm.storage import stored, written
@@ -267,6 +268,15 @@ def fit(examples: DataFrame, model: np.ndarray, costs: dict[str, float]) -> dict
     return chances
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The examples, of near-duplicates one.  Only texts that may be copies are shuffled."""
+    copies = near_duplicates(examples).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept")
+    copies = written(copies.select("doc_id"))
+    examples = with_possible(examples, "doc_id", copies)
+    possible = examples.where("possible").join(copies, "doc_id", "left_anti")
+    return examples.where("not possible").union(possible.select(examples.columns)).drop("possible")
+
+
 def toxicity_score(documents: DataFrame, labels: DataFrame) -> Callable[[Column], Column]:
     """A function that gives a text's toxicity score, from 0 to 1.
 
@@ -282,10 +292,12 @@ def toxicity_score(documents: DataFrame, labels: DataFrame) -> Callable[[Column]
     model = character_model(texts)
     known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     # Documents are read anew at each use of the examples, unless the join must shuffle them.
-    few = known.count() <= MAX_BROADCAST_ROWS
-    examples = texts.join(F.broadcast(known), "doc_id") if few else written(texts.join(known, "doc_id"))
-    kept = stored(near_duplicates(examples).where("kept").select("doc_id").distinct())
-    examples = examples.join(F.broadcast(kept) if few else kept, "doc_id", "left_semi")
+    if known.count() <= MAX_BROADCAST_ROWS:
+        examples = texts.join(F.broadcast(known), "doc_id")
+    else:
+        possible = with_possible(texts, "doc_id", known.select("doc_id")).where("possible")
+        examples = written(possible.select("doc_id", "text").join(known, "doc_id"))
+    examples = _without_copies(examples)
     costs = word_costs(examples)
     chances = fit(examples.select("text", "toxic"), model, costs)
     none = math.log1p(-chances.pop(""))

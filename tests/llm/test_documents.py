@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from pathlib import Path
 
 import pytest
 import tiktoken
@@ -11,6 +12,7 @@ from hourglass.llm import byte_bpe, license_scan, personal_data, secret_scan, to
 from hourglass.llm.decontamination import find_benchmark_items
 from hourglass.llm.near_duplicates import near_duplicates
 from hourglass.llm.repeated_passages import remove_repeated_passages
+from hourglass.llm.storage import written
 
 WORDS = [f"w{i}" for i in range(400)]
 PASSAGE = " ".join(WORDS[:40])
@@ -51,6 +53,28 @@ def test_near_duplicates_are_linked_on_full_sets(documents):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
+def test_texts_without_near_copies_are_not_shuffled(spark):
+    # 500 unlike texts of 13,000 characters, made up for the test; one of them has a near copy.
+    text = "concat_ws(' ', transform(sequence(1, 200), i -> sha2(concat(id, ' ', i), 256)))"
+    texts = spark.range(500).selectExpr("id as doc_id", f"{text} as text")
+    texts = written(texts.union(texts.where("doc_id = 7").selectExpr("1000 as doc_id", "concat(text, ' more') as text")))
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffled():
+        return {f: f.stat().st_size for folder in folders for f in Path(str(folder)).rglob("shuffle_*.data")}
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        earlier = shuffled()
+        copies = near_duplicates(texts).where("not kept").collect()
+        n_bytes = sum(size for f, size in shuffled().items() if f not in earlier)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [(r.doc_id, r.component_id) for r in copies] == [(1000, 7)]
+    assert 0 < n_bytes < 500 * 13_000 / 4
+
+
 def test_large_groups_are_whole_and_exact(spark, monkeypatch):
     monkeypatch.setattr("hourglass.llm.near_duplicates.BLOCK", 4)
     draw = random.Random(3)
@@ -230,6 +254,13 @@ def test_every_labelled_document_counts(spark):
     assert score.score == pytest.approx(0.1 * (n_toxic + 0.5) / (n + 1), rel=1e-9)
 
 
+def test_many_labels_give_the_same_scores(spark, monkeypatch):
+    unseen = ["you stupid", "such a day"]
+    scores = _scores(spark, "stupid", unseen)
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_ROWS", 0)
+    assert _scores(spark, "stupid", unseen) == scores
+
+
 def test_symbols_at_the_edges_of_words_can_be_letters(spark):
     # Disguises made up for the test.
     disguised = ["such a $tupid+", "you !$tupid!", "($tup1d)", "$$tupid, you", "stupid!"]
